@@ -31,8 +31,6 @@ TRAINING = "training"
 SERVING = "serving"
 VARIANTS = (TRAINING, SERVING)
 
-_NULL = F.lit(None).cast("double")
-
 
 def _d(c: Column) -> Column:
     return c.cast("double")
@@ -118,7 +116,7 @@ def feature_columns(variant: str = TRAINING, inputs: dict[str, str] | None = Non
         # greatest() skips nulls, so a missing limit is kept missing explicitly
         u = [F.when(limit.isNotNull(), F.try_divide(bi, F.greatest(limit, F.lit(1.0)))) for bi in b]
         r = [
-            F.when(bi.isNull(), _NULL)
+            F.when(bi.isNull(), F.lit(None).cast("double"))
             .when(bi <= 0, F.lit(1.0))
             .otherwise(F.try_divide(pi, F.greatest(bi, F.lit(1.0))))
             for pi, bi in zip(p, b)
