@@ -3,7 +3,6 @@ shared folder that jobs write tables, models and stream checkpoints into."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,9 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, not yet existing folder path under the shared folder for one run
+    of a job; the writer creates it."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
