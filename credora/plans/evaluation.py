@@ -273,3 +273,43 @@ SELECT account_id, probability,
             WHEN probability >= 0.25 THEN 'Medium' ELSE 'Low' END AS band
 FROM model_scores WHERE model = 'leafwise_boosting' AND feature_set = 44
 """
+
+
+def compare_predictions(scores: DataFrame) -> DataFrame:
+    """Six metrics per model and feature set, the composite score of their
+    min-max normalised values and the rank within the feature set."""
+    metrics = M.model_metrics(scores).cache()
+    ranked = M.composite_ranking(M.normalize_metrics(metrics))
+    return metrics.join(ranked, on=M.GROUP).select(*M.GROUP, *M.S.METRICS, "composite_score", "rank")
+
+
+def compare_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rank every model per feature set, and write the comparison reports --
+    confusion matrices, ROC and precision-recall points, the best model's
+    probability histogram, metrics in long form and the F1-sorted summary --
+    each partitioned by feature set."""
+    from credora.session import run_dir
+
+    scores = read_scores(spark, folder).cache()
+    metrics = M.model_metrics(scores).cache()
+    base = out or run_dir(spark, "model_comparison")
+    reports = {
+        "confusion_matrix": M.confusion_matrix(scores),
+        "roc_curve": M.roc_curve(scores),
+        "pr_curve": M.pr_curve(scores),
+        "probability_histogram": M.probability_histogram(scores, metrics),
+        "metrics_long": M.metrics_long(metrics),
+        "model_summary": M.model_summary(metrics),
+    }
+    for name, df in reports.items():
+        df.write.mode("errorifexists").partitionBy("feature_set").parquet(f"{base}/{name}")
+    ranked = M.composite_ranking(M.normalize_metrics(metrics))
+    result = metrics.join(ranked, on=M.GROUP).select(*M.GROUP, *M.S.METRICS, "composite_score", "rank")
+    result.write.mode("errorifexists").partitionBy("feature_set").parquet(f"{base}/ranking")
+    return spark.read.parquet(f"{base}/ranking").select(*M.GROUP, *M.S.METRICS, "composite_score", "rank")
+
+
+COMPARE_MODELS_SQL = f"""
+WITH m AS ({MODEL_METRICS_SQL}), c AS ({COMPOSITE_RANKING_SQL})
+SELECT m.*, c.composite_score, c.rank FROM m JOIN c USING (feature_set, model)
+"""
