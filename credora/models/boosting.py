@@ -15,9 +15,11 @@ with ``T`` the L1 soft-threshold (Chen & Guestrin, 2016). Two growth modes:
   ``num_leaves`` is reached (Ke et al., 2017); splits are chosen per pass over
   the open leaves, so a tree costs one pass per level of growth.
 
-Rows are routed by expressions over the bin columns, the margin is carried as
-a column, and the working table is checkpointed to the shared folder every
-few rounds so lineage stays short and lost executors recompute little.
+Histograms are accumulated per partition with NumPy over Arrow batches
+(``mapInPandas``) and summed by a Spark aggregate; the margin is carried as a
+column, and the working table is checkpointed to the shared folder every few
+rounds so lineage stays short and lost executors recompute little. A fitted
+model scores with plain column expressions, no Python.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ import json
 import math
 from dataclasses import asdict, dataclass, field
 
+import sys
+
 import numpy as np
-from pyspark import keyword_only
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -37,6 +41,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
 
+# The per-partition histogram code runs in Python workers, which need not have
+# this package installed: its functions travel with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class BoostParams:
@@ -116,18 +124,6 @@ def best_split(hist: np.ndarray, features: list[int], p: BoostParams):
     return best, (float(G), float(H), float(N))
 
 
-def route(tree: Tree, bins: list[Column]) -> Column:
-    """Leaf index of each row, as a nested CASE over its bin columns."""
-
-    def walk(i: int) -> Column:
-        n = tree.nodes[i]
-        if n.feature is None:
-            return F.lit(i)
-        return F.when(bins[n.feature] <= n.bin, walk(n.left)).otherwise(walk(n.right))
-
-    return walk(0)
-
-
 def tree_value(tree: Tree, xs: list[Column], use_bins: bool) -> Column:
     """The tree's output for each row, from bins (training) or raw values."""
 
@@ -154,19 +150,119 @@ def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[li
     return edges
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    """splitmix64 finaliser: a fixed, well-spread hash of 64-bit integers."""
+    x = x.astype(np.uint64)
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+
+def _sampled(rid: np.ndarray, seed: int, t: int, rate: float) -> np.ndarray:
+    if rate >= 1.0:
+        return np.ones(len(rid), dtype=bool)
+    h = _mix(_mix(rid.astype(np.int64).view(np.uint64) ^ np.uint64(seed)) ^ np.uint64(t + 1))
+    return (h % np.uint64(1_000_000)).astype(np.float64) / 1e6 < rate
+
+
+def _leaf_of(nodes: list[dict], bins: np.ndarray) -> np.ndarray:
+    """Vectorised routing of rows (bins matrix, rows x features) to nodes."""
+    at = np.zeros(len(bins), dtype=np.int64)
+    internal = [i for i, n in enumerate(nodes) if n["feature"] is not None]
+    for _ in range(len(nodes)):
+        moved = False
+        for i in internal:
+            sel = at == i
+            if not sel.any():
+                continue
+            n = nodes[i]
+            left = bins[sel, n["feature"]] <= n["bin"]
+            at[np.flatnonzero(sel)] = np.where(left, n["left"], n["right"])
+            moved = True
+        if not moved:
+            break
+    return at
+
+
+def _histogram_fn(bin_cols, nodes, open_leaves, feats, n_bins, seed, t, rate):
+    """Per-partition partial histograms of (node, feature, bin) -> (g, h, n)."""
+    leaf_pos = {leaf: i for i, leaf in enumerate(open_leaves)}
+    n_f = len(feats)
+
+    def run(batches):
+        import pandas as pd
+
+        acc = np.zeros((len(open_leaves) * n_f * n_bins, 3))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keep = _sampled(pdf["_rid"].to_numpy(), seed, t, rate)
+            pdf = pdf[keep]
+            bins = pdf[bin_cols].to_numpy(dtype=np.int64)
+            m = pdf["_m"].to_numpy()
+            y = pdf["_y"].to_numpy()
+            w = pdf["_w"].to_numpy()
+            prob = 1.0 / (1.0 + np.exp(-m))
+            g = w * (prob - y)
+            h = w * prob * (1.0 - prob)
+            node = _leaf_of(nodes, bins)
+            pos = np.array([leaf_pos.get(int(v), -1) for v in range(len(nodes))])[node]
+            ok = pos >= 0
+            if not ok.any():
+                continue
+            base = pos[ok] * (n_f * n_bins)
+            for j, f in enumerate(feats):
+                idx = base + j * n_bins + bins[ok, f]
+                acc[:, 0] += np.bincount(idx, weights=g[ok], minlength=len(acc))
+                acc[:, 1] += np.bincount(idx, weights=h[ok], minlength=len(acc))
+                acc[:, 2] += np.bincount(idx, minlength=len(acc))
+        nz = np.flatnonzero(acc[:, 2] > 0)
+        leaf_i, rest = np.divmod(nz, n_f * n_bins)
+        j, b = np.divmod(rest, n_bins)
+        yield pd.DataFrame({
+            "node": np.asarray(open_leaves, dtype=np.int64)[leaf_i] if len(nz) else np.zeros(0, np.int64),
+            "f": np.asarray(feats, dtype=np.int64)[j] if len(nz) else np.zeros(0, np.int64),
+            "b": b.astype(np.int64), "g": acc[nz, 0], "h": acc[nz, 1], "n": acc[nz, 2],
+        })
+
+    return run
+
+
+def _margin_fn(bin_cols, nodes):
+    values = np.array([n["value"] for n in nodes])
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            leaf = _leaf_of(nodes, pdf[bin_cols].to_numpy(dtype=np.int64))
+            pdf = pdf.copy()
+            pdf["_m"] = pdf["_m"].to_numpy() + values[leaf]
+            yield pdf
+
+    return run
+
+
+HIST_SCHEMA = "node long, f long, b long, g double, h double, n double"
+
+
 def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | None, p: BoostParams,
                 key: str = "id", checkpoint: bool = True) -> dict:
     """Train and return the model as a plain dict (edges, trees, base margin, gains).
 
     ``key`` identifies rows; row subsampling hashes it with the seed and the
-    round, so a recomputed partition draws the same rows.
+    round, so a recomputed partition draws the same rows. Histograms are
+    accumulated per partition with NumPy over Arrow batches and summed by a
+    Spark aggregate; only the summed histograms reach the driver.
     """
     edges = quantile_edges(df, features, p.max_bins)
     n_bins = max(len(e) for e in edges) + 2  # value bins 0..max edges, then the missing bin
     bin_cols = [f"_b{i}" for i in range(len(features))]
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     base_df = df.select(
-        F.col(key).alias("_rid"), F.col(label).cast("double").alias("_y"), w.alias("_w"),
+        F.col(key).cast("long").alias("_rid"), F.col(label).cast("double").alias("_y"), w.alias("_w"),
         *[F.col(c).cast("double").alias(c) for c in features],
     )
     bucket = Bucketizer(
@@ -184,7 +280,7 @@ def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | No
     base = math.log(mean / (1 - mean)) if p.base_from_mean else 0.0
 
     work = binned.withColumn("_m", F.lit(base)).cache()
-    bins = [F.col(c) for c in bin_cols]
+    schema = work.schema
     rng = np.random.default_rng(p.seed)
     trees: list[Tree] = []
     gains = np.zeros(len(features))
@@ -192,13 +288,17 @@ def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | No
     for t in range(p.n_estimators):
         k = max(1, int(round(p.colsample * len(features))))
         feats = sorted(rng.choice(len(features), size=k, replace=False).tolist()) if k < len(features) else list(range(len(features)))
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        rows = work.select(*bin_cols, (F.col("_w") * (prob - F.col("_y"))).alias("_g"),
-                           (F.col("_w") * prob * (F.lit(1.0) - prob)).alias("_h"), "_rid")
-        if p.subsample < 1.0:
-            u = F.pmod(F.xxhash64(F.lit(p.seed), F.lit(t), F.col("_rid")), F.lit(1_000_000)) / 1e6
-            rows = rows.filter(u < p.subsample)
-        tree = grow_tree(rows, bins, feats, len(features), n_bins, p)
+
+        def histograms(tree: Tree, open_leaves: list[int]):
+            nodes = [asdict(n) for n in tree.nodes]
+            fn = _histogram_fn(bin_cols, nodes, open_leaves, feats, n_bins, p.seed, t, p.subsample)
+            return (
+                work.mapInPandas(fn, HIST_SCHEMA)
+                .groupBy("node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n"))
+                .toPandas()
+            )
+
+        tree = grow_tree(histograms, feats, len(features), n_bins, p)
         for n in tree.nodes:
             if n.feature is not None:
                 e = edges[n.feature]
@@ -208,7 +308,7 @@ def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | No
             else:
                 n.value *= p.learning_rate
         trees.append(tree)
-        nxt = work.withColumn("_m", F.col("_m") + tree_value(tree, bins, use_bins=True))
+        nxt = work.mapInPandas(_margin_fn(bin_cols, [asdict(n) for n in tree.nodes]), schema)
         if checkpoint and (t + 1) % CHECKPOINT_EVERY == 0:
             nxt = nxt.checkpoint(eager=True)
         else:
@@ -225,10 +325,10 @@ def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | No
     }
 
 
-def grow_tree(rows: DataFrame, bins: list[Column], feats: list[int], n_features: int, n_bins: int, p: BoostParams) -> Tree:
-    """Grow one tree with one histogram aggregate per pass over the leaves that
-    may still split; child totals come from the parent's histogram, so leaves
-    that cannot split cost no pass."""
+def grow_tree(histograms, feats: list[int], n_features: int, n_bins: int, p: BoostParams) -> Tree:
+    """Grow one tree with one histogram pass over the leaves that may still
+    split; child totals come from the parent's histogram, so leaves that
+    cannot split cost no pass."""
     tree = Tree([Node(depth=0)])
     leafwise = p.growth == "leafwise"
     max_depth = p.max_depth if p.max_depth and p.max_depth > 0 else 10 ** 6
@@ -237,18 +337,9 @@ def grow_tree(rows: DataFrame, bins: list[Column], feats: list[int], n_features:
     open_leaves = [0]
     leaves = 1
     while open_leaves and leaves < cap:
-        node_col = route(tree, bins)
-        feat_cells = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), bins[f].alias("b")) for f in feats])).alias("c")
-        hist_rows = (
-            rows.withColumn("_node", node_col)
-            .filter(F.col("_node").isin(*open_leaves))
-            .select("_node", "_g", "_h", feat_cells)
-            .groupBy("_node", "c.f", "c.b")
-            .agg(F.sum("_g").alias("g"), F.sum("_h").alias("h"), F.count(F.lit(1)).alias("n"))
-            .toPandas()
-        )
+        hist_rows = histograms(tree, open_leaves)
         hist = {leaf: np.zeros((n_features, n_bins, 3)) for leaf in open_leaves}
-        for leaf, part in hist_rows.groupby("_node"):
+        for leaf, part in hist_rows.groupby("node"):
             hist[int(leaf)][part["f"].to_numpy(), part["b"].to_numpy()] = part[["g", "h", "n"]].to_numpy()
         candidates = []
         for leaf in open_leaves:

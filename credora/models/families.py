@@ -75,7 +75,7 @@ def estimator(family: str, features: Sequence[str], label: str, params: dict, we
         weight_sum = params["_weight_sum"]
         lr = LogisticRegression(
             **common, weightCol=weight, regParam=1.0 / (c * weight_sum), elasticNetParam=0.0,
-            standardization=False, maxIter=params.get("max_iter", 2000), tol=params.get("tol", 1e-10),
+            standardization=False, maxIter=params.get("max_iter", 200), tol=params.get("tol", 1e-6),
             probabilityCol="_probability", rawPredictionCol="_rawPrediction", predictionCol="_prediction",
         )
         return Pipeline(stages=[assemble, lr, PositiveProbability(source="vector")])

@@ -50,21 +50,20 @@ def null_check(raw: DataFrame) -> DataFrame:
 
 
 def describe_columns(accounts: DataFrame, columns: Sequence[str] = S.NUMERIC_COLUMNS) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each numeric column."""
+    """count, mean, sample std, min, quartiles and max of each numeric column,
+    from one grouped aggregate over the unpivoted columns plus exact quartiles."""
     columns = list(columns)
-    moments = accounts.agg(*[
-        F.struct(
-            F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-            F.min(F.col(c).cast(_D)).alias("min"), F.max(F.col(c).cast(_D)).alias("max"),
-        ).alias(c)
-        for c in columns
-    ])
-    per_col = moments.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("m")) for c in columns
-    ])).alias("r")).select("r.column_name", "r.m.*")
-    qs = exact_quantiles(long_values(accounts, columns), ["column_name"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return per_col.join(qs.drop("n"), on="column_name", how="left").select(
-        "column_name", F.col("count").cast("long"), "mean", "std", "min", "p25", "p50", "p75", "max"
+    long = long_values(accounts, columns)
+    per_col = long.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    qs = exact_quantiles(long, ["column_name"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    frame = accounts.sparkSession.range(1).select(names)
+    return frame.join(per_col, "column_name", "left").join(qs.drop("n"), on="column_name", how="left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

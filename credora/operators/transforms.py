@@ -58,14 +58,15 @@ def fill_column(c: str, value: float | None) -> Column:
 
 
 def fit_moments(df: DataFrame, fills: Mapping[str, float | None]) -> dict[str, tuple[float, float]]:
-    """Mean and population std of each column after filling."""
+    """Mean and population std of each column after filling, as one grouped
+    aggregate over the unpivoted columns (partial sums per partition)."""
     if not fills:
         return {}
-    row = df.agg(*[
-        F.struct(F.avg(fill_column(c, v)).alias("m"), F.stddev_pop(fill_column(c, v)).alias("s")).alias(c)
-        for c, v in fills.items()
-    ]).collect()[0]
-    return {c: (row[c]["m"], row[c]["s"]) for c in fills}
+    filled = df.select(*[fill_column(c, v).alias(c) for c, v in fills.items()])
+    long = filled.unpivot([], list(fills), "column_name", "value")
+    rows = long.groupBy("column_name").agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s")).collect()
+    found = {r["column_name"]: (r["m"], r["s"]) for r in rows}
+    return {c: found.get(c, (None, None)) for c in fills}
 
 
 def category_name(column: str, value: float) -> str:

@@ -22,6 +22,7 @@ from credora import schema as S
 from credora.models import families as FA
 from credora.models import neighbours as NB
 from credora.models import tuning as TU
+from credora.models.linear import newton_logistic
 from credora.operators import sampling as SM
 from credora.plans.preparation import build_bundle, bundle_columns
 from credora.plans.rules import RULE_INPUTS, standardised_inputs
@@ -34,9 +35,9 @@ PRESETS = {
     "decision_tree": {"max_depth": [3, 5], "min_samples_leaf": [20], "class_weight": ["balanced"]},
     "random_forest": {"n_estimators": [20], "max_depth": [6], "min_samples_leaf": [5], "max_features": ["sqrt"]},
     "gradient_boosting": {"n_estimators": [10], "learning_rate": [0.1], "max_depth": [3], "subsample": [1.0]},
-    "regularized_boosting": {"n_estimators": [8], "learning_rate": [0.2], "max_depth": [3], "reg_lambda": [1.0],
+    "regularized_boosting": {"n_estimators": [5], "learning_rate": [0.3], "max_depth": [3], "reg_lambda": [1.0],
                              "reg_alpha": [0.01], "gamma": [0.0], "subsample": [0.8], "colsample": [0.8]},
-    "leafwise_boosting": {"n_estimators": [8], "learning_rate": [0.2], "num_leaves": [15], "max_depth": [5],
+    "leafwise_boosting": {"n_estimators": [5], "learning_rate": [0.3], "num_leaves": [7], "max_depth": [3],
                           "min_child_samples": [20], "subsample": [1.0]},
     "nearest_neighbours": {"k": [5, 15], "weights": ["uniform"], "metric": ["euclidean"]},
 }
@@ -83,10 +84,10 @@ class ModelData:
     bundle: object
 
 
-def class_weight_columns(rows: DataFrame) -> DataFrame:
+def class_weight_columns(rows: DataFrame, counts: dict[int, int] | None = None) -> DataFrame:
     """Add balanced weights ``w_bal`` = n / (2 n_c) and positive weights ``w_pos``
     = n_0 / max(n_1, 1) for label 1, from the rows' own class counts."""
-    counts = SM.class_counts(rows, LABEL)
+    counts = counts if counts is not None else SM.class_counts(rows, LABEL)
     n = sum(counts.values())
     bal = F.lit(1.0)
     for c, nc in counts.items():
@@ -99,11 +100,12 @@ def class_weight_columns(rows: DataFrame) -> DataFrame:
 def model_data(spark: SparkSession, folder: str, n: int, outer: int = 5) -> ModelData:
     bundle = build_bundle(load_accounts(spark, folder), n)
     feats = bundle_columns(bundle.model)
-    rows = bundle.rows
+    rows = bundle.rows.cache()
     search = SM.union_train_val(rows)
-    search = SM.stratified_folds(search, outer, salt="outer").withColumnRenamed("fold", "outer_fold")
-    search = SM.stratified_folds(search, 3, salt="final").withColumnRenamed("fold", "cv_fold")
-    search = class_weight_columns(search).cache()
+    counts = SM.class_counts(search, LABEL)
+    search = SM.stratified_folds(search, outer, salt="outer", counts=counts).withColumnRenamed("fold", "outer_fold")
+    search = SM.stratified_folds(search, 3, salt="final", counts=counts).withColumnRenamed("fold", "cv_fold")
+    search = class_weight_columns(search, counts).cache()
     test = rows.filter(F.col("split") == "test").cache()
     return ModelData(search, test, feats, n, bundle)
 
@@ -115,11 +117,15 @@ def weight_for(family: str, params: dict) -> str | None:
     return {"balanced": "w_bal", "positive": "w_pos", None: None}[mode]
 
 
-def _fit(family: str, rows: DataFrame, feats, params: dict):
+def fit_family(family: str, rows: DataFrame, feats, params: dict):
+    """Fit one family with its class weighting on rows carrying w_bal / w_pos."""
     p = {k: v for k, v in params.items() if k != "class_weight"}
     return TU.fit(family, rows, feats, LABEL, p, weight_for(family, params))
 
 
+_fit = fit_family
+
+
 def _cv(family: str, rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
     trials = []
     for i, p in enumerate(TU.expand_grid(grid)):
@@ -251,12 +257,9 @@ def train_model_family(spark: SparkSession, folder: str, family: str = "logistic
 def logistic_regression(spark: SparkSession, folder: str, c: float = 1.0) -> DataFrame:
     """Coefficients of the class-balanced L2 logistic regression of default on
     the standardised limit, latest status and latest payment."""
-    z = labelled(standardised_inputs(load_accounts(spark, folder)))
-    z = class_weight_columns(z)
-    model = TU.fit("logistic_regression", z, RULE_INPUTS, LABEL, {"C": c, "tol": 1e-12, "max_iter": 5000}, "w_bal")
-    lr = model.stages[1]
-    coef = lr.coefficients.toArray().tolist()
-    rows = [("intercept", float(lr.intercept))] + list(zip(RULE_INPUTS, coef))
+    z = class_weight_columns(labelled(standardised_inputs(load_accounts(spark, folder))))
+    beta = newton_logistic(z, RULE_INPUTS, LABEL, "w_bal", c)
+    rows = list(zip(["intercept", *RULE_INPUTS], [float(b) for b in beta]))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
