@@ -60,37 +60,61 @@ def mean_of(xs: Sequence[Column]) -> Column:
     return F.when(n > 0, F.try_divide(_sum(xs), n.cast("double")))
 
 
-def std_of(xs: Sequence[Column], ddof: int) -> Column:
-    """Standard deviation of the non-null values (``ddof`` 1 for sample, 0 for
-    population), computed in two passes for accuracy; 0 with fewer than two."""
+def helper_columns(variant: str = TRAINING, prefix: str = "_f") -> dict[str, Column]:
+    """Per-month ratios and the three six-month means, computed once so the
+    feature expressions reference them instead of repeating them."""
+    if variant not in VARIANTS:
+        raise ValueError(f"variant must be one of {VARIANTS}, got {variant!r}")
+    s = [F.col(c) for c in S.STATUS]
+    b = [_d(F.col(c)) for c in S.BILLS]
+    p = [_d(F.col(c)) for c in S.PAYMENTS]
+    limit = _d(F.col(S.LIMIT))
+    out: dict[str, Column] = {
+        f"{prefix}_ms": mean_of(s), f"{prefix}_mb": mean_of(b), f"{prefix}_mp": mean_of(p),
+    }
+    for i, (bi, pi) in enumerate(zip(b, p)):
+        if variant == TRAINING:
+            u = F.try_divide(bi, limit + 1.0)
+            r = F.try_divide(pi, F.abs(bi) + 1.0)
+        else:
+            # greatest() skips nulls, so a missing limit is kept missing explicitly
+            u = F.when(limit.isNotNull(), F.try_divide(bi, F.greatest(limit, F.lit(1.0))))
+            r = (
+                F.when(bi.isNull(), F.lit(None).cast("double"))
+                .when(bi <= 0, F.lit(1.0))
+                .otherwise(F.try_divide(pi, F.greatest(bi, F.lit(1.0))))
+            )
+        out[f"{prefix}_u{i}"] = u
+        out[f"{prefix}_r{i}"] = r
+    return out
+
+
+def _std_around(xs: Sequence[Column], mean: Column, ddof: int) -> Column:
     n = _n(xs)
-    m = mean_of(xs)
     ss = F.lit(0.0)
     for x in xs:
-        ss = ss + F.coalesce(F.pow(_d(x) - m, F.lit(2.0)), F.lit(0.0))
+        ss = ss + F.coalesce(F.pow(_d(x) - mean, F.lit(2.0)), F.lit(0.0))
     return F.when(n < 2, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(ss, (n - ddof).cast("double"))))
 
 
-def feature_columns(variant: str = TRAINING, inputs: dict[str, str] | None = None) -> dict[str, Column]:
+def feature_columns(variant: str = TRAINING, prefix: str = "_f") -> dict[str, Column]:
     """Column expressions of the 24 features, keyed by output name, in order.
 
-    ``inputs`` optionally renames the source columns (keys of ``S.INPUTS``).
+    They reference the columns of :func:`helper_columns` (same ``prefix``),
+    which must be added first; :func:`add_features` does both.
     """
     if variant not in VARIANTS:
         raise ValueError(f"variant must be one of {VARIANTS}, got {variant!r}")
-    renames = inputs or {}
-
-    def col(c: str) -> Column:
-        return F.col(renames.get(c, c))
-
-    s = [col(c) for c in S.STATUS]
-    b = [_d(col(c)) for c in S.BILLS]
-    p = [_d(col(c)) for c in S.PAYMENTS]
-    limit = _d(col(S.LIMIT))
+    s = [F.col(c) for c in S.STATUS]
+    b = [_d(F.col(c)) for c in S.BILLS]
+    p = [_d(F.col(c)) for c in S.PAYMENTS]
+    u = [F.col(f"{prefix}_u{i}") for i in range(6)]
+    r = [F.col(f"{prefix}_r{i}") for i in range(6)]
+    ms, mb, mp = (F.col(f"{prefix}_{k}") for k in ("ms", "mb", "mp"))
 
     out: dict[str, Column] = {}
     out["delq_max"] = _d(F.greatest(*s))
-    out["delq_mean"] = mean_of(s)
+    out["delq_mean"] = ms
     out["delq_count_positive"] = _count([x > 0 for x in s])
     out["delq_count_severe"] = _count([x >= 2 for x in s])
     out["delq_recent"] = _d(s[0])
@@ -98,39 +122,25 @@ def feature_columns(variant: str = TRAINING, inputs: dict[str, str] | None = Non
     out["ever_severe_delq"] = F.when(F.greatest(*s) >= 2, 1).otherwise(0)
 
     ddof = 1 if variant == TRAINING else 0
-    out["bill_mean"] = mean_of(b)
+    out["bill_mean"] = mb
     out["bill_max"] = F.greatest(*b)
-    out["bill_std"] = std_of(b, ddof)
+    out["bill_std"] = _std_around(b, mb, ddof)
     out["bill_trend"] = b[0] - b[5]
-    out["pay_mean"] = mean_of(p)
+    out["pay_mean"] = mp
     out["pay_max"] = F.greatest(*p)
-    out["pay_std"] = std_of(p, ddof)
+    out["pay_std"] = _std_around(p, mp, ddof)
     out["pay_trend"] = p[0] - p[5]
     out["zero_pay_count"] = _count([x == 0 for x in p])
-
-    if variant == TRAINING:
-        u = [F.try_divide(bi, limit + 1.0) for bi in b]
-        r = [F.try_divide(pi, F.abs(bi) + 1.0) for pi, bi in zip(p, b)]
-        underpaid = [ri < 0.2 for ri in r]
-    else:
-        # greatest() skips nulls, so a missing limit is kept missing explicitly
-        u = [F.when(limit.isNotNull(), F.try_divide(bi, F.greatest(limit, F.lit(1.0)))) for bi in b]
-        r = [
-            F.when(bi.isNull(), F.lit(None).cast("double"))
-            .when(bi <= 0, F.lit(1.0))
-            .otherwise(F.try_divide(pi, F.greatest(bi, F.lit(1.0))))
-            for pi, bi in zip(p, b)
-        ]
-        underpaid = [pi < bi for pi, bi in zip(p, b)]
     out["bill_utilization_mean"] = mean_of(u)
     out["bill_utilization_max"] = F.greatest(*u)
     out["high_util_count"] = _count([ui > 0.8 for ui in u])
     out["pay_ratio_mean"] = mean_of(r)
     out["pay_ratio_min"] = F.least(*r)
-    out["underpay_count"] = _count(underpaid)
     if variant == TRAINING:
-        out["avg_bill_minus_pay"] = out["bill_mean"] - out["pay_mean"]
+        out["underpay_count"] = _count([ri < 0.2 for ri in r])
+        out["avg_bill_minus_pay"] = mb - mp
     else:
+        out["underpay_count"] = _count([pi < bi for pi, bi in zip(p, b)])
         out["avg_bill_minus_pay"] = mean_of([bi - pi for bi, pi in zip(b, p)])
     out["recent_bill_minus_pay"] = b[0] - p[0]
 
@@ -140,15 +150,21 @@ def feature_columns(variant: str = TRAINING, inputs: dict[str, str] | None = Non
     return typed
 
 
+def with_features(df: DataFrame, variant: str = TRAINING, prefix: str = "_f") -> DataFrame:
+    """``df`` plus helper columns, for selecting :func:`feature_columns` from."""
+    return df.withColumns(helper_columns(variant, prefix))
+
+
 def add_features(df: DataFrame, variant: str = TRAINING, indicators: bool = False) -> DataFrame:
     """Append the 24 features to ``df`` (one projection, no shuffle).
 
     With ``indicators`` the severe-delinquency flag is also emitted as the two
     indicator columns the scoring form produces.
     """
+    base = df.columns
     cols = feature_columns(variant)
+    out = with_features(df, variant).select(*base, *cols.values())
     if indicators:
-        flag = cols[S.SEVERE_FLAG]
-        cols[f"{S.SEVERE_FLAG}_0"] = (F.lit(1) - flag).alias(f"{S.SEVERE_FLAG}_0")
-        cols[f"{S.SEVERE_FLAG}_1"] = flag.alias(f"{S.SEVERE_FLAG}_1")
-    return df.withColumns(cols)
+        flag = F.col(S.SEVERE_FLAG)
+        out = out.withColumns({f"{S.SEVERE_FLAG}_0": F.lit(1) - flag, f"{S.SEVERE_FLAG}_1": flag})
+    return out
