@@ -1,10 +1,9 @@
 """Exact quantiles with linear interpolation, computed without a single
 in-memory buffer per group.
 
-Values are first collapsed to (group, value, count) -- hot values shrink to
-one row per partition in the map-side aggregate -- then running counts come
-from :func:`credora.functions.ordered.cumulative`, and each requested position
-``q * (n - 1)`` is read off the distinct value whose running count covers it.
+Counts per monotone value bucket (map-side partial aggregates, so a hot
+value costs one row per partition) locate the bucket holding each requested
+position ``q * (n - 1)``; only those few buckets are then sorted.
 This is the quantile definition of pandas and NumPy (``linear``) and of SQL
 ``quantile_cont``; Spark's ``percentile_approx`` is used only where an
 approximation is asked for.
@@ -14,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credora.functions.ordered import cumulative
+from credora.functions.ordered import value_bucket
 
 
 def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), name: str = "column_name") -> DataFrame:
@@ -26,6 +25,11 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
     return cast.unpivot(list(ids), list(columns), name, "value").filter(F.col("value").isNotNull())
 
 
+# Sub-buckets per power of two used to locate quantile ranks; coarser than
+# for running totals since only the buckets holding wanted ranks are sorted.
+LOCATE_BITS = 6
+
+
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
@@ -33,37 +37,54 @@ def exact_quantiles(
     value: str = "value",
 ) -> DataFrame:
     """One row per key group with a column per entry of ``probs`` (name -> q)
-    and ``n``, the count of non-null values. Groups without values are absent."""
+    and ``n``, the count of non-null values. Groups without values are absent.
+
+    Two passes, neither sorting a whole group: (1) counts per monotone value
+    bucket, prefix-summed over the small bucket table, locate the bucket that
+    holds each wanted rank ``floor`` / ``ceil`` of ``q * (n - 1)``; (2) only
+    rows in those buckets (a table of at most keys x 2 x len(probs) rows,
+    broadcast) are collapsed per distinct value and ranked within the bucket.
+    """
     keys = list(keys)
-    counted = (
-        values.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    v = F.col(value)
+    rows = values.filter(v.isNotNull()).select(*keys, v.alias("_v")).withColumn(
+        "_bk", value_bucket(F.col("_v"), LOCATE_BITS))
+    per_bucket = rows.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    located = per_bucket.select(
+        *keys, "_bk", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), F.sum("_c").over(upto).alias("_end"),
+        F.sum("_c").over(whole).alias("n"),
     )
-    run = cumulative(counted, keys, value, ["_c"], descending=False)
-    n = F.col("total__c")
-    upto, here = F.col("cum__c"), F.col("_c")
-
-    def covers(i):
-        return (upto - here <= i) & (i < upto)
-
-    aggs = [F.first(n).alias("n")]
-    finals = []
+    wanted = []
     for name, q in probs.items():
-        pos = F.lit(float(q)) * (n - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [
-            F.max(F.when(covers(lo), F.col(value))).alias(f"_{name}_lo"),
-            F.max(F.when(covers(hi), F.col(value))).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_f"),
-        ]
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), idx.cast("long").alias("rank"),
+                                   (pos - F.floor(pos)).alias("frac")))
+    targets = (
+        located.select(*keys, "_bk", "_start", "_end", "n", F.explode(F.array(*wanted)).alias("t"))
+        .filter((F.col("_start") <= F.col("t.rank")) & (F.col("t.rank") < F.col("_end")))
+        .select(*keys, "_bk", "_start", "n", "t.q", "t.side", "t.rank", "t.frac")
+    )
+    buckets = targets.select(*keys, "_bk", "_start").distinct()
+    inside = rows.join(F.broadcast(buckets), on=[*keys, "_bk"]).groupBy(*keys, "_bk", "_start", "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*keys, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select(*keys, "_bk", "_v", (F.col("_start") + F.sum("_c").over(order)).alias("_to"),
+                           "_c")
+    hits = ranked.join(F.broadcast(targets.drop("_start")), on=[*keys, "_bk"]).filter(
+        (F.col("_to") - F.col("_c") <= F.col("rank")) & (F.col("rank") < F.col("_to")))
+    aggs = [F.first("n").alias("n")]
+    for name in probs:
+        for side in ("lo", "hi"):
+            aggs.append(F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("_v"))).alias(f"_{name}_{side}"))
+        aggs.append(F.max(F.when(F.col("q") == name, F.col("frac"))).alias(f"_{name}_f"))
+    picked = hits.groupBy(*keys).agg(*aggs)
+    finals = []
+    for name in probs:
         a, b, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         finals.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(name))
-    lo_all = F.lit(False)
-    for name, q in probs.items():
-        pos = F.lit(float(q)) * (n - 1)
-        lo_all = lo_all | covers(F.floor(pos)) | covers(F.ceil(pos))
-    picked = run.filter(lo_all).groupBy(*keys).agg(*aggs)
     return picked.select(*keys, F.col("n").cast("long").alias("n"), *finals)
 
 

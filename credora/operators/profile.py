@@ -10,14 +10,22 @@ routine of :mod:`credora.functions.quantiles`.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credora import schema as S
 from credora.functions.quantiles import exact_quantiles, long_values
 
+# The per-partition co-moment code runs in Python workers, which need not have
+# this package installed: its functions travel with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _D = "double"
 
 
@@ -121,45 +129,87 @@ def class_weights(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _pair_corr(a: str, b: str):
-    """Pearson correlation of a and b over rows where both are present."""
-    x, y = F.col(a).cast(_D), F.col(b).cast(_D)
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    n = F.count_if(both)
-    cov = F.covar_pop(xs, ys)
-    vx, vy = F.var_pop(xs), F.var_pop(ys)
-    r = F.try_divide(cov, F.sqrt(vx * vy))
-    # clamp rounding overshoot so that |corr| <= 1 holds exactly
-    return F.when((n < 2) | (vx == 0) | (vy == 0), F.lit(None).cast(_D)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+def _comoments_fn(n_cols: int):
+    """Per-partition pairwise-complete sums for every column pair (i <= j):
+    count, sums, sums of squares and cross products, over rows where both
+    columns are present. Matrix products keep it to a few BLAS calls."""
+    iu, ju = np.triu_indices(n_cols)
+
+    def run(batches):
+        import pandas as pd
+
+        acc = np.zeros((6, n_cols, n_cols))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            acc[0] += mf.T @ mf
+            acc[1] += x0.T @ mf          # sum of a where b present
+            acc[2] += mf.T @ x0          # sum of b where a present
+            acc[3] += (x0 * x0).T @ mf
+            acc[4] += mf.T @ (x0 * x0)
+            acc[5] += x0.T @ x0
+        yield pd.DataFrame({
+            "i": iu, "j": ju, "n": acc[0][iu, ju], "sa": acc[1][iu, ju], "sb": acc[2][iu, ju],
+            "saa": acc[3][iu, ju], "sbb": acc[4][iu, ju], "sab": acc[5][iu, ju],
+        })
+
+    return run
+
+
+def pairwise_correlations(accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every column pair over pairwise-complete rows:
+    (col_a, col_b, corr) for a <= b in column order.
+
+    Columns are first shifted by their means (one small aggregate), so the
+    raw co-moment sums stay well conditioned; each partition then adds up its
+    rows' co-moments with NumPy and a grouped sum merges the partitions. The
+    work is linear in rows and the result is columns x columns.
+    """
+    columns = list(columns)
+    means = accounts.agg(*[F.avg(F.col(c).cast(_D)).alias(c) for c in columns]).collect()[0]
+    shifted = accounts.select(*[
+        (F.col(c).cast(_D) - F.lit(float(means[c]) if means[c] is not None else 0.0)).alias(f"c{i}")
+        for i, c in enumerate(columns)
+    ])
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    sums = shifted.mapInPandas(_comoments_fn(len(columns)), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
     )
+    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    va = F.col("saa") / n - (sa / n) * (sa / n)
+    vb = F.col("sbb") / n - (sb / n) * (sb / n)
+    cov = F.col("sab") / n - (sa / n) * (sb / n)
+    constant_a = va <= F.lit(1e-20) * (F.col("saa") / n)
+    constant_b = vb <= F.lit(1e-20) * (F.col("sbb") / n)
+    r = F.when((n < 2) | constant_a | constant_b, F.lit(None).cast(_D)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
+    )
+    names = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(i), F.lit(c))])
+    return sums.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"),
+                       F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r).alias("corr"))
 
 
 def correlation_matrix(accounts: DataFrame, columns: Sequence[str] = S.NUMERIC_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson correlations of every ordered pair, one pass.
-
-    Each unordered pair is aggregated once and mirrored; the diagonal is 1
-    unless the column has fewer than two values or is constant.
-    """
-    columns = list(columns)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    wide = accounts.agg(*[_pair_corr(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)])
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{i}").alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"{i}").alias("corr")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.col_a", "c.col_b", "c.corr")
+    """Pairwise-complete Pearson correlations of every ordered pair; each
+    unordered pair is computed once and mirrored. The diagonal is 1 unless
+    the column has fewer than two values or is constant."""
+    half = pairwise_correlations(accounts, columns)
+    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return half.unionByName(mirrored)
 
 
 def correlations_with(accounts: DataFrame, anchor: str, columns: Sequence[str]) -> DataFrame:
-    """corr(anchor, c) for each c, one aggregate pass: (column_name, corr)."""
+    """corr(anchor, c) for each c: (column_name, corr)."""
     columns = list(columns)
-    wide = accounts.agg(*[_pair_corr(anchor, c).alias(f"{i}") for i, c in enumerate(columns)])
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{i}").alias("corr")) for i, c in enumerate(columns)
-    ])).alias("c")).select("c.*")
+    cols = columns if anchor in columns else [*columns, anchor]
+    half = pairwise_correlations(accounts, cols)
+    one = half.filter(F.col("col_a") == anchor).select(F.col("col_b").alias("column_name"), "corr").unionByName(
+        half.filter((F.col("col_b") == anchor) & (F.col("col_a") != anchor)).select(
+            F.col("col_a").alias("column_name"), "corr"))
+    return one.filter(F.col("column_name").isin(*columns))
 
 
 def _ranked_abs(corrs: DataFrame, digits: int | None) -> DataFrame:

@@ -77,7 +77,8 @@ def feature_rows(accounts: DataFrame, n: int) -> DataFrame:
 def build_bundle(accounts: DataFrame, n: int = 44, seed: int = SM.DEFAULT_SEED) -> Bundle:
     """Split 70/15/15 by class, fit imputation, scaling and encoding on the
     training rows only, and transform every split with that fit."""
-    rows = SM.stratified_split(feature_rows(accounts, n), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    base = feature_rows(accounts, n).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = SM.stratified_split(base, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     cols = S.feature_set_columns(n)
     categorical = [c for c in S.CATEGORICAL if c in cols]
     numeric = [c for c in cols if c not in categorical]

@@ -97,14 +97,17 @@ def class_weight_columns(rows: DataFrame, counts: dict[int, int] | None = None)
     return rows.withColumn("w_bal", bal).withColumn("w_pos", pos)
 
 
-def model_data(spark: SparkSession, folder: str, n: int, outer: int = 5) -> ModelData:
+def model_data(spark: SparkSession, folder: str, n: int, outer: int = 5, folds: bool = True) -> ModelData:
+    """Processed rows of set ``n``: search rows (train + validation) with class
+    weights and, when ``folds``, outer and 3-fold assignments; test rows apart."""
     bundle = build_bundle(load_accounts(spark, folder), n)
     feats = bundle_columns(bundle.model)
     rows = bundle.rows.cache()
     search = SM.union_train_val(rows)
     counts = SM.class_counts(search, LABEL)
-    search = SM.stratified_folds(search, outer, salt="outer", counts=counts).withColumnRenamed("fold", "outer_fold")
-    search = SM.stratified_folds(search, 3, salt="final", counts=counts).withColumnRenamed("fold", "cv_fold")
+    if folds:
+        search = SM.stratified_folds(search, outer, salt="outer", counts=counts).withColumnRenamed("fold", "outer_fold")
+        search = SM.stratified_folds(search, 3, salt="final", counts=counts).withColumnRenamed("fold", "cv_fold")
     search = class_weight_columns(search, counts).cache()
     test = rows.filter(F.col("split") == "test").cache()
     return ModelData(search, test, feats, n, bundle)
