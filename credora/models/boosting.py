@@ -39,6 +39,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credora.session import shared_dir
+
 CHECKPOINT_EVERY = 5
 
 # The per-partition histogram code runs in Python workers, which need not have
@@ -257,6 +259,8 @@ def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | No
     accumulated per partition with NumPy over Arrow batches and summed by a
     Spark aggregate; only the summed histograms reach the driver.
     """
+    if checkpoint:
+        shared_dir(df.sparkSession)
     edges = quantile_edges(df, features, p.max_bins)
     n_bins = max(len(e) for e in edges) + 2  # value bins 0..max edges, then the missing bin
     bin_cols = [f"_b{i}" for i in range(len(features))]

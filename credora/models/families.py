@@ -8,7 +8,7 @@ default probability ``p1`` and the class ``prediction`` (1 when p1 > 0.5).
   leaf label is the class-1 probability and, unlike the classifier, sibling
   leaves of one class are never merged, so probability ranking keeps its
   resolution. Gini impurity is twice the variance of a 0/1 label, so the
-  splits are the same.
+  splits are the same. The entropy criterion uses the MLlib classifier.
 * gradient_boosting -- MLlib ``GBTClassifier`` (logistic loss).
 * regularized_boosting, leafwise_boosting -- the histogram booster of
   :mod:`credora.models.boosting`, depth-wise with L1/L2/gamma and a positive
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -79,11 +79,19 @@ def estimator(family: str, features: Sequence[str], label: str, params: dict, we
             probabilityCol="_probability", rawPredictionCol="_rawPrediction", predictionCol="_prediction",
         )
         return Pipeline(stages=[assemble, lr, PositiveProbability(source="vector")])
+    if family == "decision_tree" and params.get("criterion", "gini") == "entropy":
+        tree = DecisionTreeClassifier(
+            **common, weightCol=weight, impurity="entropy", maxDepth=_depth(params.get("max_depth", 5)),
+            minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=params.get("max_bins", 64),
+            minInfoGain=float(params.get("min_info_gain", 0.0)), seed=params.get("seed", 42),
+            probabilityCol="_probability", rawPredictionCol="_rawPrediction", predictionCol="_prediction",
+        )
+        return Pipeline(stages=[assemble, tree, PositiveProbability(source="vector")])
     if family == "decision_tree":
         tree = DecisionTreeRegressor(
             **common, weightCol=weight, maxDepth=_depth(params.get("max_depth", 5)),
             minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=params.get("max_bins", 64),
-            seed=params.get("seed", 42), predictionCol="_raw",
+            minInfoGain=float(params.get("min_info_gain", 0.0)), seed=params.get("seed", 42), predictionCol="_raw",
         )
         return Pipeline(stages=[assemble, tree, PositiveProbability(source="value")])
     if family == "random_forest":
