@@ -15,6 +15,7 @@ KEYS = {
     "engineer_features": ["id"],
     "engineer_features_serving": ["request_id"],
     "feature_variant_diff": ["id", "feature"],
+    "feature_skew_summary": ["feature"],
     "select_feature_set": ["id"],
     "fill_defaults": ["request_id"],
     "fill_defaults_from_medians": ["request_id"],
