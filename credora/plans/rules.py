@@ -10,7 +10,7 @@ from credora import schema as S
 from credora.operators import rules as RU
 from credora.operators import sampling as SM
 from credora.operators.transforms import Preprocessor
-from credora.plans.preparation import build_bundle, load_bundle, save_bundle
+from credora.plans.preparation import build_bundle, load_bundle
 from credora.plans.profile import ACCOUNTS_SQL
 from credora.session import run_dir
 from credora.sources.tables import labelled, load_accounts

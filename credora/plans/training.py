@@ -24,6 +24,8 @@ from credora.models import neighbours as NB
 from credora.models import tuning as TU
 from credora.models.linear import newton_logistic
 from credora.operators import sampling as SM
+from credora.operators.rules import ScorecardModel
+from credora.plans.evaluation import compare_predictions
 from credora.plans.preparation import build_bundle, bundle_columns
 from credora.plans.rules import RULE_INPUTS, standardised_inputs
 from credora.session import run_dir
@@ -126,26 +128,24 @@ def fit_family(family: str, rows: DataFrame, feats, params: dict):
     return TU.fit(family, rows, feats, LABEL, p, weight_for(family, params))
 
 
-_fit = fit_family
-
 
 def _cv(family: str, rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
     trials = []
     for i, p in enumerate(TU.expand_grid(grid)):
         scores = []
         for f in range(k):
-            m = _fit(family, rows.filter(F.col(fold_col) != f), feats, p)
+            m = fit_family(family, rows.filter(F.col(fold_col) != f), feats, p)
             scores.append(TU.average_precision(m, rows.filter(F.col(fold_col) == f), LABEL))
         trials.append(TU.Trial(i, p, float(np.mean(scores))))
     best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
     return trials, best.params
 
 
-def tune_and_fit(data: ModelData, family: str, grid: dict | None = None):
+def tune_andfit_family(data: ModelData, family: str, grid: dict | None = None):
     """Grid search over 3 folds of all search rows, then refit the best."""
     grid = grid or PRESETS[family]
     trials, best = _cv(family, data.search, data.features, grid, "cv_fold", 3)
-    return trials, best, _fit(family, data.search, data.features, best)
+    return trials, best, fit_family(family, data.search, data.features, best)
 
 
 def nested(data: ModelData, family: str, grid: dict | None = None, outer: int = 5, inner: int = 3) -> list[dict]:
@@ -157,7 +157,7 @@ def nested(data: ModelData, family: str, grid: dict | None = None, outer: int =
         train = data.search.filter(F.col("outer_fold") != o)
         train = SM.stratified_folds(train.drop("cv_fold"), inner, salt=f"inner{o}").withColumnRenamed("fold", "inner_fold")
         _, best = _cv(family, train, data.features, grid, "inner_fold", inner)
-        model = _fit(family, train, data.features, best)
+        model = fit_family(family, train, data.features, best)
         score = TU.average_precision(model, data.search.filter(F.col("outer_fold") == o), LABEL)
         out.append({"outer_fold": o, "params": best, "average_precision": score})
     return out
@@ -171,7 +171,7 @@ def family_search(spark: SparkSession, folder: str, family: str, n: int = 44) ->
     """Trial table of one family's grid search on set ``n``, with the refit
     model saved; the best row carries its path."""
     data = model_data(spark, folder, n)
-    trials, best, model = tune_and_fit(data, family)
+    trials, best, model = tune_andfit_family(data, family)
     path = run_dir(spark, f"model_{family}_{n}")
     FA.save_model(model, path)
     df = _trial_frame(spark, family, n, trials)
@@ -218,7 +218,7 @@ def bayes_search(spark: SparkSession, folder: str, family: str = "decision_tree"
     data = model_data(spark, folder, n)
     space = BAYES_SPACE if family == "decision_tree" else REFERENCE_SPACES[family]
     fixed = {"class_weight": "balanced"} if family == "decision_tree" else {}
-    trials, _ = TU.bayes_search(family, data.search, data.features, LABEL, space, weight_for(family, fixed) ,
+    trials, _ = TU.bayes_search(family, data.search, data.features, LABEL, space, weight_for(family, fixed),
                                 "cv_fold", 3, n_iter, fixed=fixed)
     return _trial_frame(spark, family, n, trials)
 
@@ -248,7 +248,7 @@ def train_model_family(spark: SparkSession, folder: str, family: str = "logistic
         data = model_data(spark, folder, n)
         for r in nested(data, family):
             rows.append((n, f"outer_{r['outer_fold']}", json.dumps(r["params"], sort_keys=True), r["average_precision"], None))
-        trials, best, model = tune_and_fit(data, family)
+        trials, best, model = tune_andfit_family(data, family)
         path = f"{base}/{family}_{n}"
         FA.save_model(model, path)
         score = max(t.score for t in trials)
@@ -285,13 +285,11 @@ def predict_models(spark: SparkSession, folder: str, sets: tuple[int, ...] = (3,
     """Held-out predictions of every family on every feature set, fitted with
     the first preset candidate on the search rows, plus the default scorecard
     on set 3: the layout of the prediction table."""
-    from credora.operators.rules import ScorecardModel
-
     parts = []
     for n in sets:
         data = model_data(spark, folder, n)
         for family in families:
-            model = _fit(family, data.search, data.features, _default_params(family))
+            model = fit_family(family, data.search, data.features, _default_params(family))
             parts.append(TU.predictions(model, data.test, n, family, label=LABEL))
         if n == 3:
             scored = ScorecardModel().transform(data.test)
@@ -309,7 +307,7 @@ def model_roundtrip(spark: SparkSession, folder: str, n: int = 3, families: tupl
     base = run_dir(spark, "roundtrip")
     rows = []
     for family in families:
-        model = _fit(family, data.search, data.features, _default_params(family))
+        model = fit_family(family, data.search, data.features, _default_params(family))
         path = f"{base}/{family}_{n}"
         FA.save_model(model, path)
         again = FA.load_model(family, path)
@@ -329,7 +327,7 @@ def top_importances(spark: SparkSession, folder: str, n: int = 44, top: int = 10
     data = model_data(spark, folder, n)
     rows = []
     for family in ("decision_tree", "random_forest", "regularized_boosting"):
-        model = _fit(family, data.search, data.features, _default_params(family))
+        model = fit_family(family, data.search, data.features, _default_params(family))
         if family == "regularized_boosting":
             imp = model.importances("mean_gain")
         else:
@@ -343,7 +341,5 @@ def top_importances(spark: SparkSession, folder: str, n: int = 44, top: int = 10
 def full_training_run(spark: SparkSession, folder: str, sets: tuple[int, ...] = (3, 18, 44)) -> DataFrame:
     """Prepare each feature set, fit every family on it, predict the test split
     and rank the models per set."""
-    from credora.plans.evaluation import compare_predictions
-
     preds = predict_models(spark, folder, sets)
     return compare_predictions(preds.cache())

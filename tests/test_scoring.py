@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from credora import schema as S
 from credora.plans import scoring as SC
 from credora.sources.tables import read_requests
 from conftest import compare_sql
@@ -76,4 +75,3 @@ def test_scoring_plan_has_no_python_or_shuffle(spark, small, serving):
     s = ServingModel.load(model, pre)
     plan = score_requests(read_requests(spark, small), s)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
-    assert S.FEATURES
