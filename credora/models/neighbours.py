@@ -81,7 +81,7 @@ def nearest(
     results = []
     offsets = list(itertools.product((-1, 0, 1), repeat=len(dims)))
     if n_train == 0:
-        return q.limit(0).select(F.col("_q").alias("query"), F.lit(None).cast("long").alias("neighbour"),
+        return q.filter(F.lit(False)).select(F.col("_q").alias("query"), F.lit(None).cast("long").alias("neighbour"),
                                  F.lit(None).cast("int").alias("label"), F.lit(None).cast("double").alias("distance"),
                                  F.lit(None).cast("int").alias("rank"))
     while True:

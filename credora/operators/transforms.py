@@ -45,10 +45,13 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 
 def fit_categories(df: DataFrame, column: str) -> list[float]:
-    vals = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()).distinct().limit(
-        MAX_CATEGORIES + 1).collect()
-    if len(vals) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories")
+    """Sorted distinct non-null values of a categorical column; the count is
+    checked first, so only a small list is ever brought to the driver."""
+    v = F.col(column).cast("double")
+    n = df.agg(F.count_distinct(v)).collect()[0][0]
+    if n > MAX_CATEGORIES:
+        raise ValueError(f"{column} has {n} categories, more than {MAX_CATEGORIES}")
+    vals = df.select(v.alias("v")).filter(F.col("v").isNotNull()).distinct().collect()
     return sorted(r.v for r in vals)
 
 

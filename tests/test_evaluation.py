@@ -43,6 +43,7 @@ def test_odd_tables(spark, odd, name):
 
 
 def _scores(spark, labels, probs, preds, model="m"):
+    """Made-up predictions for worked examples."""
     rows = [(3, model, i, y, d, p) for i, (y, p, d) in enumerate(zip(labels, probs, preds))]
     return spark.createDataFrame(rows, S.SCORES_SCHEMA)
 

@@ -45,6 +45,7 @@ def _account(limit, status, bills, pays):
     return cols
 
 
+# made-up accounts: a short history with every case, and the form defaults
 ROW_A = _account(1000, [2, 1, 0, -1, -2, 0], [1000, 900, 0, -100, 500, 200], [100, 900, 0, 50, 0, 200])
 ROW_B = _account(140000, [0] * 6, [22382, 21200, 20089, 19052, 18105, 17071], [2100, 2009, 1800, 1500, 1500, 1500])
 

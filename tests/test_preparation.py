@@ -66,6 +66,7 @@ def test_nested_folds(spark, medium):
 
 
 def test_preprocessor_worked_example(spark):
+    # made-up values with one gap in each column
     df = spark.createDataFrame([(1.0, 2), (2.0, 1), (3.0, 2), (4.0, 1), (None, None)], "x double, c int")
     model = Preprocessor(numeric=["x"], categorical=["c"]).fit(df)
     st = model.statistics()

@@ -21,6 +21,7 @@ def test_rule_score_matches_sql(spark, request, folder):
 
 
 def test_worked_scores(spark):
+    # made-up standardised inputs
     df = spark.createDataFrame([(1.0, 0.0, 0.0), (1.0, 1.0, 0.0), (0.5, 0.0, 0.0), (0.5, 1.0, 0.7)],
                                "pay_0 double, limit_bal double, pay_amt1 double")
     out = RU.ScorecardModel().transform(df).collect()

@@ -36,6 +36,7 @@ def test_parsing_rules(spark):
 
 
 def test_name_rows_found_anywhere(spark):
+    # made-up export rows: name rows at the top, mid-file and in the label cell
     rows = [
         ("f1", 1, "ID", "LIMIT_BAL") + (None,) * 23,
         ("f1", 2, "7", "1000") + ("0",) * 22 + ("1",),
