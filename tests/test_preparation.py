@@ -90,13 +90,18 @@ def test_bundle_fits_on_train_only(spark, medium):
     for c in ["limit_bal", "bill_std", "pay_ratio_mean"]:
         assert train[c].mean() == pytest.approx(0.0, abs=1e-9)
         assert train[c].std(ddof=0) == pytest.approx(1.0, abs=1e-9)
-    # the raw values behind the standardised training column
+    # given the split, every value is fixed: recompute two columns from the
+    # raw accounts with statistics of the training ids only
     con = duck(medium)
-    ids = tuple(int(i) for i in train.id)
-    med = con.execute(
-        f"SELECT quantile_cont(limit_bal, 0.5) FROM ({PR.ACCOUNTS_SQL}) WHERE id IN {ids}"
-    ).fetchall()[0][0]
-    assert med is not None
+    con.register("split_rows", pdf[["id", "split"]])
+    for c in ["limit_bal", "pay_0"]:
+        ref = con.execute(f"""
+            WITH a AS ({PR.ACCOUNTS_SQL}), j AS (SELECT a.id, a.{c}::DOUBLE AS x, s.split FROM a JOIN split_rows s USING (id)),
+              m AS (SELECT quantile_cont(x, 0.5) AS med FROM j WHERE split = 'train'),
+              st AS (SELECT avg(coalesce(x, med)) AS mu, stddev_pop(coalesce(x, med)) AS sd FROM j, m WHERE split = 'train')
+            SELECT id, (coalesce(x, med) - mu) / sd AS z FROM j, m, st""").df().set_index("id")["z"]
+        got = pdf.set_index("id")[c]
+        assert ((got - ref.loc[got.index]).abs() < 1e-9).all(), c
 
 
 def test_bundle_rejects_missing_label(spark, medium):
