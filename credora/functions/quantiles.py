@@ -3,7 +3,8 @@ in-memory buffer per group.
 
 Counts per monotone value bucket (map-side partial aggregates, so a hot
 value costs one row per partition) locate the bucket holding each requested
-position ``q * (n - 1)``; only those few buckets are then sorted.
+position ``q * (n - 1)``; buckets that are still large are refined with
+finer nested buckets, and only the few located buckets are then sorted.
 This is the quantile definition of pandas and NumPy (``linear``) and of SQL
 ``quantile_cont``; Spark's ``percentile_approx`` is used only where an
 approximation is asked for.
@@ -25,9 +26,23 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
     return cast.unpivot(list(ids), list(columns), name, "value").filter(F.col("value").isNotNull())
 
 
-# Sub-buckets per power of two used to locate quantile ranks; coarser than
-# for running totals since only the buckets holding wanted ranks are sorted.
-LOCATE_BITS = 6
+# Resolution of the nested value buckets used to locate quantile ranks:
+# sub-buckets per power of two at each level. Each level refines the one
+# before it, and the last separates every distinct double.
+LEVEL_BITS = (6, 20, 36, 52)
+# Largest bucket that is sorted directly; larger ones are refined first.
+SORT_LIMIT = 2_000_000
+
+
+def _bucket_cols(v):
+    return {f"_b{i}": value_bucket(v, bits) for i, bits in enumerate(LEVEL_BITS)}
+
+
+def _in_target(keys_level: str, n_levels: int):
+    cond = F.lit(False)
+    for i in range(n_levels):
+        cond = cond | ((F.col(keys_level) == i) & (F.col(f"_b{i}") == F.col("_bk")))
+    return cond
 
 
 def exact_quantiles(
@@ -39,22 +54,22 @@ def exact_quantiles(
     """One row per key group with a column per entry of ``probs`` (name -> q)
     and ``n``, the count of non-null values. Groups without values are absent.
 
-    Two passes, neither sorting a whole group: (1) counts per monotone value
-    bucket, prefix-summed over the small bucket table, locate the bucket that
-    holds each wanted rank ``floor`` / ``ceil`` of ``q * (n - 1)``; (2) only
-    rows in those buckets (a table of at most keys x 2 x len(probs) rows,
-    broadcast) are collapsed per distinct value and ranked within the bucket.
+    No step sorts a whole group. Counts per monotone value bucket, prefix-
+    summed over the small bucket table, locate the bucket holding each wanted
+    rank (``floor`` and ``ceil`` of ``q * (n - 1)``). A located bucket with
+    more than ``SORT_LIMIT`` rows is refined with the next, finer level of
+    nested buckets, counting only its own rows. Finally the rows of each
+    located bucket are collapsed per distinct value and ranked. The target
+    table has at most keys x 2 x len(probs) rows and is broadcast.
     """
     keys = list(keys)
     v = F.col(value)
-    rows = values.filter(v.isNotNull()).select(*keys, v.alias("_v")).withColumn(
-        "_bk", value_bucket(F.col("_v"), LOCATE_BITS))
-    per_bucket = rows.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
+    rows = values.filter(v.isNotNull()).select(*keys, v.alias("_v")).withColumns(_bucket_cols(F.col("_v")))
+    per_bucket = rows.groupBy(*keys, "_b0").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_b0").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = per_bucket.select(
-        *keys, "_bk", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), F.sum("_c").over(upto).alias("_end"),
-        F.sum("_c").over(whole).alias("n"),
+        *keys, "_b0", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), F.col("_c"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
     )
     wanted = []
     for name, q in probs.items():
@@ -63,17 +78,55 @@ def exact_quantiles(
             wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), idx.cast("long").alias("rank"),
                                    (pos - F.floor(pos)).alias("frac")))
     targets = (
-        located.select(*keys, "_bk", "_start", "_end", "n", F.explode(F.array(*wanted)).alias("t"))
-        .filter((F.col("_start") <= F.col("t.rank")) & (F.col("t.rank") < F.col("_end")))
-        .select(*keys, "_bk", "_start", "n", "t.q", "t.side", "t.rank", "t.frac")
+        located.select(*keys, "_b0", "_start", "_c", "n", F.explode(F.array(*wanted)).alias("t"))
+        .filter((F.col("_start") <= F.col("t.rank")) & (F.col("t.rank") < F.col("_start") + F.col("_c")))
+        .select(*keys, F.col("t.q").alias("q"), F.col("t.side").alias("side"), F.col("t.rank").alias("rank"),
+                F.col("t.frac").alias("frac"), "n", F.lit(0).alias("_level"), F.col("_b0").alias("_bk"),
+                "_start", "_c")
+    )
+    local = targets.collect()
+    spark = values.sparkSession
+    schema = targets.schema
+    for level in range(1, len(LEVEL_BITS)):
+        big = [r for r in local if r["_c"] > SORT_LIMIT and r["_level"] == level - 1]
+        if not big:
+            break
+        big_df = spark.createDataFrame(big, schema)
+        sub = (
+            rows.join(F.broadcast(big_df.select(*keys, "q", "side", "rank", "_bk", "_start")), on=keys)
+            .filter(F.col(f"_b{level - 1}") == F.col("_bk"))
+            .groupBy(*keys, "q", "side", "rank", "_start", F.col(f"_b{level}").alias("_nb"))
+            .agg(F.count(F.lit(1)).alias("_nc"))
+        )
+        w = Window.partitionBy(*keys, "q", "side").orderBy("_nb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        found = sub.select(*keys, "q", "side", "rank", "_nb", "_nc",
+                           (F.col("_start") + F.sum("_nc").over(w) - F.col("_nc")).alias("_ns")).filter(
+            (F.col("_ns") <= F.col("rank")) & (F.col("rank") < F.col("_ns") + F.col("_nc"))).collect()
+        moved = {(tuple(r[k] for k in keys), r["q"], r["side"]): r for r in found}
+        refreshed = []
+        for r in local:
+            m = moved.get((tuple(r[k] for k in keys), r["q"], r["side"]))
+            if m is None:
+                refreshed.append(r)
+            else:
+                d = r.asDict()
+                d.update(_level=level, _bk=m["_nb"], _start=m["_ns"], _c=m["_nc"])
+                refreshed.append(d)
+        local = [r if isinstance(r, dict) else r.asDict() for r in refreshed]
+    local = [r if isinstance(r, dict) else r.asDict() for r in local]
+    if not local:
+        return spark.createDataFrame([], f"{', '.join(f'{k} string' for k in keys)}, n long").select(
+            *keys, "n", *[F.lit(None).cast("double").alias(name) for name in probs])
+    tgt = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in local], schema)
+    buckets = tgt.select(*keys, "_level", "_bk", "_start").distinct()
+    inside = (
+        rows.join(F.broadcast(buckets), on=keys).filter(_in_target("_level", len(LEVEL_BITS)))
+        .groupBy(*keys, "_level", "_bk", "_start", "_v").agg(F.count(F.lit(1)).alias("_c"))
     )
-    buckets = targets.select(*keys, "_bk", "_start").distinct()
-    inside = rows.join(F.broadcast(buckets), on=[*keys, "_bk"]).groupBy(*keys, "_bk", "_start", "_v").agg(
-        F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy(*keys, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.select(*keys, "_bk", "_v", (F.col("_start") + F.sum("_c").over(order)).alias("_to"),
-                           "_c")
-    hits = ranked.join(F.broadcast(targets.drop("_start")), on=[*keys, "_bk"]).filter(
+    order = Window.partitionBy(*keys, "_level", "_bk").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select(*keys, "_level", "_bk", "_v", "_c", (F.col("_start") + F.sum("_c").over(order)).alias("_to"))
+    hits = ranked.join(F.broadcast(tgt.drop("_start", "_c")), on=[*keys, "_level", "_bk"]).filter(
         (F.col("_to") - F.col("_c") <= F.col("rank")) & (F.col("rank") < F.col("_to")))
     aggs = [F.first("n").alias("n")]
     for name in probs:
