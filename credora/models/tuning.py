@@ -44,14 +44,24 @@ def fit(family: str, rows: DataFrame, features: Sequence[str], label: str, param
     return FA.estimator(family, features, label, p, weight).fit(rows)
 
 
+def fold_scores(models_and_rows, label: str = "label") -> list[float]:
+    """Average precision of each (model, held-out rows) pair, computed in one
+    job: the held-out predictions are stacked with their fold as the group."""
+    stacked = None
+    for f, (model, held) in enumerate(models_and_rows):
+        p = predictions(model, held, 0, f"fold{f}", label=label)
+        stacked = p if stacked is None else stacked.unionByName(p)
+    got = {r["model"]: r["average_precision"] for r in M.ranking_metrics(stacked).collect()}
+    return [float(got.get(f"fold{f}") if got.get(f"fold{f}") is not None else float("nan"))
+            for f in range(len(models_and_rows))]
+
+
 def cv_score(family: str, rows: DataFrame, features: Sequence[str], label: str, params: Mapping,
              weight: str | None, fold_col: str, k: int) -> float:
     """Mean average precision over ``k`` folds of ``fold_col``."""
-    scores = []
-    for f in range(k):
-        model = fit(family, rows.filter(F.col(fold_col) != f), features, label, params, weight)
-        scores.append(average_precision(model, rows.filter(F.col(fold_col) == f), label))
-    return float(np.mean(scores))
+    pairs = [(fit(family, rows.filter(F.col(fold_col) != f), features, label, params, weight),
+              rows.filter(F.col(fold_col) == f)) for f in range(k)]
+    return float(np.mean(fold_scores(pairs, label)))
 
 
 def expand_grid(grid: Mapping[str, Sequence]) -> list[dict]:

@@ -132,11 +132,9 @@ def fit_family(family: str, rows: DataFrame, feats, params: dict):
 def _cv(family: str, rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
     trials = []
     for i, p in enumerate(TU.expand_grid(grid)):
-        scores = []
-        for f in range(k):
-            m = fit_family(family, rows.filter(F.col(fold_col) != f), feats, p)
-            scores.append(TU.average_precision(m, rows.filter(F.col(fold_col) == f), LABEL))
-        trials.append(TU.Trial(i, p, float(np.mean(scores))))
+        pairs = [(fit_family(family, rows.filter(F.col(fold_col) != f), feats, p), rows.filter(F.col(fold_col) == f))
+                 for f in range(k)]
+        trials.append(TU.Trial(i, p, float(np.mean(TU.fold_scores(pairs, LABEL)))))
     best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
     return trials, best.params
 
