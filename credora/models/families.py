@@ -1,9 +1,10 @@
 """The classifier families, each as an estimator whose fitted model adds the
 default probability ``p1`` and the class ``prediction`` (1 when p1 > 0.5).
 
-* logistic_regression -- MLlib ``LogisticRegression`` with balanced weights,
-  no internal standardisation and ``regParam = 1 / (C * sum of weights)``, so
-  it minimises ``||b||^2 / 2 + C * sum_i w_i * logloss_i`` exactly.
+* logistic_regression -- minimises ``||b||^2 / 2 + C * sum_i w_i * logloss_i``
+  with balanced weights: exactly by Newton's method for up to 20 inputs,
+  otherwise with MLlib ``LogisticRegression`` (no internal standardisation,
+  ``regParam = 1 / (C * sum of weights)``).
 * decision_tree, random_forest -- MLlib regressors on the 0/1 label: the mean
   leaf label is the class-1 probability and, unlike the classifier, sibling
   leaves of one class are never merged, so probability ranking keeps its
@@ -29,17 +30,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credora.models import neighbours as NB
 from credora.models.boosting import HistBoostingClassifier, HistBoostingModel
+from credora.models.linear import LogisticModel, NewtonLogisticRegression
 
 FAMILIES = [
     "logistic_regression", "decision_tree", "random_forest", "gradient_boosting",
     "regularized_boosting", "leafwise_boosting", "nearest_neighbours",
 ]
 MAX_TREE_DEPTH = 30  # deepest tree MLlib grows
+# Up to this many inputs the logistic fit is solved exactly by Newton's method
+# (one aggregate of (d+1)(d+2)/2 sums per step); wider inputs use MLlib L-BFGS.
+NEWTON_MAX_FEATURES = 20
 
 
 class PositiveProbability(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -70,6 +75,9 @@ def estimator(family: str, features: Sequence[str], label: str, params: dict, we
     """An unfitted estimator of ``family`` over ``features``."""
     assemble = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     common = dict(featuresCol="_features", labelCol=label)
+    if family == "logistic_regression" and len(features) <= NEWTON_MAX_FEATURES:
+        return NewtonLogisticRegression(featuresCols=list(features), labelCol=label, weightCol=weight or "",
+                                        C=float(params.get("C", 1.0)))
     if family == "logistic_regression":
         c = params.get("C", 1.0)
         weight_sum = params["_weight_sum"]
@@ -192,8 +200,18 @@ def load_model(family: str, path: str):
         return NearestNeighboursModel.restore(path)
     if family in ("regularized_boosting", "leafwise_boosting"):
         return HistBoostingModel.load(path)
+    if family == "logistic_regression" and not _is_pipeline_dir(path):
+        return LogisticModel.load(path)
     return PipelineModel.load(path)
 
 
+def _is_pipeline_dir(path: str) -> bool:
+    """Saved pipelines keep their stages in a ``stages`` folder."""
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def is_pipeline(model) -> bool:
     return isinstance(model, PipelineModel)

@@ -10,9 +10,14 @@ the unique optimum to machine precision.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +57,44 @@ def newton_logistic(df: DataFrame, features: Sequence[str], label: str, weight:
             break
     data.unpersist()
     return beta
+
+
+class NewtonLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Estimator wrapper of :func:`newton_logistic` (exact optimum)."""
+
+    featuresCols = Param(Params._dummy(), "featuresCols", "input columns", TypeConverters.toListString)
+    labelCol = Param(Params._dummy(), "labelCol", "0/1 label", TypeConverters.toString)
+    weightCol = Param(Params._dummy(), "weightCol", "row weights, empty for none", TypeConverters.toString)
+    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, featuresCols=None, labelCol="label", weightCol="", C=1.0):
+        super().__init__()
+        self._setDefault(weightCol="", C=1.0)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "LogisticModel":
+        feats = self.getOrDefault(self.featuresCols)
+        beta = newton_logistic(dataset, feats, self.getOrDefault(self.labelCol),
+                               self.getOrDefault(self.weightCol) or None, self.getOrDefault(self.C))
+        return LogisticModel(featuresCols=feats, coefficients=json.dumps([float(b) for b in beta]))
+
+
+class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """``p1 = 1 / (1 + exp(-(b0 + b . x)))`` as one column expression."""
+
+    featuresCols = Param(Params._dummy(), "featuresCols", "input columns", TypeConverters.toListString)
+    coefficients = Param(Params._dummy(), "coefficients", "[intercept, b1, ...] (JSON)", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, featuresCols=None, coefficients="[]"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        beta = json.loads(self.getOrDefault(self.coefficients))
+        f = F.lit(beta[0])
+        for b, c in zip(beta[1:], self.getOrDefault(self.featuresCols)):
+            f = f + F.lit(b) * F.col(c).cast("double")
+        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-f))
+        return dataset.withColumn("p1", p1).withColumn("prediction", (F.col("p1") > 0.5).cast("int"))
