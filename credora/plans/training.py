@@ -44,7 +44,7 @@ PRESETS = {
     "nearest_neighbours": {"k": [5, 15], "weights": ["uniform"], "metric": ["euclidean"]},
 }
 
-# The full search spaces of the original study, for long runs.
+# Full search grids for long tuning runs.
 REFERENCE_GRIDS = {
     "logistic_regression": {"C": [0.001, 0.01, 0.1, 1, 10]},
     "decision_tree": {"criterion": ["gini", "entropy"], "max_depth": [3, 4, 5, 6, 8, 10, None],
@@ -57,7 +57,7 @@ REFERENCE_GRIDS = {
     "nearest_neighbours": {"k": [5, 11, 15, 21, 25], "weights": ["uniform", "distance"],
                            "metric": ["manhattan", "euclidean"]},
 }
-# Bayesian search spaces (30 trials each in the original study).
+# Full Bayesian search spaces (thirty trials each) for long tuning runs.
 REFERENCE_SPACES = {
     "random_forest": {"n_estimators": TU.Dim("int", 100, 500), "max_depth": TU.Dim("int", 5, 50),
                       "min_samples_split": TU.Dim("int", 2, 20), "min_samples_leaf": TU.Dim("int", 1, 10),
