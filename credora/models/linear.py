@@ -59,6 +59,53 @@ def newton_logistic(df: DataFrame, features: Sequence[str], label: str, weight:
     return beta
 
 
+def newton_logistic_batch(df: DataFrame, features: Sequence[str], label: str, weight: str | None,
+                          fits: Sequence[tuple], max_iter: int = 50, tol: float = 1e-12) -> list[np.ndarray]:
+    """Many independent fits at once: ``fits`` holds (row condition, C) pairs,
+    e.g. one per (candidate, fold). Each row is tagged with the fits it
+    belongs to, and every Newton step is one aggregate grouped by fit, so k
+    folds x G candidates cost the passes of a single fit."""
+    feats = list(features)
+    d = len(feats) + 1
+    g_ids = F.array_compact(F.array(*[F.when(cond, F.lit(g)) for g, (cond, _) in enumerate(fits)]))
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    data = df.select(
+        *[F.col(f).cast("double").alias(f"_x{i + 1}") for i, f in enumerate(feats)],
+        w.alias("_w"), F.col(label).cast("double").alias("_y"), F.explode(g_ids).alias("_g"),
+    ).withColumn("_x0", F.lit(1.0)).cache()
+    cols = [F.col(f"_x{i}") for i in range(d)]
+    pairs = [(j, k) for j in range(d) for k in range(j, d)]
+    betas = np.zeros((len(fits), d))
+    open_fits = set(range(len(fits)))
+    reg = np.eye(d)
+    reg[0, 0] = 0.0
+    for _ in range(max_iter):
+        if not open_fits:
+            break
+        coef = F.element_at(F.array(*[F.array(*[F.lit(float(b)) for b in row]) for row in betas]), F.col("_g") + 1)
+        f = sum((coef.getItem(j) * cols[j] for j in range(d)), F.lit(0.0))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-f))
+        r = F.col("_w") * (p - F.col("_y"))
+        s = F.col("_w") * p * (F.lit(1.0) - p)
+        rows = data.filter(F.col("_g").isin(*sorted(open_fits))).groupBy("_g").agg(
+            *[F.sum(r * x).alias(f"g{j}") for j, x in enumerate(cols)],
+            *[F.sum(s * cols[j] * cols[k]).alias(f"h{j}_{k}") for j, k in pairs],
+        ).collect()
+        for row in rows:
+            g = row["_g"]
+            c = fits[g][1]
+            grad = c * np.array([row[f"g{j}"] for j in range(d)]) + reg @ betas[g]
+            hess = np.zeros((d, d))
+            for j, k in pairs:
+                hess[j, k] = hess[k, j] = c * row[f"h{j}_{k}"]
+            step = np.linalg.solve(hess + reg, grad)
+            betas[g] = betas[g] - step
+            if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(betas[g]))):
+                open_fits.discard(g)
+    data.unpersist()
+    return [betas[g] for g in range(len(fits))]
+
+
 class NewtonLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator wrapper of :func:`newton_logistic` (exact optimum)."""
 

@@ -22,7 +22,7 @@ from credora import schema as S
 from credora.models import families as FA
 from credora.models import neighbours as NB
 from credora.models import tuning as TU
-from credora.models.linear import newton_logistic
+from credora.models.linear import LogisticModel, newton_logistic, newton_logistic_batch
 from credora.operators import sampling as SM
 from credora.operators.rules import ScorecardModel
 from credora.plans.evaluation import compare_predictions
@@ -129,7 +129,23 @@ def fit_family(family: str, rows: DataFrame, feats, params: dict):
 
 
 
+def _cv_newton(rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
+    """Cross-validated logistic grid: all (candidate, fold) fits in one batched
+    Newton run, all held-out scores in one evaluation job."""
+    cands = TU.expand_grid(grid)
+    fits = [(F.col(fold_col) != f, float(p.get("C", 1.0))) for p in cands for f in range(k)]
+    betas = newton_logistic_batch(rows, feats, LABEL, weight_for("logistic_regression", {}), fits)
+    pairs = [(LogisticModel(featuresCols=list(feats), coefficients=json.dumps([float(b) for b in betas[i * k + f]])),
+              rows.filter(F.col(fold_col) == f)) for i in range(len(cands)) for f in range(k)]
+    scores = TU.fold_scores(pairs, LABEL)
+    trials = [TU.Trial(i, p, float(np.mean(scores[i * k:(i + 1) * k]))) for i, p in enumerate(cands)]
+    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
+    return trials, best.params
+
+
 def _cv(family: str, rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
+    if family == "logistic_regression" and len(feats) <= FA.NEWTON_MAX_FEATURES:
+        return _cv_newton(rows, feats, grid, fold_col, k)
     trials = []
     for i, p in enumerate(TU.expand_grid(grid)):
         pairs = [(fit_family(family, rows.filter(F.col(fold_col) != f), feats, p), rows.filter(F.col(fold_col) == f))
