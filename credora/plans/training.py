@@ -28,7 +28,7 @@ from credora.operators.rules import ScorecardModel
 from credora.plans.evaluation import compare_predictions
 from credora.plans.preparation import build_bundle, bundle_columns
 from credora.plans.rules import RULE_INPUTS, standardised_inputs
-from credora.session import run_dir
+from credora.session import run_dir, shared_dir
 from credora.sources.tables import labelled, load_accounts
 
 # Small search grids used by default.
@@ -162,10 +162,41 @@ def tune_andfit_family(data: ModelData, family: str, grid: dict | None = None):
     return trials, best, fit_family(family, data.search, data.features, best)
 
 
+def _nested_newton(data: ModelData, grid: dict, outer: int, inner: int) -> list[dict]:
+    """Nested logistic search in two batched Newton runs: every (outer fold,
+    candidate, inner fold) fit at once, then every outer fold's refit."""
+    feats, weight = data.features, weight_for("logistic_regression", {})
+    cands = TU.expand_grid(grid)
+    outer_df, inner_df = SM.nested_folds(data.search.drop("outer_fold", "cv_fold"), outer, inner)
+    # many fold views of these tables are stacked below: cut their lineage first
+    shared_dir(data.search.sparkSession)
+    outer_df = outer_df.checkpoint(eager=True)
+    inner_df = inner_df.checkpoint(eager=True)
+    keys = [(o, c, i) for o in range(outer) for c in range(len(cands)) for i in range(inner)]
+    fits = [((F.col("outer_fold") == o) & (F.col("inner_fold") != i), float(cands[c].get("C", 1.0))) for o, c, i in keys]
+    betas = newton_logistic_batch(inner_df, feats, LABEL, weight, fits)
+
+    def model(beta):
+        return LogisticModel(featuresCols=list(feats), coefficients=json.dumps([float(b) for b in beta]))
+
+    scores = TU.fold_scores([(model(b), inner_df.filter((F.col("outer_fold") == o) & (F.col("inner_fold") == i)))
+                             for b, (o, c, i) in zip(betas, keys)], LABEL)
+    best = {}
+    for o in range(outer):
+        means = [float(np.mean([scores[keys.index((o, c, i))] for i in range(inner)])) for c in range(len(cands))]
+        best[o] = max(range(len(cands)), key=lambda c: (means[c] if not math.isnan(means[c]) else -math.inf, -c))
+    refit = newton_logistic_batch(outer_df, feats, LABEL, weight,
+                                  [(F.col("outer_fold") != o, float(cands[best[o]].get("C", 1.0))) for o in range(outer)])
+    held = TU.fold_scores([(model(refit[o]), outer_df.filter(F.col("outer_fold") == o)) for o in range(outer)], LABEL)
+    return [{"outer_fold": o, "params": cands[best[o]], "average_precision": held[o]} for o in range(outer)]
+
+
 def nested(data: ModelData, family: str, grid: dict | None = None, outer: int = 5, inner: int = 3) -> list[dict]:
     """Per outer fold: the grid search's winner on the outer training rows and
     its average precision on the held-out fold."""
     grid = grid or PRESETS[family]
+    if family == "logistic_regression" and len(data.features) <= FA.NEWTON_MAX_FEATURES:
+        return _nested_newton(data, grid, outer, inner)
     out = []
     for o in range(outer):
         train = data.search.filter(F.col("outer_fold") != o)
