@@ -79,18 +79,21 @@ class Vocabulary:
         return self.pairs[order], order
 
     def split(self, text: str) -> list[str]:
-        """Words in order; a special token is a word of its own."""
+        """Words between white space, in order; a special token stands alone
+        behind a capital, which lower-cased words never have."""
         parts = [text]
         if any(s in text for s in self.special):
             parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
         out: list[str] = []
         for part in parts:
             if part in self.special:
-                out.append(part)
+                out.append("S" + part)
             else:
                 # letter by letter: the last sigma of a word is no exception
                 lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += self.words.findall(lowered)
+                # str.split also cuts at these four, which are no white space here
+                odd = any(c in lowered for c in "\x1c\x1d\x1e\x1f")
+                out += regex.findall(r"\S+", lowered) if odd else lowered.split()
         return out
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,41 +102,53 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
         return np.where(pairs[at] == wanted, order[at], NO_PAIR)
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each has.
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        pieces = [[w] if w[0] == "S" else self.words.findall(w) for w in words]
+        ids, count = self.merge([p for some in pieces for p in some])
+        upto = np.concatenate([[0], np.cumsum(count)])
+        return ids, np.diff(upto[np.cumsum([0, *map(len, pieces)])])
 
-        In every round each word merges its lowest-ranked pair wherever it
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that the vocabulary's pattern leaves whole.
+
+        In every round each piece merges its lowest-ranked pair wherever it
         occurs; as every token comes from one merge, no new pair can come first.
         """
-        coded = [w.encode() for w in words]
-        size = np.array([len(w) for w in coded], dtype=np.int64)
+        coded = [b"S" if p[0] == "S" else p.encode() for p in pieces]
+        size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
         data = np.frombuffer(b"".join(coded), dtype=np.uint8)
-        tokens, owner = self.inner[data], np.repeat(np.arange(len(words)), size)
-        tokens[np.cumsum(size) - 1] = self.final[data[np.cumsum(size) - 1]]
-        done: list[tuple[np.ndarray, np.ndarray]] = []
+        tokens, owner = self.inner[data], np.repeat(np.arange(len(pieces)), size)
+        last = np.cumsum(size) - 1
+        tokens[last] = self.final[data[last]]
+        for k in [k for k, p in enumerate(pieces) if p[0] == "S"]:
+            tokens[last[k]] = self.special[pieces[k][1:]]
+        rank = np.full(len(tokens), NO_PAIR)
+        rank[:-1] = np.where(owner[1:] == owner[:-1], self.ranks(tokens[:-1], tokens[1:]), NO_PAIR)
+        done: list[tuple[np.ndarray, np.ndarray]] = [(owner[:0], tokens[:0])]
         while len(tokens):
-            rank = np.full(len(tokens), NO_PAIR)
-            rank[:-1] = np.where(owner[1:] == owner[:-1], self.ranks(tokens[:-1], tokens[1:]), NO_PAIR)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(owner))))
             still = lowest < NO_PAIR
             done.append((owner[~still], tokens[~still]))
             hit = still & (rank == lowest)
-            first = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
             run = np.flatnonzero(hit)
-            run = run[(run - first[np.searchsorted(first, run, side="right") - 1]) % 2 == 0] if len(run) else run
+            # of neighbouring pairs that overlap, every other one merges
+            first = run[np.diff(run, prepend=-2) > 1]
+            run = run[(run - first[np.searchsorted(first, run, side="right") - 1]) % 2 == 0] if len(first) < len(run) else run
             tokens[run] = self.merged[rank[run]]
+            stale = np.zeros(len(tokens), dtype=bool)
+            stale[run] = True
             still[run + 1] = False
-            tokens, owner = tokens[still], owner[still]
-        owners, ids = (np.concatenate(c) if done else np.zeros(0, np.int64) for c in (zip(*done, strict=True) if done else ((), ())))
-        order = np.argsort(owners, kind="stable")
-        ids, count = ids[order], np.bincount(owners, minlength=len(words))
-        for k, word in enumerate(words):
-            if word in self.special:
-                start = int(count[:k].sum())
-                ids = np.concatenate([ids[:start], [self.special[word]], ids[start + count[k] :]])
-                count[k] = 1
-        return ids, count
+            tokens, owner, rank, stale = tokens[still], owner[still], rank[still], stale[still]
+            stale[:-1] |= stale[1:]
+            changed = np.flatnonzero(stale)
+            rank[changed] = NO_PAIR
+            changed = changed[changed + 1 < len(tokens)]
+            changed = changed[owner[changed] == owner[changed + 1]]
+            rank[changed] = self.ranks(tokens[changed], tokens[changed + 1])
+        owners, ids = (np.concatenate(c) for c in zip(*done, strict=True))
+        return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pieces))
 
 
 @dataclass
@@ -204,7 +219,7 @@ def compile_words(words: list[str], vocabulary: Vocabulary) -> Transducer:
         for letter, to in edges:
             steps[:, place[k], classes[letter]] = place[to], number
             number += below[to]
-    ids, count = vocabulary.merge([w.decode() for w in coded])
+    ids, count = vocabulary.encode([w.decode() for w in coded])
     return Transducer(steps, accepts, classes, ids.astype(np.int32), np.cumsum(count).astype(np.int32))
 
 
@@ -257,7 +272,7 @@ def encode_all(texts: list[str], vocabulary: Vocabulary, lexicon: Transducer) ->
     """Ids of each text."""
     words = [vocabulary.split(t) for t in texts]
     flat = [w for some in words for w in some]
-    # no word holds a line break
+    # words hold no line breaks
     data = np.frombuffer("\n".join([*flat, ""]).encode(), dtype=np.uint8)
     ends = np.flatnonzero(data == 10)
     starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
@@ -266,7 +281,7 @@ def encode_all(texts: list[str], vocabulary: Vocabulary, lexicon: Transducer) ->
     new: dict[str, int] = {}
     for k in missing:
         place[k] = len(lexicon.ends) + new.setdefault(flat[k], len(new))
-    ids, count = vocabulary.merge(list(new))
+    ids, count = vocabulary.encode(list(new))
     known = np.concatenate([lexicon.ids, ids])
     upto = np.concatenate([[0], lexicon.ends, len(lexicon.ids) + np.cumsum(count)]).astype(np.int64)
     size = upto[place + 1] - upto[place]
@@ -317,13 +332,14 @@ def _slices(texts: list[str]) -> Iterator[int]:
             size = 0
 
 
-def encoding_report(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Token counts and checksums of every document's ids and decoded text.
+def default_file() -> str:
+    """``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    Without a file, ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` is used.
-    """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), path)
+
+def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and checksums of every document's ids and decoded text."""
+    encoded = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), default_file())
     return encoded.select(
         "doc_id", F.size("encoding.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("encoding.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

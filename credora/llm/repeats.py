@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credora.llm import fingerprints as fp
@@ -60,6 +60,17 @@ def tag_of(text: bytes) -> int:
     return zlib.crc32(text) & 0x7FFFF
 
 
+def known_id(doc_id: Column) -> Column:
+    """The id, or the smallest id for a null one."""
+    return F.coalesce(doc_id.cast("long"), F.lit(NO_ID))
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``id`` and ``tag``, by which results name the rows of ``docs``."""
+    tag = F.coalesce(F.crc32(F.col("text").cast("string")), F.lit(0)).bitwiseAND(F.lit(0x7FFFF)).cast("int")
+    return docs.withColumns({"id": known_id(F.col("doc_id")), "tag": tag})
+
+
 def texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     """Ids and UTF-8 bytes; a null id becomes the smallest id, a null text is empty."""
     ids = batch.column("id").to_pylist()
