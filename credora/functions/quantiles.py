@@ -30,8 +30,9 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
 # sub-buckets per power of two at each level. Each level refines the one
 # before it, and the last separates every distinct double.
 LEVEL_BITS = (6, 20, 36, 52)
-# Largest bucket that is sorted directly; larger ones are refined first.
-SORT_LIMIT = 2_000_000
+# Rows of a bucket with several values beyond which it is refined before it is
+# sorted. Every bucket can be refined until it holds a single value.
+REFINE_ROWS = 2_000_000
 
 
 def _bucket_cols(v):
@@ -50,6 +51,7 @@ def exact_quantiles(
     keys: Sequence[str],
     probs: Mapping[str, float],
     value: str = "value",
+    refine_rows: int = REFINE_ROWS,
 ) -> DataFrame:
     """One row per key group with a column per entry of ``probs`` (name -> q)
     and ``n``, the count of non-null values. Groups without values are absent.
@@ -57,18 +59,19 @@ def exact_quantiles(
     No step sorts a whole group. Counts per monotone value bucket, prefix-
     summed over the small bucket table, locate the bucket holding each wanted
     rank (``floor`` and ``ceil`` of ``q * (n - 1)``). A located bucket with
-    more than ``SORT_LIMIT`` rows is refined with the next, finer level of
-    nested buckets, counting only its own rows. Finally the rows of each
+    more than ``refine_rows`` rows and several values is refined with the next,
+    finer level of nested buckets, counting only its own rows; a bucket of one
+    value needs no sorting however many rows it has. Finally the rows of each
     located bucket are collapsed per distinct value and ranked. The target
     table has at most keys x 2 x len(probs) rows and is broadcast.
     """
     keys = list(keys)
     v = F.col(value)
     rows = values.filter(v.isNotNull()).select(*keys, v.alias("_v")).withColumns(_bucket_cols(F.col("_v")))
-    per_bucket = rows.groupBy(*keys, "_b0").agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = rows.groupBy(*keys, "_b0").agg(F.count(F.lit(1)).alias("_c"), (F.min("_v") < F.max("_v")).alias("_mixed"))
     upto = Window.partitionBy(*keys).orderBy("_b0").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = per_bucket.select(
-        *keys, "_b0", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), F.col("_c"),
+        *keys, "_b0", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), F.col("_c"), "_mixed",
         F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
     )
     wanted = []
@@ -78,17 +81,17 @@ def exact_quantiles(
             wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), idx.cast("long").alias("rank"),
                                    (pos - F.floor(pos)).alias("frac")))
     targets = (
-        located.select(*keys, "_b0", "_start", "_c", "n", F.explode(F.array(*wanted)).alias("t"))
+        located.select(*keys, "_b0", "_start", "_c", "_mixed", "n", F.explode(F.array(*wanted)).alias("t"))
         .filter((F.col("_start") <= F.col("t.rank")) & (F.col("t.rank") < F.col("_start") + F.col("_c")))
         .select(*keys, F.col("t.q").alias("q"), F.col("t.side").alias("side"), F.col("t.rank").alias("rank"),
                 F.col("t.frac").alias("frac"), "n", F.lit(0).alias("_level"), F.col("_b0").alias("_bk"),
-                "_start", "_c")
+                "_start", "_c", "_mixed")
     )
-    local = targets.collect()
+    local = [r.asDict() for r in targets.collect()]
     spark = values.sparkSession
     schema = targets.schema
     for level in range(1, len(LEVEL_BITS)):
-        big = [r for r in local if r["_c"] > SORT_LIMIT and r["_level"] == level - 1]
+        big = [r for r in local if r["_mixed"] and r["_c"] > refine_rows]
         if not big:
             break
         big_df = spark.createDataFrame(big, schema)
@@ -96,24 +99,17 @@ def exact_quantiles(
             rows.join(F.broadcast(big_df.select(*keys, "q", "side", "rank", "_bk", "_start")), on=keys)
             .filter(F.col(f"_b{level - 1}") == F.col("_bk"))
             .groupBy(*keys, "q", "side", "rank", "_start", F.col(f"_b{level}").alias("_nb"))
-            .agg(F.count(F.lit(1)).alias("_nc"))
+            .agg(F.count(F.lit(1)).alias("_nc"), (F.min("_v") < F.max("_v")).alias("_mixed"))
         )
         w = Window.partitionBy(*keys, "q", "side").orderBy("_nb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        found = sub.select(*keys, "q", "side", "rank", "_nb", "_nc",
+        found = sub.select(*keys, "q", "side", "rank", "_nb", "_nc", "_mixed",
                            (F.col("_start") + F.sum("_nc").over(w) - F.col("_nc")).alias("_ns")).filter(
             (F.col("_ns") <= F.col("rank")) & (F.col("rank") < F.col("_ns") + F.col("_nc"))).collect()
         moved = {(tuple(r[k] for k in keys), r["q"], r["side"]): r for r in found}
-        refreshed = []
         for r in local:
             m = moved.get((tuple(r[k] for k in keys), r["q"], r["side"]))
-            if m is None:
-                refreshed.append(r)
-            else:
-                d = r.asDict()
-                d.update(_level=level, _bk=m["_nb"], _start=m["_ns"], _c=m["_nc"])
-                refreshed.append(d)
-        local = [r if isinstance(r, dict) else r.asDict() for r in refreshed]
-    local = [r if isinstance(r, dict) else r.asDict() for r in local]
+            if m is not None:
+                r.update(_level=level, _bk=m["_nb"], _start=m["_ns"], _c=m["_nc"], _mixed=m["_mixed"])
     if not local:
         return spark.createDataFrame([], f"{', '.join(f'{k} string' for k in keys)}, n long").select(
             *keys, "n", *[F.lit(None).cast("double").alias(name) for name in probs])
@@ -126,7 +122,7 @@ def exact_quantiles(
     order = Window.partitionBy(*keys, "_level", "_bk").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = inside.select(*keys, "_level", "_bk", "_v", "_c", (F.col("_start") + F.sum("_c").over(order)).alias("_to"))
-    hits = ranked.join(F.broadcast(tgt.drop("_start", "_c")), on=[*keys, "_level", "_bk"]).filter(
+    hits = ranked.join(F.broadcast(tgt.drop("_start", "_c", "_mixed")), on=[*keys, "_level", "_bk"]).filter(
         (F.col("_to") - F.col("_c") <= F.col("rank")) & (F.col("rank") < F.col("_to")))
     aggs = [F.first("n").alias("n")]
     for name in probs:

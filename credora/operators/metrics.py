@@ -148,7 +148,7 @@ def ranking_metrics(scores: DataFrame) -> DataFrame:
     return r.groupBy(*GROUP).agg(
         F.try_divide(
             F.sum(F.col("pos") * (neg_below + F.col("neg") * 0.5)),
-            (F.first("total_pos") * F.first("total_neg")).cast(_D),
+            F.first("total_pos").cast(_D) * F.first("total_neg").cast(_D),
         ).alias("roc_auc"),
         F.try_divide(
             F.sum(F.col("pos") * F.try_divide(F.col("cum_pos").cast(_D), (F.col("cum_pos") + F.col("cum_neg")).cast(_D))),
@@ -253,11 +253,11 @@ def binned_roc_auc(scores: DataFrame, bins: int = BIN_COUNT, tolerance: float =
         F.sum("pos").over(whole).alias("P"),
         F.sum("neg").over(whole).alias("N"),
     )
-    pairs = (F.first("P") * F.first("N")).cast(_D)
+    pairs = F.first("P").cast(_D) * F.first("N").cast(_D)
     approx = ranked.groupBy(*GROUP).agg(
         F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)), pairs).alias("approx_roc_auc"),
         F.try_divide(
-            F.sum(F.when(F.col("_spread"), F.col("pos") * F.col("neg") * 0.5).otherwise(0.0)), pairs
+            F.sum(F.when(F.col("_spread"), F.col("pos").cast(_D) * F.col("neg") * 0.5).otherwise(0.0)), pairs
         ).alias("_bound"),
     ).cache()
     loose = [(r["feature_set"], r["model"]) for r in approx.filter(F.col("_bound") > tolerance).collect()]

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -129,31 +130,40 @@ def class_weights(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _comoments_fn(n_cols: int):
-    """Per-partition pairwise-complete sums for every column pair (i <= j):
-    count, sums, sums of squares and cross products, over rows where both
-    columns are present. Matrix products keep it to a few BLAS calls."""
-    iu, ju = np.triu_indices(n_cols)
-
-    def run(batches):
-        import pandas as pd
-
-        acc = np.zeros((6, n_cols, n_cols))
+def _shared_ranges(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every column i and partner j: count, sum, smallest and largest value
+    of i over this partition's rows where both are present."""
+    out = None
+    for pdf in batches:
+        x = pdf.to_numpy(dtype=float)
+        k = x.shape[1]
+        out = np.stack([np.zeros((k, k)), np.zeros((k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)]) if out is None else out
+        for j in range(k):
+            both = ~np.isnan(x) & ~np.isnan(x[:, j : j + 1])
+            out[0][:, j] += both.sum(axis=0)
+            out[1][:, j] += np.where(both, x, 0.0).sum(axis=0)
+            out[2][:, j] = np.minimum(out[2][:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+            out[3][:, j] = np.maximum(out[3][:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+    if out is not None:
+        i, j = np.indices(out[0].shape)
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel()} | {c: v.ravel() for c, v in zip(("n", "total", "low", "high"), out)})
+
+
+def _comoments_around(centre: np.ndarray) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Sums of squares and products around ``centre[i, j]``, the mean of column
+    i over the rows that it shares with j."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        square, product = np.zeros_like(centre), np.zeros_like(centre)
         for pdf in batches:
             x = pdf.to_numpy(dtype=float)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
-            mf = m.astype(float)
-            acc[0] += mf.T @ mf
-            acc[1] += x0.T @ mf          # sum of a where b present
-            acc[2] += mf.T @ x0          # sum of b where a present
-            acc[3] += (x0 * x0).T @ mf
-            acc[4] += mf.T @ (x0 * x0)
-            acc[5] += x0.T @ x0
-        yield pd.DataFrame({
-            "i": iu, "j": ju, "n": acc[0][iu, ju], "sa": acc[1][iu, ju], "sb": acc[2][iu, ju],
-            "saa": acc[3][iu, ju], "sbb": acc[4][iu, ju], "sab": acc[5][iu, ju],
-        })
+            for j in range(len(centre)):
+                own = np.nan_to_num(x - centre[:, j])
+                other = np.nan_to_num(x[:, j : j + 1] - centre[j])
+                square[:, j] += (own**2 * ~np.isnan(x[:, j : j + 1])).sum(axis=0)
+                product[:, j] += (own * other).sum(axis=0)
+        i, j = np.indices(centre.shape)
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "square": square.ravel(), "product": product.ravel()})
 
     return run
 
@@ -162,33 +172,27 @@ def pairwise_correlations(accounts: DataFrame, columns: Sequence[str]) -> DataFr
     """Pearson correlation of every column pair over pairwise-complete rows:
     (col_a, col_b, corr) for a <= b in column order.
 
-    Columns are first shifted by their means (one small aggregate), so the
-    raw co-moment sums stay well conditioned; each partition then adds up its
-    rows' co-moments with NumPy and a grouped sum merges the partitions. The
-    work is linear in rows and the result is columns x columns.
+    Null when a pair shares fewer than two rows or either column is constant on
+    them. One pass finds each pair's own means and ranges, a second adds up
+    moments around these means, so columns that hardly vary keep their digits.
+    Partitions reduce to columns x columns numbers each.
     """
     columns = list(columns)
-    means = accounts.agg(*[F.avg(F.col(c).cast(_D)).alias(c) for c in columns]).collect()[0]
-    shifted = accounts.select(*[
-        (F.col(c).cast(_D) - F.lit(float(means[c]) if means[c] is not None else 0.0)).alias(f"c{i}")
-        for i, c in enumerate(columns)
-    ])
-    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
-    sums = shifted.mapInPandas(_comoments_fn(len(columns)), schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
-    )
-    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
-    va = F.col("saa") / n - (sa / n) * (sa / n)
-    vb = F.col("sbb") / n - (sb / n) * (sb / n)
-    cov = F.col("sab") / n - (sa / n) * (sb / n)
-    constant_a = va <= F.lit(1e-20) * (F.col("saa") / n)
-    constant_b = vb <= F.lit(1e-20) * (F.col("sbb") / n)
-    r = F.when((n < 2) | constant_a | constant_b, F.lit(None).cast(_D)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
-    )
-    names = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(i), F.lit(c))])
-    return sums.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"),
-                       F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r).alias("corr"))
+    values = accounts.select(*[F.col(c).cast(_D).alias(f"c{i}") for i, c in enumerate(columns)])
+    ranges = values.mapInPandas(_shared_ranges, "i int, j int, n double, total double, low double, high double")
+    shared = ranges.groupBy("i", "j").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"))
+    centre, varies = np.zeros((len(columns),) * 2), np.zeros((len(columns),) * 2, dtype=bool)
+    for r in shared.collect():
+        centre[r["i"], r["j"]] = min(max(r["total"] / r["n"], r["low"]), r["high"]) if r["n"] else 0.0
+        varies[r["i"], r["j"]] = r["low"] < r["high"]
+    defined = [(i, j, columns[i], columns[j], bool(varies[i, j] and varies[j, i])) for i in range(len(columns)) for j in range(i, len(columns))]
+    pairs = accounts.sparkSession.createDataFrame(defined, "i int, j int, col_a string, col_b string, defined boolean")
+    sums = values.mapInPandas(_comoments_around(centre), "i int, j int, square double, product double").groupBy("i", "j").agg(
+        F.sum("square").alias("square"), F.sum("product").alias("product"))
+    other = sums.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("square").alias("other_square"))
+    r = F.col("product") / (F.sqrt("square") * F.sqrt("other_square"))
+    corr = F.when(F.col("defined"), F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    return pairs.join(sums, ["i", "j"], "left").join(other, ["i", "j"], "left").select("col_a", "col_b", corr.alias("corr"))
 
 
 def correlation_matrix(accounts: DataFrame, columns: Sequence[str] = S.NUMERIC_COLUMNS) -> DataFrame:

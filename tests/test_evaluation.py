@@ -90,3 +90,11 @@ def test_risk_band_edges(spark):
     df = df.withColumn("feature_set", F.lit(44))
     bands = [r.band for r in M.risk_band(df, 0.5).orderBy("account_id").collect()]
     assert bands == ["High", "Medium", "Low", None]
+
+
+def test_auc_of_billions_of_rows_does_not_overflow(spark, monkeypatch):
+    ranked = spark.createDataFrame(
+        [(3, "m", 0.9, 4 * 10**9, 10**9, 4 * 10**9, 10**9, 5 * 10**9, 5 * 10**9), (3, "m", 0.1, 10**9, 4 * 10**9, 5 * 10**9, 5 * 10**9, 5 * 10**9, 5 * 10**9)],
+        "feature_set int, model string, score double, pos long, neg long, cum_pos long, cum_neg long, total_pos long, total_neg long")
+    monkeypatch.setattr(M, "_ranked", lambda *a, **k: ranked)
+    assert M.ranking_metrics(None).first()["roc_auc"] == pytest.approx(0.8)
