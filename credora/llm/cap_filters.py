@@ -20,7 +20,7 @@ from credora.llm import vectors as vs
 from credora.llm.components import components
 from credora.llm.tables import read, stored
 
-PASSED = 40
+PASSED = 24
 TOGETHER = 64
 SAMPLE = 2000
 
@@ -130,7 +130,7 @@ def link_similar(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                 found = [np.concatenate([c[k][c[3]] for c in columns]) for k in range(3)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["mark", "links", "low"])
 
-    packed = stored(vs.blocks(classes.mapInArrow(file, "key long, id long, vector binary, extra binary")), "caps")
+    packed = vs.blocks(classes.mapInArrow(file, "key long, id long, vector binary, extra binary"))
     a, b = packed.alias("a"), packed.alias("b")
     sides = [F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("ids", "vectors", "extra")]
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.block") <= F.col("b.block"))).select(F.col("a.key"), *sides)

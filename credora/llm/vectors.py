@@ -66,4 +66,5 @@ def blocks(filed: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, ["key", "block", "ids", "vectors", "extra"])
 
     ordered = filed.select(names).repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    # not written out: readers would hold thousands of such wide rows at once
     return ordered.mapInArrow(pack, "key long, block long, ids array<long>, vectors binary, extra array<binary>")
