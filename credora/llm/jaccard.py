@@ -10,8 +10,9 @@ the overlap, of leaves as of single points. What the bounds leave over is
 compared exactly.
 
 Large groups of near copies need no comparison of all pairs: every document is
-first compared with one hub per key, and the tree then only looks for links
-between documents that no chain of links connects yet.
+first compared with its likeliest partner in each leaf, where leaves are mixed
+anew for every key. The tree then only looks for links between documents that no
+chain of links connects yet.
 """
 
 from __future__ import annotations
@@ -29,21 +30,21 @@ from credora.llm import repeats
 from credora.llm.components import components
 from credora.llm.tables import read, stored
 
-COORDINATES = 32
+COORDINATES = 512
 FEWEST_GROUPS = 32
 LEAF = 64
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SKETCH = pa.schema([
     ("id", pa.int64()), ("tag", pa.int32()), ("n", pa.int64()), ("mark", pa.int64()),
-    ("point", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64())),
+    ("point", pa.binary()), ("keys", pa.list_(pa.int64())),
 ])
 LEAVES = pa.schema([
     ("key", pa.int64()), ("leaf", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("fewest", pa.int64()),
     ("top", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64())), ("parts", pa.list_(pa.int64())),
-    ("sizes", pa.list_(pa.int64())), ("points", pa.list_(pa.int32())),
+    ("sizes", pa.list_(pa.int64())), ("points", pa.binary()),
 ])
 LEAF_COLUMNS = "key long, leaf long, first long, last long, fewest long, top array<int>, " \
-    "marks array<long>, parts array<long>, sizes array<long>, points array<int>"
+    "marks array<long>, parts array<long>, sizes array<long>, points binary"
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -98,8 +99,20 @@ def search_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
 
 
-def point_of(found: np.ndarray) -> np.ndarray:
-    return np.bincount((found & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.int32)
+def point_of(found: np.ndarray) -> bytes:
+    """One byte per coordinate, how many shingles fall into it; 255 is no limit."""
+    count = np.bincount((found & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+    return np.minimum(count, 255).astype(np.uint8).tobytes()
+
+
+def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Most shingles that each point of ``a`` can share with each of ``b``."""
+    least = np.minimum(a[:, None], b[None])
+    return np.where((least == 255).any(axis=2), np.inf, least.sum(axis=2, dtype=np.int64))
+
+
+def _opened(points: bytes) -> np.ndarray:
+    return np.frombuffer(points, dtype=np.uint8).reshape(-1, COORDINATES)
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -114,7 +127,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows.append((i, repeats.tag_of(text), len(found), mark, point_of(found), search_keys(found, percent)))
             yield pa.RecordBatch.from_pylist([dict(zip(SKETCH.names, r, strict=True)) for r in rows], SKETCH)
 
-    return docs.mapInArrow(sketch, "id long, tag int, n long, mark long, point array<int>, keys array<long>")
+    return docs.mapInArrow(sketch, "id long, tag int, n long, mark long, point binary, keys array<long>")
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +152,8 @@ def _comparer(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
         last, known = None, np.zeros(0, dtype=np.uint64)
         for batch in batches:
             links = []
-            for a, b, text_a, text_b, point_a, point_b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                bound = np.minimum(point_a, point_b).sum()
-                if bound < needed(sum(point_a) + sum(point_b), percent) - 1e-6:
+            for a, b, text_a, text_b, size, point_a, point_b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if overlap_bound(_opened(point_a), _opened(point_b))[0, 0] < needed(size, percent) - 1e-6:
                     continue
                 if a != last:
                     last, known = a, shingles(zlib.decompress(text_a), words)
@@ -157,43 +169,52 @@ def _comparer(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
 
 def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets ``a, b`` that are similar."""
-    side = lambda s: texts.select(F.col("mark").alias(s), F.col("packed").alias(f"text_{s}"), F.col("point").alias(f"point_{s}"))
+    side = lambda s: texts.select(F.col("mark").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("packed", "n", "point")))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
-    return both.select("a", "b", "text_a", "text_b", "point_a", "point_b").mapInArrow(_comparer(words, percent), "a long, b long")
+    return both.select("a", "b", "packed_a", "packed_b", F.col("n_a") + F.col("n_b"), "point_a", "point_b").mapInArrow(_comparer(words, percent), "a long, b long")
+
+
+def _box(points: np.ndarray) -> np.ndarray:
+    """Largest count of each coordinate; a full one has no limit."""
+    top = points.max(axis=0).astype(np.int32)
+    return np.where(top == 255, 1 << 20, top)
 
 
 def _pack_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Points of one key, sorted by component and size, in leaves of at most ``LEAF``."""
-    names = ("key", "part", "n", "mark")
-    table = pa.Table.from_batches(batches, pa.schema([*((c, pa.int64()) for c in names), ("point", pa.list_(pa.int32()))]))
-    if not len(table):
+    held = [b for b in batches if len(b)]
+    if not held:
         return
-    key, part, n, mark = (table[c].to_numpy() for c in names)
-    points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    table = pa.Table.from_batches(held)
+    key, part, n, mark = (table[c].to_numpy() for c in ("key", "part", "n", "mark"))
+    points = _opened(b"".join(table["point"].to_pylist()))
     order = np.lexsort((mark, n, part, key))
     key, part, n, mark, points = key[order], part[order], n[order], mark[order], points[order]
     new_key = np.flatnonzero(np.diff(key, prepend=key[0] ^ 1))
     cuts = [c for a, b in zip(new_key, np.append(new_key[1:], len(key)), strict=True) for c in range(a, b, LEAF)]
     rows = []
     for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True):
-        rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), points[a:b].max(axis=0), mark[a:b], part[a:b], n[a:b], points[a:b].ravel()))
+        rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), _box(points[a:b]), mark[a:b], part[a:b], n[a:b], points[a:b].tobytes()))
     for low in range(0, len(rows), 256):
         yield pa.RecordBatch.from_pylist([dict(zip(LEAVES.names, r, strict=True)) for r in rows[low : low + 256]], LEAVES)
 
 
-def _leaf_joiner(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of points of two leaves that may be similar and aren't connected yet."""
+def _leaf_joiner(percent: int, nearest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of points of two leaves that may be similar and aren't connected
+    yet; with ``nearest`` only the likeliest partner of each point."""
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out = [np.zeros((2, 0), dtype=np.int64)]
             for *one, marks, parts, sizes, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                a_marks, a_parts, a_sizes, a_points = map(np.array, one)
-                b_marks, b_parts, b_sizes, b_points = map(np.array, (marks, parts, sizes, points))
-                a_points, b_points = a_points.reshape(-1, COORDINATES), b_points.reshape(-1, COORDINATES)
-                bound = np.minimum(a_points[:, None], b_points[None]).sum(axis=2)
+                a_marks, a_parts, a_sizes = map(np.array, one[:3])
+                b_marks, b_parts, b_sizes = map(np.array, (marks, parts, sizes))
+                bound = overlap_bound(_opened(one[3]), _opened(points))
                 fits = bound >= needed(a_sizes[:, None] + b_sizes[None], percent) - 1e-6
-                i, j = np.nonzero(fits & (a_parts[:, None] != b_parts[None]))
+                fits &= a_parts[:, None] != b_parts[None]
+                if nearest:
+                    fits &= np.arange(len(b_marks)) == np.where(fits, bound, -1).argmax(axis=1)[:, None]
+                i, j = np.nonzero(fits)
                 out.append(np.stack([np.minimum(a_marks[i], b_marks[j]), np.maximum(a_marks[i], b_marks[j])]))
             pairs = np.unique(np.concatenate(out, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["a", "b"])
@@ -201,16 +222,29 @@ def _leaf_joiner(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
     return expand
 
 
+def leaves_of(points: DataFrame) -> DataFrame:
+    """Leaves of the tree over ``points`` (``key, part, n, mark, point``)."""
+    return stored(points.repartitionByRange("key", "part", "n", "mark").mapInArrow(_pack_leaves, LEAF_COLUMNS), "leaves")
+
+
+def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
+    """The likeliest partner of each point in its own leaf: a number of
+    candidates in proportion to the points."""
+    columns = ["marks", "parts", "sizes", "points"]
+    twice = leaves_of(points).filter(F.size("marks") > 1).select(*(F.col(c).alias(f"{c}_{s}") for s in "ab" for c in columns))
+    return twice.mapInArrow(_leaf_joiner(percent, True), "a long, b long").distinct()
+
+
 def tree_pairs(points: DataFrame, percent: int) -> DataFrame:
-    """Candidates among ``points`` (``key, part, n, mark, point``) of different parts."""
-    leaves = stored(points.repartitionByRange("key", "part", "n", "mark").mapInArrow(_pack_leaves, LEAF_COLUMNS), "leaves")
+    """All candidates among ``points`` of different parts."""
+    leaves = leaves_of(points)
     a, b = leaves.alias("a"), leaves.alias("b")
     bound = F.aggregate(F.zip_with("a.top", "b.top", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     mixed = ~((F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first")) & (F.col("a.first") == F.col("a.last")))
     meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.leaf") <= F.col("b.leaf")) & mixed
     fits = bound >= needed(F.col("a.fewest") + F.col("b.fewest"), percent) - 1e-6
     columns = [F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("marks", "parts", "sizes", "points")]
-    return a.join(b, meet & fits).select(*columns).mapInArrow(_leaf_joiner(percent), "a long, b long").distinct()
+    return a.join(b, meet & fits).select(*columns).mapInArrow(_leaf_joiner(percent, False), "a long, b long").distinct()
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -229,13 +263,13 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     filed = known.select(F.explode("keys").alias("key"), "mark", F.pmod("id", F.lit(64)).alias("part"))
     members = stored(filed.repartitionByRange("key", "mark", "part").mapInArrow(_shared_keys, "key long, mark long"), "members")
 
-    hubs = members.groupBy("key").agg(F.min("mark").alias("a"))
-    first = stored(members.join(hubs, "key").filter("a != mark").select("a", F.col("mark").alias("b")).distinct(), "pairs")
-    chosen = first.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    chosen = members.select("mark").distinct()
     one_text = known.groupBy("mark").agg(F.min(F.struct("id", "tag")).alias("text")).join(chosen, "mark").select("mark", "text.*")
     points = known.select("id", "tag", "n", "point").dropDuplicates(["id", "tag"])
     texts = repeats.packed(docs).join(one_text.join(points, ["id", "tag"]), ["id", "tag"]).dropDuplicates(["mark"])
     texts = stored(texts.select("mark", "n", "point", "packed"), "texts")
+    placed = members.join(texts.select("mark", "n", "point"), "mark").withColumn("part", F.xxhash64("key", "mark"))
+    first = stored(leaf_pairs(placed, percent), "pairs")
     links = stored(similar(first, texts, words, percent), "similar")
 
     part = F.coalesce("component", "mark").alias("part")

@@ -62,8 +62,8 @@ def test_tree_finds_every_similar_pair_between_parts(spark):
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 2**63, 60, dtype=np.uint64)) for _ in range(5)]
     near = [np.unique(np.append(s[rng.permutation(60)[:57]], rng.integers(0, 2**63, 2, dtype=np.uint64))) for s in sets for _ in range(40)]
-    rows = [(1, k, len(s), k, jaccard.point_of(s).tolist()) for k, s in enumerate(near)]
-    points = spark.createDataFrame(rows, "key long, part long, n long, mark long, point array<int>")
+    rows = [(1, k, len(s), k, jaccard.point_of(s)) for k, s in enumerate(near)]
+    points = spark.createDataFrame(rows, "key long, part long, n long, mark long, point binary")
     found = {tuple(r) for r in jaccard.tree_pairs(points, 85).collect()}
     wanted = {(i, j) for j, b in enumerate(near) for i, a in enumerate(near[:j]) if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))}
     assert wanted <= found and len(found) < len(near) ** 2 / 4
