@@ -100,9 +100,9 @@ def search_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def point_of(found: np.ndarray) -> bytes:
-    """One byte per coordinate, how many shingles fall into it; 255 is no limit."""
+    """One byte per coordinate, how many shingles fall into it, deflated; 255 is no limit."""
     count = np.bincount((found & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
-    return np.minimum(count, 255).astype(np.uint8).tobytes()
+    return zlib.compress(np.minimum(count, 255).astype(np.uint8).tobytes(), 1)
 
 
 def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,7 +112,7 @@ def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _opened(points: bytes) -> np.ndarray:
-    return np.frombuffer(points, dtype=np.uint8).reshape(-1, COORDINATES)
+    return np.frombuffer(zlib.decompress(points), dtype=np.uint8).reshape(-1, COORDINATES)
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -187,14 +187,14 @@ def _pack_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     table = pa.Table.from_batches(held)
     key, part, n, mark = (table[c].to_numpy() for c in ("key", "part", "n", "mark"))
-    points = _opened(b"".join(table["point"].to_pylist()))
+    points = np.concatenate([_opened(p) for p in table["point"].to_pylist()])
     order = np.lexsort((mark, n, part, key))
     key, part, n, mark, points = key[order], part[order], n[order], mark[order], points[order]
     new_key = np.flatnonzero(np.diff(key, prepend=key[0] ^ 1))
     cuts = [c for a, b in zip(new_key, np.append(new_key[1:], len(key)), strict=True) for c in range(a, b, LEAF)]
     rows = []
     for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True):
-        rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), _box(points[a:b]), mark[a:b], part[a:b], n[a:b], points[a:b].tobytes()))
+        rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), _box(points[a:b]), mark[a:b], part[a:b], n[a:b], zlib.compress(points[a:b].tobytes(), 1)))
     for low in range(0, len(rows), 256):
         yield pa.RecordBatch.from_pylist([dict(zip(LEAVES.names, r, strict=True)) for r in rows[low : low + 256]], LEAVES)
 
@@ -224,7 +224,7 @@ def _leaf_joiner(percent: int, nearest: bool) -> Callable[[Iterable[pa.RecordBat
 
 def leaves_of(points: DataFrame) -> DataFrame:
     """Leaves of the tree over ``points`` (``key, part, n, mark, point``)."""
-    return stored(points.repartitionByRange("key", "part", "n", "mark").mapInArrow(_pack_leaves, LEAF_COLUMNS), "leaves")
+    return points.repartitionByRange("key", "part", "n", "mark").mapInArrow(_pack_leaves, LEAF_COLUMNS)
 
 
 def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
@@ -237,7 +237,7 @@ def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
 
 def tree_pairs(points: DataFrame, percent: int) -> DataFrame:
     """All candidates among ``points`` of different parts."""
-    leaves = leaves_of(points)
+    leaves = stored(leaves_of(points), "leaves")
     a, b = leaves.alias("a"), leaves.alias("b")
     bound = F.aggregate(F.zip_with("a.top", "b.top", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     mixed = ~((F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first")) & (F.col("a.first") == F.col("a.last")))
