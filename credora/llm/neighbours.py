@@ -105,6 +105,17 @@ def best_of(queries: np.ndarray, own: np.ndarray, values: np.ndarray, ids: np.nd
         yield ids[some[order]], score[order]
 
 
+def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, score = (np.concatenate(c) for c in zip(a, b, strict=True))
+    order = np.lexsort((ids, -score))[:k]
+    return ids[order], score[order]
+
+
+def _rows(own: list[int], best: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    columns = [np.repeat(own, [len(i) for i, _ in best]), *(np.concatenate(c) for c in zip(*best, strict=True))]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.96) -> DataFrame:
     """The ``k`` vectors of largest inner product for each query.
 
@@ -135,11 +146,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
         return file
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks that follow each other for the same queries give one result."""
+        last, best = None, []
         for batch in batches:
             for own, queries, ids, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = list(best_of(vs.opened(queries, size), np.array(own), vs.opened(values, size), np.array(ids), k))
-                columns = [np.repeat(own, [len(i) for i, _ in found]), *(np.concatenate(c) for c in zip(*found, strict=True))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+                found = best_of(vs.opened(queries, size), np.array(own), vs.opened(values, size), np.array(ids), k)
+                if last == (own, queries):
+                    best = [_merged(a, b, k) for a, b in zip(best, found, strict=True)]
+                    continue
+                if last:
+                    yield _rows(last[0], best)
+                last, best = (own, queries), list(found)
+        if last:
+            yield _rows(last[0], best)
 
     filed = "key long, id long, vector binary, extra binary"
     index = vs.blocks(known.mapInArrow(route(1), filed)).select("key", "ids", "vectors")
