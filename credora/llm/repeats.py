@@ -7,6 +7,10 @@ runs of windows with one pick. Whole runs are compared first; only runs that
 share their pick with other text are opened into single windows. That keeps the
 rows that move to about one for every thirty bytes.
 
+A run can hold equal windows only if its pick occurs in it more than once, as in
+periodic text. Such a run is cut where the first occurrence is left behind, so
+that its parts share their pick and are opened too.
+
 Places are packed into one number that sorts by start within a document:
 a tag of the text (it separates rows that share a ``doc_id``), the start of the
 first window, and the number of windows less one.
@@ -83,28 +87,31 @@ def runs(text: bytes, units: Units) -> Iterator[tuple[np.ndarray, ...]]:
 
     The key belongs to the pick: its leading bytes, then a part of its
     fingerprint. While sliding, the low bits of a fingerprint hold its position,
-    which finds the pick again; equal fingerprints differ in nothing else.
+    so of equal ones the leftmost is the pick: of two equal windows the later one
+    has a later pick.
     """
     data, symbols = units.read(np.frombuffer(text, dtype=np.uint8))
     if len(data) < units.window:
         return
     width = units.window - units.pick + 1
-    low_bits = np.uint64((1 << width.bit_length()) - 1)
+    low_bits = np.uint64((1 << (fp.PIECE + width).bit_length()) - 1)
     for low, high in fp.pieces(len(data), units.window - 1):
         sums = fp.running(symbols(data[low:high]))
         short = fp.windows(sums, units.pick)
-        short = (short & ~low_bits) | (np.arange(len(short), dtype=np.uint64) & low_bits)
+        short = (short & ~low_bits) | np.arange(len(short), dtype=np.uint64)
         smallest = fp.sliding_minimum(short, width)
-        picks = smallest | low_bits
-        starts = np.flatnonzero(np.concatenate([[True], picks[1:] != picks[:-1]]))
-        ends = np.append(starts[1:], len(picks))
+        starts = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+        picks = smallest[starts] | low_bits
+        new = np.concatenate([[True], picks[1:] != picks[:-1]])
+        starts = starts[new | np.concatenate([[False], new[:-1]])]
+        ends = np.append(starts[1:], len(smallest))
         long = np.flatnonzero(ends - starts > LONGEST_RUN)
         if len(long):
             cuts = [np.arange(starts[i] + LONGEST_RUN, ends[i], LONGEST_RUN) for i in long]
             starts = np.sort(np.concatenate([starts, *cuts]))
-            ends = np.append(starts[1:], len(picks))
-        pick_starts = starts + ((smallest[starts] - starts.astype(np.uint64)) & low_bits).astype(np.int64)
-        keys = (lead(data[low:high], pick_starts, units) << 39) | (picks[starts] >> np.uint64(25)).astype(np.int64)
+            ends = np.append(starts[1:], len(smallest))
+        pick_starts = (smallest[starts] & low_bits).astype(np.int64)
+        keys = (lead(data[low:high], pick_starts, units) << 39) | (smallest[starts] >> np.uint64(25)).astype(np.int64)
         yield starts + low, ends - starts, keys, fp.stretches(sums, starts, ends + units.window - 1)
 
 

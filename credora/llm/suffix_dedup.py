@@ -40,7 +40,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def remove_earlier(docs: DataFrame, units: repeats.Units) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    runs = stored(sorted_buckets(repeats.all_runs(docs, units), units), "suffix-runs")
+    runs = stored(sorted_buckets(repeats.all_runs(docs, units), whole_runs=True), "suffix-runs")
     unsettled = runs.filter(F.col("state") == UNSETTLED)
     single = stored(sorted_buckets(repeats.single_windows(docs, unsettled, units)), "suffix-windows")
     found = runs.unionByName(single).filter(F.col("state") == REPEATED).select("id", "place")
@@ -62,21 +62,19 @@ def multikey_quicksort(keys: list[np.ndarray]) -> np.ndarray:
     return order
 
 
-def sorted_buckets(rows: DataFrame, units: repeats.Units | None = None) -> DataFrame:
+def sorted_buckets(rows: DataFrame, whole_runs: bool = False) -> DataFrame:
     """Sort suffixes by content, then by place, and tell which repeat.
 
     A row is repeated when its bucket holds an earlier one of equal content.
-    For runs (``units`` given) the first of each content stays unsettled if
-    other content shares its key, if it can repeat within itself, or if its key
-    may go on in a neighbouring bucket. For single windows each bucket reports
-    its first and last row instead.
+    For runs the first of each content stays unsettled if other content shares
+    its key or if its key may go on in a neighbouring bucket. For single windows
+    each bucket reports its first and last row instead.
     """
-    longest = units.window - units.pick + 1 if units else None
     ranged = rows.repartitionByRange("lead", "mark", "id", "place")
-    return ranged.mapInArrow(_bucket_sorter(longest), SORTED)
+    return ranged.mapInArrow(_bucket_sorter(whole_runs), SORTED)
 
 
-def _bucket_sorter(longest: int | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _bucket_sorter(whole_runs: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([(n, pa.int64()) for n in ("lead", "mark", "id", "place")]))
         columns = [c.to_numpy() for c in table.columns]
@@ -89,10 +87,9 @@ def _bucket_sorter(longest: int | None) -> Callable[[Iterable[pa.RecordBatch]],
         head = np.flatnonzero(new_mark)[np.cumsum(new_mark) - 1]
         repeated = (ids != ids[head]) | (places != places[head])
         chosen = [(REPEATED, np.flatnonzero(repeated))]
-        if longest:
+        if whole_runs:
             group = np.cumsum(new_lead) - 1
             open_ = (np.bincount(group, weights=new_mark)[group] > 1) | (group == 0) | (group == group[-1])
-            open_ |= repeats.opened(places)[1] > longest
             chosen.append((UNSETTLED, np.flatnonzero(~repeated & open_)))
         else:
             chosen += [(FIRST_OF_BUCKET, np.array([0])), (LAST_OF_BUCKET, np.array([len(ids) - 1]))]

@@ -61,6 +61,23 @@ def test_matches_search_through_all_windows(spark, by_words):
         assert hashlib.sha256(r.kept).hexdigest() == r.kept_sha256
 
 
+@pytest.mark.parametrize("by_words", [False, True])
+def test_short_periodic_texts_among_others(spark, by_words):
+    """Made-up texts; no other one shares anything with the periodic ones."""
+    rng = random.Random(8)
+    rows = [(k, " ".join(str(rng.randrange(10**6)) for _ in range(60))) for k in range(400)]
+    if by_words:
+        periodic = [" ".join([c, *c.upper() * (k % 3)] * (25 - k % 5)) for k, c in enumerate("abcdefghijklmnop")]
+        result, split, glue = remove_repeated_passages, bytes.split, b" ".join
+    else:
+        periodic = ["-" * (k % 7) + (c + c.upper() * (k % 5)) * (150 // (1 + k % 5)) for k, c in enumerate("abcdefghijklmnop")]
+        result, split, glue = remove_repeated_bytes, list, bytes
+    rows += [(1000 + k, t) for k, t in enumerate(periodic)]
+    expected = plain(rows, 20 if by_words else 100, split, glue)
+    found = {(r.doc_id, r.tag): (r.n_units, r.n_removed, r.n_spans, r.kept_sha256) for r in result(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected and sum(v[1] > 0 for v in found.values()) == len(periodic)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
