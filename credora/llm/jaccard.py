@@ -35,7 +35,7 @@ FEWEST_GROUPS = 32
 LEAF = 64
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SKETCH = pa.schema([
-    ("id", pa.int64()), ("tag", pa.int32()), ("n", pa.int64()), ("mark", pa.int64()),
+    ("id", pa.int64()), ("tag", pa.int64()), ("n", pa.int64()), ("mark", pa.int64()),
     ("point", pa.binary()), ("keys", pa.list_(pa.int64())),
 ])
 LEAVES = pa.schema([
@@ -127,7 +127,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows.append((i, repeats.tag_of(text), len(found), mark, point_of(found), search_keys(found, percent)))
             yield pa.RecordBatch.from_pylist([dict(zip(SKETCH.names, r, strict=True)) for r in rows], SKETCH)
 
-    return docs.mapInArrow(sketch, "id long, tag int, n long, mark long, point binary, keys array<long>")
+    return docs.mapInArrow(sketch, "id long, tag long, n long, mark long, point binary, keys array<long>")
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,15 +248,23 @@ def tree_pairs(points: DataFrame, percent: int) -> DataFrame:
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Component of every row of ``docs``, named by its smallest ``doc_id`` alone
+    (see ``groups_by_first``)."""
+    return groups_by_first(docs, words, percent).drop("component_tag")
+
+
+def groups_by_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every row of ``docs`` (``doc_id``, ``text``).
 
     Two texts link when the Jaccard similarity of their sets of distinct
     ``words``-word shingles is at least ``percent``; words are separated by ASCII
     white space and only A-Z are lower-cased. A shorter text is one shingle;
     null and blank texts have none and link with nothing. Returns ``doc_id, tag,
-    n_shingles, component_id``, the smallest ``doc_id`` reachable by links, one
-    row per input row; ``tag`` is a checksum of the text. Rows that share an id
-    are judged by their own texts; a component without any id has a null one.
+    n_shingles, component_id, component_tag``, one row per input row; ``tag`` is a
+    hash of the text. The last two name the component's first text: that of the
+    smallest ``doc_id`` reachable by links and, among texts that share it, of the
+    smallest tag. Rows that share an id are judged by their own texts; a component
+    without any id has a null one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     known = stored(sketches(docs, words, percent), "sketches")
@@ -281,10 +289,12 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     rows = known.join(components(links), F.col("mark") == F.col("node"), "left")
     rows = rows.select("id", "tag", "n", F.when(F.col("n") > 0, F.coalesce("component", "mark")).alias("part"))
-    smallest = rows.filter("part is not null").groupBy("part").agg(F.min(F.nullif("id", F.lit(repeats.NO_ID))).alias("component_id"))
-    doc_id = F.nullif("id", F.lit(repeats.NO_ID)).alias("doc_id")
-    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    return rows.join(smallest, "part", "left").select(doc_id, "tag", "n", "component_id").select("doc_id", "tag", F.col("n").alias("n_shingles"), component)
+    doc_id = F.nullif("id", F.lit(repeats.NO_ID))
+    own = F.struct(doc_id.isNull().alias("unknown"), doc_id.alias("id"), "tag")
+    firsts = rows.filter("part is not null").groupBy("part").agg(F.min(own).alias("first"))
+    first = F.coalesce("first", own)
+    named = [first["id"].alias("component_id"), first["tag"].alias("component_tag")]
+    return rows.join(firsts, "part", "left").select(doc_id.alias("doc_id"), "tag", F.col("n").alias("n_shingles"), *named)
 
 
 def similar_document_report(spark: SparkSession, folder: str) -> DataFrame:

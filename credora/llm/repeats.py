@@ -11,9 +11,10 @@ A run can hold equal windows only if its pick occurs in it more than once, as in
 periodic text. Such a run is cut where the first occurrence is left behind, so
 that its parts share their pick and are opened too.
 
-Places are packed into one number that sorts by start within a document:
-a tag of the text (it separates rows that share a ``doc_id``), the start of the
-first window, and the number of windows less one.
+A document is known by its id and a tag, a wide hash of its text, so texts that
+share an id or have none stay apart. Places are packed into one number that sorts
+by start within a document: the start of the first window, and the number of
+windows less one.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ from credora.llm import fingerprints as fp
 
 NO_ID = -(2**63)
 LONGEST_RUN = 1 << 12
-ROWS = "lead long, mark long, id long, place long"
-PACKED = "id long, tag int, packed binary"
+ROW_NAMES = ["lead", "mark", "id", "tag", "place"]
+ROWS = ", ".join(f"{name} long" for name in ROW_NAMES)
+PACKED = "id long, tag long, packed binary"
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,17 @@ class Units:
         return fp.word_symbols(data, *fp.word_bounds(data)), lambda symbols: symbols
 
 
-def place(tag: int, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return (np.int64(tag) << 44) | (starts.astype(np.int64) << 12) | (counts.astype(np.int64) - 1)
+def place(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return (starts.astype(np.int64) << 12) | (counts.astype(np.int64) - 1)
 
 
 def opened(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and window counts of packed places."""
-    return (places >> 12) & 0xFFFFFFFF, (places & 0xFFF) + 1
+    return places >> 12, (places & 0xFFF) + 1
 
 
 def tag_of(text: bytes) -> int:
-    return zlib.crc32(text) & 0x7FFFF
+    return int.from_bytes(hashlib.sha256(text).digest()[:8], "big", signed=True)
 
 
 def known_id(doc_id: Column) -> Column:
@@ -71,7 +73,8 @@ def known_id(doc_id: Column) -> Column:
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``id`` and ``tag``, by which results name the rows of ``docs``."""
-    tag = F.coalesce(F.crc32(F.col("text").cast("string")), F.lit(0)).bitwiseAND(F.lit(0x7FFFF)).cast("int")
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
+    tag = F.conv(F.substring(digest, 1, 16), 16, -10).cast("long")  # a negative base gives signed numbers
     return docs.withColumns({"id": known_id(F.col("doc_id")), "tag": tag})
 
 
@@ -115,9 +118,9 @@ def runs(text: bytes, units: Units) -> Iterator[tuple[np.ndarray, ...]]:
         yield starts + low, ends - starts, keys, fp.stretches(sums, starts, ends + units.window - 1)
 
 
-def as_rows(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+def as_rows(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
     arrays = [pa.array(np.concatenate(c).view(np.int64) if c else np.zeros(0, np.int64)) for c in columns]
-    return pa.RecordBatch.from_arrays(arrays, names)
+    return pa.RecordBatch.from_arrays(arrays, ROW_NAMES)
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def packed(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [(i, tag_of(t), zlib.compress(t, 1)) for i, t in texts(batch)]
             columns = zip(*rows, strict=True) if rows else ([], [], [])
-            kinds = (pa.int64(), pa.int32(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.binary())
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "tag", "packed"])
 
@@ -136,8 +139,7 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def by_document(places: DataFrame) -> DataFrame:
     """One row per document with all its places, at most one per window."""
-    tag = F.shiftright("place", 44).cast("int")
-    return places.groupBy("id", tag.alias("tag")).agg(F.collect_list("place").alias("places"))
+    return places.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
 
 
 def all_runs(docs: DataFrame, units: Units) -> DataFrame:
@@ -145,14 +147,16 @@ def all_runs(docs: DataFrame, units: Units) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], []]
+            out: list[list[np.ndarray]] = [[] for _ in ROW_NAMES]
             for i, text in texts(batch):
+                tag = tag_of(text)
                 for starts, counts, keys, contents in runs(text, units):
                     out[0].append(keys)
                     out[1].append(contents)
                     out[2].append(np.full(len(starts), i, dtype=np.int64))
-                    out[3].append(place(tag_of(text), starts, counts))
-            yield as_rows(out, ["lead", "mark", "id", "place"])
+                    out[3].append(np.full(len(starts), tag, dtype=np.int64))
+                    out[4].append(place(starts, counts))
+            yield as_rows(out)
 
     return docs.mapInArrow(cut, ROWS)
 
@@ -167,7 +171,7 @@ def single_windows(docs: DataFrame, unsettled: DataFrame, units: Units) -> DataF
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], []]
+            out: list[list[np.ndarray]] = [[] for _ in ROW_NAMES]
             for i, tag, deflated, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data, symbols = units.read(np.frombuffer(zlib.decompress(deflated), dtype=np.uint8))
                 starts, counts = opened(np.unique(np.array(places, dtype=np.int64)))
@@ -191,8 +195,9 @@ def single_windows(docs: DataFrame, unsettled: DataFrame, units: Units) -> DataF
                         out[0].append(lead(data, heads + low, units))
                         out[1].append(known[heads])
                         out[2].append(np.full(len(heads), i, dtype=np.int64))
-                        out[3].append(place(tag, heads + low, np.minimum(size[some] - part, LONGEST_RUN)))
-            yield as_rows(out, ["lead", "mark", "id", "place"])
+                        out[3].append(np.full(len(heads), tag, dtype=np.int64))
+                        out[4].append(place(heads + low, np.minimum(size[some] - part, LONGEST_RUN)))
+            yield as_rows(out)
 
     joined = packed(docs).join(by_document(unsettled), ["id", "tag"]).select("id", "tag", "packed", "places")
     return joined.mapInArrow(expand, ROWS)
@@ -238,12 +243,12 @@ def without_repeats(docs: DataFrame, repeated: DataFrame, units: Units) -> DataF
                 rows.append((None if i == NO_ID else i, tag, len(gone), int(gone.sum()), spans, digest, kept))
             yield pa.RecordBatch.from_pylist([dict(zip(KEPT.names, r, strict=True)) for r in rows], KEPT)
 
-    schema = "doc_id long, tag int, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    schema = "doc_id long, tag long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     joined = packed(docs).join(by_document(repeated), ["id", "tag"], "left")
     return joined.select("id", "tag", "packed", "places").mapInArrow(cut, schema)
 
 
 KEPT = pa.schema([
-    ("doc_id", pa.int64()), ("tag", pa.int32()), ("n_units", pa.int64()), ("n_removed", pa.int64()),
+    ("doc_id", pa.int64()), ("tag", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()),
     ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary()),
 ])

@@ -33,7 +33,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     kept_sha256, kept``, one row per input row. Null texts count as empty, a
     null id comes before all others. Rows that repeat both id and text are one
     document and keep the same bytes; rows that share only the id are compared
-    in the order of ``tag``, a checksum of their text.
+    in the order of ``tag``, a hash of their text.
     """
     return remove_earlier(docs, repeats.Units(window=length, pick=max(3, 2 * length // 5)))
 
@@ -43,7 +43,7 @@ def remove_earlier(docs: DataFrame, units: repeats.Units) -> DataFrame:
     runs = stored(sorted_buckets(repeats.all_runs(docs, units), whole_runs=True), "suffix-runs")
     unsettled = runs.filter(F.col("state") == UNSETTLED)
     single = stored(sorted_buckets(repeats.single_windows(docs, unsettled, units)), "suffix-windows")
-    found = runs.unionByName(single).filter(F.col("state") == REPEATED).select("id", "place")
+    found = runs.unionByName(single).filter(F.col("state") == REPEATED).select("id", "tag", "place")
     return repeats.without_repeats(docs, found.unionByName(across_borders(single)), units)
 
 
@@ -70,22 +70,22 @@ def sorted_buckets(rows: DataFrame, whole_runs: bool = False) -> DataFrame:
     its key or if its key may go on in a neighbouring bucket. For single windows
     each bucket reports its first and last row instead.
     """
-    ranged = rows.repartitionByRange("lead", "mark", "id", "place")
+    ranged = rows.repartitionByRange(*repeats.ROW_NAMES)
     return ranged.mapInArrow(_bucket_sorter(whole_runs), SORTED)
 
 
 def _bucket_sorter(whole_runs: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([(n, pa.int64()) for n in ("lead", "mark", "id", "place")]))
+        table = pa.Table.from_batches(batches, pa.schema([(n, pa.int64()) for n in repeats.ROW_NAMES]))
         columns = [c.to_numpy() for c in table.columns]
         if not len(columns[0]):
             return
         order = multikey_quicksort(columns)
-        lead, mark, ids, places = (c[order] for c in columns)
+        lead, mark, ids, tags, places = (c[order] for c in columns)
         new_lead = np.concatenate([[True], lead[1:] != lead[:-1]])
         new_mark = new_lead | np.concatenate([[True], mark[1:] != mark[:-1]])
         head = np.flatnonzero(new_mark)[np.cumsum(new_mark) - 1]
-        repeated = (ids != ids[head]) | (places != places[head])
+        repeated = (ids != ids[head]) | (tags != tags[head]) | (places != places[head])
         chosen = [(REPEATED, np.flatnonzero(repeated))]
         if whole_runs:
             group = np.cumsum(new_lead) - 1
@@ -96,8 +96,8 @@ def _bucket_sorter(whole_runs: bool) -> Callable[[Iterable[pa.RecordBatch]], Ite
         for state, at in chosen:
             states = np.full(len(at), state, dtype=np.int32)
             bucket = np.full(len(at), TaskContext.get().partitionId(), dtype=np.int32)
-            arrays = [pa.array(c) for c in (bucket, states, lead[at], mark[at], ids[at], places[at])]
-            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "state", "lead", "mark", "id", "place"])
+            arrays = [pa.array(c) for c in (bucket, states, lead[at], mark[at], ids[at], tags[at], places[at])]
+            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "state", *repeats.ROW_NAMES])
 
     return sort
 
@@ -109,8 +109,8 @@ def across_borders(single: DataFrame) -> DataFrame:
     """
     ends = single.filter(F.col("state").isin(FIRST_OF_BUCKET, LAST_OF_BUCKET)).orderBy("bucket", "state").collect()
     pairs = zip(ends[1::2], ends[2::2], strict=False)
-    rows = [(b["id"], b["place"]) for a, b in pairs if (a["lead"], a["mark"]) == (b["lead"], b["mark"])]
-    return single.sparkSession.createDataFrame(rows, "id long, place long")
+    rows = [(b["id"], b["tag"], b["place"]) for a, b in pairs if (a["lead"], a["mark"]) == (b["lead"], b["mark"])]
+    return single.sparkSession.createDataFrame(rows, "id long, tag long, place long")
 
 
 def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
