@@ -1,9 +1,8 @@
 """Remove passages of words that already occurred earlier in the corpus.
 
-Level-wise doubling: windows of half the wanted length come first, and only
-where such a window is repeated is the text around it compared at the full
-length. Of the half-length windows inside a full one a single pick is compared,
-chosen by its content, so equal passages always meet (see ``repeats``).
+Of the half-length windows inside a full one a single pick is compared, chosen
+by its content, so equal passages always meet. Only where picks are shared is the
+text around them compared at the full length (see ``repeats``).
 """
 
 from __future__ import annotations
