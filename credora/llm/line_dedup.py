@@ -18,6 +18,7 @@ from credora.llm.tables import read, stored
 SPACES = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLOCKS = 1 << 16
+SALTS = 64
 NO_ID = -(2**63)
 ROW = ["id", "tag"]
 LINE = ["hash_a", "hash_b"]
@@ -44,16 +45,25 @@ def hashed_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     return keyed.select(*ROW, "line", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"))
 
 
+def _bit(n: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), n)
+
+
 def common_lines(lines: DataFrame, documents: int) -> DataFrame:
-    """Hashes of lines found in at least ``documents`` documents, and where each occurs first."""
+    """Hashes of lines found in at least ``documents`` documents, and where each occurs first.
+
+    There is a row for each ``salt`` under which a line occurs, so the join back to
+    ``lines`` splits the places of a very common line.
+    """
     group = [*LINE, "block"]
     placed = lines.withColumn("block", F.pmod(F.xxhash64(*ROW), F.lit(BLOCKS)))
     streams = placed.repartitionByRange(*group).sortWithinPartitions(*group, *ROW, "line")
     before = Window.partitionBy(*group).orderBy(*ROW, "line")
     same = (F.lag("id").over(before) == F.col("id")) & (F.lag("tag").over(before) == F.col("tag"))
     first = streams.withColumn("again", F.coalesce(same, F.lit(False))).filter("not again")
-    counted = first.groupBy(*LINE).agg(F.count("*").alias("documents"), F.min(F.struct(*ROW, "line")).alias("first"))
-    return counted.filter(F.col("documents") >= documents)
+    counted = first.groupBy(*LINE).agg(F.count("*").alias("documents"), F.min(F.struct(*ROW, "line")).alias("first"), F.bit_or(_bit(F.col("salt"))).alias("salts"))
+    salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit("salts", s) == 1)
+    return counted.filter(F.col("documents") >= documents).select(*LINE, "first", F.explode(salts).alias("salt"))
 
 
 def keep_bitmaps(docs: DataFrame, documents: int = 10, least_chars: int = 1, keep_first: bool = False) -> DataFrame:
@@ -63,12 +73,11 @@ def keep_bitmaps(docs: DataFrame, documents: int = 10, least_chars: int = 1, kee
     per 64 lines that are not all kept: its number ``word`` and its ``bits``, one per
     kept line from the lowest up. Returns ``id, tag, n_dropped, keep``.
     """
-    lines = stored(hashed_lines(docs, least_chars), "lines")
-    dropped = lines.join(common_lines(lines, documents), LINE)
+    lines = stored(hashed_lines(docs, least_chars), "lines").withColumn("salt", F.pmod(F.xxhash64(*ROW), F.lit(SALTS)).cast("int"))
+    dropped = lines.join(common_lines(lines, documents), [*LINE, "salt"])
     if keep_first:
         dropped = dropped.filter(F.struct(*ROW, "line") != F.col("first"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line") % 64)
-    words = dropped.groupBy(*ROW, F.floor(F.col("line") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("gone"))
+    words = dropped.groupBy(*ROW, F.floor(F.col("line") / 64).cast("int").alias("word")).agg(F.bit_or(_bit(F.col("line") % 64)).alias("gone"))
     entry = F.struct("word", F.bitwise_not("gone").alias("bits"))
     return words.groupBy(*ROW).agg(F.sum(F.bit_count("gone")).alias("n_dropped"), F.collect_list(entry).alias("keep"))
 
