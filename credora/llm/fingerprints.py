@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
+INVERSE = pow(MULTIPLIER, -1, 2**64)
 PIECE = 1 << 20
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -23,7 +24,7 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(20_240_117).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=8)
 def _powers_to(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, dtype=np.uint64)
     out[0] = 1
@@ -32,7 +33,7 @@ def _powers_to(size: int, base: int) -> np.ndarray:
 
 def _powers(n: int, inverse: bool = False) -> np.ndarray:
     size = 1 << max(14, int(n).bit_length())
-    return _powers_to(size, pow(MULTIPLIER, -1, 2**64) if inverse else MULTIPLIER)[:n]
+    return _powers_to(size, INVERSE if inverse else MULTIPLIER)[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -33,6 +33,7 @@ from credora.llm.tables import read, stored
 COORDINATES = 512
 FEWEST_GROUPS = 32
 LEAF = 64
+TEXT_ROWS, POINT_ROWS, LEAF_ROWS = 500, 4000, 100  # how many of them a Python worker gets at once
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SKETCH = pa.schema([
     ("id", pa.int64()), ("tag", pa.int64()), ("n", pa.int64()), ("mark", pa.int64()),
@@ -47,6 +48,27 @@ LEAF_COLUMNS = "key long, leaf long, first long, last long, fewest long, top arr
     "marks array<long>, parts array<long>, sizes array<long>, points binary"
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for these lengths a sort is quicker than ``np.unique``."""
+    values = np.sort(values)
+    return values[_new(values)]
+
+
+def _new(values: np.ndarray) -> np.ndarray:
+    """Where sorted values differ from the one before."""
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
+def _common(known: np.ndarray, other: np.ndarray) -> int:
+    """How many members two sorted sets share."""
+    if not len(known):
+        return 0
+    at = np.searchsorted(known, other)
+    return int((known[np.minimum(at, len(known) - 1)] == other).sum())
+
+
 def shingles(text: bytes, words: int) -> np.ndarray:
     """Sorted fingerprints of the distinct ``words``-word shingles; a shorter
     text is one shingle as a whole, a blank one has none."""
@@ -56,7 +78,7 @@ def shingles(text: bytes, words: int) -> np.ndarray:
         return symbols
     size = min(words, len(symbols))
     found = [fp.windows(fp.running(symbols[a:b]), size) for a, b in fp.pieces(len(symbols), size - 1)]
-    return np.unique(np.concatenate(found))
+    return _distinct(np.concatenate(found))
 
 
 def most_different(n: int, percent: int) -> int:
@@ -92,7 +114,7 @@ def search_keys(found: np.ndarray, percent: int) -> np.ndarray:
         for divisions in {_divisions(n), _divisions(n * 100 // percent)}:
             group = (found >> np.uint64(20)) % np.uint64(divisions)
             order = np.argsort(group, kind="stable")
-            starts = np.flatnonzero(np.diff(group[order], prepend=np.uint64(divisions)))
+            starts = np.flatnonzero(_new(group[order]))
             contents = fp.mix(np.add.reduceat(mixed[order], starts) + np.uint64(divisions))
             sizes = np.diff(np.append(starts, n))
             out.append(contents[np.lexsort((contents, -sizes))[: most_different(n, percent) + 1]])
@@ -131,18 +153,25 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop keys of a single set, unless they may go on in a neighbouring bucket."""
-    table = pa.Table.from_batches(batches, pa.schema([(n, pa.int64()) for n in ("key", "mark", "part")]))
-    key, mark = table["key"].to_numpy(), table["mark"].to_numpy()
-    if not len(key):
-        return
-    order = np.lexsort((mark, key))
-    key, mark = key[order], mark[order]
-    new_key = np.concatenate([[True], key[1:] != key[:-1]])
-    once = new_key | np.concatenate([[True], mark[1:] != mark[:-1]])
-    group = np.cumsum(new_key) - 1
-    keep = once & ((np.bincount(group, weights=once)[group] > 1) | (group == 0) | (group == group[-1]))
-    yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(mark[keep])], ["key", "mark"])
+    """Drop keys of a single set from sorted rows, unless they may go on in a neighbouring partition.
+
+    The last row seen is kept back until the next ones tell whether it shares its key.
+    """
+    key, mark, told = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), True
+    for batch in batches:
+        opening = not len(key)
+        key, mark = (np.append(last, batch[c].to_numpy()) for c, last in (("key", key), ("mark", mark)))
+        if not len(key):
+            continue
+        group = np.cumsum(np.append(False, key[1:] != key[:-1]))
+        once = np.append(True, (key[1:] != key[:-1]) | (mark[1:] != mark[:-1]))
+        keep = once & ((np.bincount(group, weights=once)[group] > 1) | (opening & (group == 0)))
+        last_told = keep[group == group[-1]].any() or (told and group[-1] == 0)
+        keep[0] &= opening or not told
+        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(mark[keep])], ["key", "mark"])
+        key, mark, told = key[-1:], mark[-1:], last_told
+    if not told:
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(mark)], ["key", "mark"])
 
 
 def _comparer(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -158,7 +187,7 @@ def _comparer(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]],
                 if a != last:
                     last, known = a, shingles(zlib.decompress(text_a), words)
                 other = shingles(zlib.decompress(text_b), words)
-                both = len(np.intersect1d(known, other, assume_unique=True))
+                both = _common(known, other)
                 if 100 * both >= percent * (len(known) + len(other) - both):
                     links.append((a, b))
             columns = zip(*links, strict=True) if links else ([], [])
@@ -180,28 +209,67 @@ def _box(points: np.ndarray) -> np.ndarray:
     return np.where(top == 255, 1 << 20, top)
 
 
+def _leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows with the starts of their leaves: at most ``LEAF`` points of one key each."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch]).combine_chunks()
+        if not len(table):
+            continue
+        key = table["key"].to_numpy()
+        new_key = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        within = np.arange(len(key)) - np.repeat(new_key, np.diff(np.append(new_key, len(key))))
+        starts = np.flatnonzero(within % LEAF == 0)
+        if len(starts) > 1:
+            yield table.slice(0, starts[-1]), starts[:-1]
+        rest = table.slice(starts[-1]).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest), np.array([0])
+
+
+def _points(table: pa.Table) -> np.ndarray:
+    return np.concatenate([_opened(p) for p in table["point"].to_pylist()])
+
+
 def _pack_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Points of one key, sorted by component and size, in leaves of at most ``LEAF``."""
-    held = [b for b in batches if len(b)]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    key, part, n, mark = (table[c].to_numpy() for c in ("key", "part", "n", "mark"))
-    points = np.concatenate([_opened(p) for p in table["point"].to_pylist()])
-    order = np.lexsort((mark, n, part, key))
-    key, part, n, mark, points = key[order], part[order], n[order], mark[order], points[order]
-    new_key = np.flatnonzero(np.diff(key, prepend=key[0] ^ 1))
-    cuts = [c for a, b in zip(new_key, np.append(new_key[1:], len(key)), strict=True) for c in range(a, b, LEAF)]
-    rows = []
-    for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True):
-        rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), _box(points[a:b]), mark[a:b], part[a:b], n[a:b], zlib.compress(points[a:b].tobytes(), 1)))
-    for low in range(0, len(rows), 256):
-        yield pa.RecordBatch.from_pylist([dict(zip(LEAVES.names, r, strict=True)) for r in rows[low : low + 256]], LEAVES)
-
-
-def _leaf_joiner(percent: int, nearest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of points of two leaves that may be similar and aren't connected
-    yet; with ``nearest`` only the likeliest partner of each point."""
+    for table, starts in _leaves(batches):
+        key, part, n, mark = (table[c].to_numpy() for c in ("key", "part", "n", "mark"))
+        points = _points(table)
+        rows = []
+        for a, b in zip(starts, [*starts[1:], len(key)], strict=True):
+            rows.append((key[a], mark[a], part[a], part[b - 1], n[a:b].min(), _box(points[a:b]), mark[a:b], part[a:b], n[a:b], zlib.compress(points[a:b].tobytes(), 1)))
+        for low in range(0, len(rows), LEAF):
+            yield pa.RecordBatch.from_pylist([dict(zip(LEAVES.names, r, strict=True)) for r in rows[low : low + LEAF]], LEAVES)
+
+
+def _partner_finder(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The likeliest partner of each point in its own leaf, all leaves of a batch side by side."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _leaves(batches):
+            n, mark, points = table["n"].to_numpy(), table["mark"].to_numpy(), _points(table)
+            leaf = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
+            best, partner = np.full(len(n), -1.0), np.arange(len(n))
+            for apart in range(1, LEAF):
+                a = np.flatnonzero(leaf[apart:] == leaf[:-apart])
+                if not len(a):
+                    break
+                b = a + apart
+                least = np.minimum(points[a], points[b])
+                bound = np.where(least.max(axis=1) == 255, np.inf, least.sum(axis=1, dtype=np.int64))
+                bound[bound < needed(n[a] + n[b], percent) - 1e-6] = -1
+                for one, other in ((a, b), (b, a)):
+                    better = bound > best[one]
+                    best[one[better]], partner[one[better]] = bound[better], other[better]
+            one, other = mark[best >= 0], mark[partner[best >= 0]]
+            pairs = np.unique(np.stack([np.minimum(one, other), np.maximum(one, other)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["a", "b"])
+
+    return find
+
+
+def _leaf_joiner(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of points of two leaves that may be similar and aren't connected yet."""
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,8 +280,6 @@ def _leaf_joiner(percent: int, nearest: bool) -> Callable[[Iterable[pa.RecordBat
                 bound = overlap_bound(_opened(one[3]), _opened(points))
                 fits = bound >= needed(a_sizes[:, None] + b_sizes[None], percent) - 1e-6
                 fits &= a_parts[:, None] != b_parts[None]
-                if nearest:
-                    fits &= np.arange(len(b_marks)) == np.where(fits, bound, -1).argmax(axis=1)[:, None]
                 i, j = np.nonzero(fits)
                 out.append(np.stack([np.minimum(a_marks[i], b_marks[j]), np.maximum(a_marks[i], b_marks[j])]))
             pairs = np.unique(np.concatenate(out, axis=1), axis=1)
@@ -222,29 +288,28 @@ def _leaf_joiner(percent: int, nearest: bool) -> Callable[[Iterable[pa.RecordBat
     return expand
 
 
-def leaves_of(points: DataFrame) -> DataFrame:
-    """Leaves of the tree over ``points`` (``key, part, n, mark, point``)."""
-    return points.repartitionByRange("key", "part", "n", "mark").mapInArrow(_pack_leaves, LEAF_COLUMNS)
+def sorted_points(points: DataFrame) -> DataFrame:
+    """``points`` (``key, part, n, mark, point``) in ranges, so that leaves fill up as they stream by."""
+    order = ["key", "part", "n", "mark"]
+    return points.select(*order, "point").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     """The likeliest partner of each point in its own leaf: a number of
     candidates in proportion to the points."""
-    columns = ["marks", "parts", "sizes", "points"]
-    twice = leaves_of(points).filter(F.size("marks") > 1).select(*(F.col(c).alias(f"{c}_{s}") for s in "ab" for c in columns))
-    return twice.mapInArrow(_leaf_joiner(percent, True), "a long, b long").distinct()
+    return sorted_points(points).mapInArrow(_partner_finder(percent), "a long, b long").distinct()
 
 
 def tree_pairs(points: DataFrame, percent: int) -> DataFrame:
     """All candidates among ``points`` of different parts."""
-    leaves = stored(leaves_of(points), "leaves")
+    leaves = stored(sorted_points(points).mapInArrow(_pack_leaves, LEAF_COLUMNS), "leaves", POINT_ROWS)
     a, b = leaves.alias("a"), leaves.alias("b")
     bound = F.aggregate(F.zip_with("a.top", "b.top", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     mixed = ~((F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first")) & (F.col("a.first") == F.col("a.last")))
     meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.leaf") <= F.col("b.leaf")) & mixed
     fits = bound >= needed(F.col("a.fewest") + F.col("b.fewest"), percent) - 1e-6
     columns = [F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("marks", "parts", "sizes", "points")]
-    return a.join(b, meet & fits).select(*columns).mapInArrow(_leaf_joiner(percent, False), "a long, b long").distinct()
+    return a.join(b, meet & fits).select(*columns).mapInArrow(_leaf_joiner(percent), "a long, b long").distinct()
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -267,25 +332,25 @@ def groups_by_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     without any id has a null one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    known = stored(sketches(docs, words, percent), "sketches")
+    known = stored(sketches(docs, words, percent), "sketches", TEXT_ROWS)
     filed = known.select(F.explode("keys").alias("key"), "mark", F.pmod("id", F.lit(64)).alias("part"))
-    members = stored(filed.repartitionByRange("key", "mark", "part").mapInArrow(_shared_keys, "key long, mark long"), "members")
+    members = stored(filed.repartitionByRange("key", "mark", "part").select("key", "mark").sortWithinPartitions("key", "mark").mapInArrow(_shared_keys, "key long, mark long"), "members")
 
     chosen = members.select("mark").distinct()
     one_text = known.groupBy("mark").agg(F.min(F.struct("id", "tag")).alias("text")).join(chosen, "mark").select("mark", "text.*")
     points = known.select("id", "tag", "n", "point").dropDuplicates(["id", "tag"])
     texts = repeats.packed(docs).join(one_text.join(points, ["id", "tag"]), ["id", "tag"]).dropDuplicates(["mark"])
-    texts = stored(texts.select("mark", "n", "point", "packed"), "texts")
+    texts = stored(texts.select("mark", "n", "point", "packed"), "texts", TEXT_ROWS)
     placed = members.join(texts.select("mark", "n", "point"), "mark").withColumn("part", F.xxhash64("key", "mark"))
-    first = stored(leaf_pairs(placed, percent), "pairs")
-    links = stored(similar(first, texts, words, percent), "similar")
+    first = stored(leaf_pairs(placed, percent), "pairs", POINT_ROWS)
+    links = stored(similar(first, texts, words, percent), "similar", TEXT_ROWS)
 
     part = F.coalesce("component", "mark").alias("part")
     parts = members.join(components(links), F.col("mark") == F.col("node"), "left").select("key", "mark", part)
     open_keys = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("key")
     searched = parts.join(open_keys, "key").join(texts.select("mark", "n", "point"), "mark")
-    more = tree_pairs(searched.select("key", "part", "n", "mark", "point"), percent).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(similar(more, texts, words, percent))
+    more = stored(tree_pairs(searched, percent), "pairs", LEAF_ROWS).join(first, ["a", "b"], "left_anti")
+    links = links.unionByName(stored(similar(more, texts, words, percent), "similar", TEXT_ROWS))
 
     rows = known.join(components(links), F.col("mark") == F.col("node"), "left")
     rows = rows.select("id", "tag", "n", F.when(F.col("n") > 0, F.coalesce("component", "mark")).alias("part"))
