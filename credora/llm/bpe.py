@@ -291,8 +291,10 @@ def encode_all(texts: list[str], vocabulary: Vocabulary, lexicon: Transducer) ->
     return (out[a:b] for a, b in zip(borders[:-1], borders[1:], strict=True))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """Add ``ids`` and ``decoded`` under a struct ``encoding`` to all columns of ``docs``.
+def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS, decode: bool = True) -> DataFrame:
+    """Add ``ids`` and ``decoded`` under a struct ``encoding`` to the columns of ``docs``.
+
+    A column named ``encoding`` is replaced. Without ``decode``, ``decoded`` is null.
 
     ``text`` is encoded whole; null counts as empty and gets no ids. Strings of
     special tokens become those tokens. Decoding joins the tokens' names by one
@@ -311,7 +313,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXI
             low = 0
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for high in _slices(texts):
-                rows = [{"ids": i, "decoded": " ".join(vocabulary.names[i])} for i in encode_all(texts[low:high], vocabulary, lexicon)]
+                rows = [{"ids": i, "decoded": " ".join(vocabulary.names[i]) if decode else None} for i in encode_all(texts[low:high], vocabulary, lexicon)]
                 added = pa.array(rows, pa.struct(list(ENCODED)))
                 yield pa.RecordBatch.from_arrays([batch.column("row").slice(low, high - low), added], ["row", "encoding"])
                 low = high

@@ -1,7 +1,7 @@
 """Mix sources to target weights by temperature.
 
 Token shares are raised to a common exponent: 1 keeps the natural mixture, 0
-gives every source the same weight. Bisection finds the exponent that meets the
+gives every source the same weight, and above 1 large sources gain. Bisection finds the exponent that meets the
 wanted entropy, or the flattest mixture that repeats no source too often. The
 weights times the token budget say how often each source is passed over; every
 pass is a fresh permutation of blocks of documents, and the last one stops
@@ -16,9 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from credora.llm.tables import read
+from credora.llm.tables import read, stored
 
-BLOCKS = 1024
+LEAST_BLOCKS = 1024
+BLOCK_ROWS = 1000
+SHARPEST = 64.0
 MOST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,11 +37,13 @@ def entropy(weights: dict[str | None, float]) -> float:
     return -sum(w * math.log(w) for w in weights.values() if w > 0)
 
 
-def _smallest(holds: Callable[[float], bool]) -> float:
-    """Smallest exponent in [0, 1] that holds, where all larger ones do."""
-    low, high = 0.0, 1.0
+def _smallest(holds: Callable[[float], bool], high: float) -> float | None:
+    """Smallest exponent up to ``high`` that holds, where all between them do; None if ``high`` doesn't."""
+    low = 0.0
     if holds(low):
         return low
+    if not holds(high):
+        return None
     for _ in range(50):
         middle = (low + high) / 2
         low, high = (low, middle) if holds(middle) else (middle, high)
@@ -54,7 +58,8 @@ def passes_for(
     The mixture is the flattest one whose entropy does not exceed
     ``target_entropy`` (no target: no such bound) and that passes over no source
     more than ``repetition`` times. Without a ``budget`` there are as many tokens
-    as it takes to use every source at least once.
+    as it takes to use every source at least once. A target that no exponent
+    meets is an error.
     """
 
     def passes(exponent: float) -> dict[str | None, float]:
@@ -63,11 +68,23 @@ def passes_for(
         size = max(per_weight.values(), default=0) if budget is None else budget
         return {s: size / per_weight[s] if n else 1.0 for s, n in tokens.items()}
 
-    def fits(exponent: float) -> bool:
-        flat = target_entropy is None or entropy(weights_at(tokens, exponent)) <= target_entropy
-        return flat and max(passes(exponent).values(), default=0) <= repetition
+    def sharp_enough(exponent: float) -> bool:
+        return target_entropy is None or entropy(weights_at(tokens, exponent)) <= target_entropy
 
-    return passes(_smallest(fits))
+    def repeats(exponent: float) -> float:
+        return max((p for s, p in passes(exponent).items() if tokens[s]), default=0)
+
+    # The natural mixture passes over all sources equally often, so no other repeats less.
+    for_entropy = _smallest(sharp_enough, SHARPEST)
+    for_repetition = _smallest(lambda e: repeats(e) <= repetition * (1 + 1e-12), 1.0)
+    if for_entropy is None:
+        raise ValueError(f"no mixture of these sources has an entropy of {target_entropy}")
+    if for_repetition is None:
+        raise ValueError(f"a budget of {budget} tokens repeats sources more than {repetition} times")
+    chosen = max(for_entropy, for_repetition)
+    if repeats(chosen) > repetition * (1 + 1e-9):
+        raise ValueError(f"an entropy of {target_entropy} repeats a source more than {repetition} times")
+    return passes(chosen)
 
 
 def mix_sources(
@@ -80,14 +97,18 @@ def mix_sources(
     (where its block stands in the pass, 0 to 1) and ``within`` (order in the
     block); sorting by the last three gives the training order. A null source is
     a source of its own. Texts without words take no budget and appear once in
-    each whole pass. Identical rows may trade places but are all counted.
+    each whole pass. Identical rows may trade places but are all counted. The
+    plan has a row per source and reaches the driver, so more than
+    ``MOST_SOURCES`` sources are an error. There are more blocks for larger
+    tables, each of about ``BLOCK_ROWS`` documents or fewer.
     """
+    n_blocks = max(LEAST_BLOCKS, docs.count() // BLOCK_ROWS)
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long")
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text").cast("string"))
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
         F.col("source").cast("string").alias("source"), words.alias("n_tokens"),
-        key.alias("key"), F.pmod(key, F.lit(BLOCKS)).cast("int").alias("block"),
+        key.alias("key"), F.pmod(key, F.lit(n_blocks)).cast("int").alias("block"),
     )
     blocks = rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     totals = blocks.groupBy("source").agg(F.sum("block_tokens").alias("n")).limit(MOST_SOURCES + 1).collect()
@@ -111,6 +132,7 @@ def mix_sources(
         .groupBy(F.col("source").alias("block_source"), F.col("block").alias("of_block"))
         .agg(F.collect_list(F.struct("round", "slot", "room", "block_tokens")).alias("uses"))
     )
+    drawn = stored(drawn, "mixture")  # Spark sees its size and moves no text while it is small
     same = F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("of_block"))
     used = rows.join(drawn, same).select("doc", "source", "block", "n_tokens", "key", F.explode("uses").alias("use"))
     whole = F.col("use.room") >= F.col("use.block_tokens")

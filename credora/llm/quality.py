@@ -86,7 +86,7 @@ def fit_network(texts: list[list[bytes]], labels: np.ndarray, epochs: int = 8, s
     """Learn from a few chunks of each labelled document.
 
     Both classes weigh the same while filters are learned; the last step, a
-    logistic fit over whole documents, restores their true share.
+    logistic fit over each document's chunks together, restores their true share.
     """
     rng = np.random.default_rng(seed)
     size = 2 * HALF
@@ -157,7 +157,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> Byt
 def score_quality(docs: DataFrame, network: ByteNetwork | None, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` and ``predicted`` under a struct ``quality_result``.
 
-    All input columns stay. Null texts count as empty; an empty text gets the
+    All other columns stay. Null texts count as empty; an empty text gets the
     score of a chunk without content. Without a network every score is 0.5.
     """
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from credora.llm import mixing, quality, url_rules
@@ -66,6 +67,19 @@ def test_mixture_meets_entropy_and_budget(spark):
     assert abs(used - 10_000) < 4 * 40
 
 
+def test_each_kind_of_target_is_met_or_refused():
+    tokens = {"large": 8000, "middle": 1500, "small": 500, "blank": 0}
+    weights = lambda passes, budget: {s: passes[s] * n / budget for s, n in tokens.items()}
+    for target in (0.1, 0.5, 1.0):  # the natural mixture has 0.61
+        passes = mixing.passes_for(tokens, math.inf, target, budget=10_000)
+        assert math.isclose(mixing.entropy(weights(passes, 10_000)), target, abs_tol=1e-6)
+    assert math.isclose(max(mixing.passes_for(tokens, 1.5, budget=12_000).values()), 1.5, rel_tol=1e-6)
+    assert all(math.isclose(p, 1.5) for s, p in mixing.passes_for(tokens, 1.5, budget=15_000).items() if s != "blank")
+    for targets in ({"target_entropy": -0.1}, {"budget": 20_000}, {"target_entropy": 0.1, "budget": 14_000}):
+        with pytest.raises(ValueError):
+            mixing.passes_for(tokens, 1.5, **targets)
+
+
 def test_classifier_learns_from_labelled_rows_only(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/../sf0.01/{t}.parquet") for t in ("documents", "labels"))
     network = quality.train_quality(docs, labels)
