@@ -1,375 +1,181 @@
-"""Histogram gradient-boosted trees on logistic loss, trained with Spark.
+"""Tree ensembles: single trees, forests and boosted trees over binned inputs.
 
-Features are cut once into quantile bins (``Bucketizer``). Each boosting
-round computes per-row gradient and hessian from the current margin, and each
-tree level is one aggregate: ``groupBy(node, feature, bin).agg(sum g, sum h,
-count)``. Only these histograms -- nodes x features x bins, independent of the
-row count -- reach the driver, which picks splits by the second-order gain
-
-    gain = 1/2 [T(G_L)^2/(H_L+l2) + T(G_R)^2/(H_R+l2) - T(G)^2/(H+l2)] - gamma
-
-with ``T`` the L1 soft-threshold (Chen & Guestrin, 2016). Two growth modes:
-
-* ``depthwise`` -- every leaf at a level may split, up to ``max_depth``;
-* ``leafwise`` -- the leaves with the largest gains split first until
-  ``num_leaves`` is reached (Ke et al., 2017); splits are chosen per pass over
-  the open leaves, so a tree costs one pass per level of growth.
-
-Histograms are accumulated per partition with NumPy over Arrow batches
-(``mapInPandas``) and summed by a Spark aggregate; the margin is carried as a
-column, and the working table is checkpointed to the shared folder every few
-rounds so lineage stays short and lost executors recompute little. A fitted
-model scores with plain column expressions, no Python.
+Inputs are cut once into quantile bins over all rows. An ensemble is then grown in one
+task, from all rows or, of larger tables, from a sample of ``FIT_ROWS`` of them. A
+fitted model scores with column expressions while it is small, and with Arrow batches
+once its expression would grow too large to compile.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass, field
-
 import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credora.session import shared_dir
+from credora.models import trees as T
 
-CHECKPOINT_EVERY = 5
+FIT_ROWS = 500_000
+MOST_EXPRESSION_SPLITS = 1000
 
-# The per-partition histogram code runs in Python workers, which need not have
-# this package installed: its functions travel with the task by value.
+# Fitting and scoring run in Python workers, which need not have this package
+# installed: its functions travel with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(T)
 
 
 @dataclass
 class BoostParams:
     n_estimators: int = 10
     learning_rate: float = 0.1
-    max_depth: int = 6            # <= 0: unlimited (leafwise only)
-    num_leaves: int = 31          # leafwise leaf cap
-    growth: str = "depthwise"     # or "leafwise"
+    max_depth: int = 6            # <= 0: unlimited
+    num_leaves: int = 31          # leaf cap of leafwise growth
+    growth: str = "depthwise"     # leafwise, depthwise, residual (splits by squared error), tree or forest
     reg_lambda: float = 1.0
     reg_alpha: float = 0.0
     gamma: float = 0.0            # minimum split gain
     min_child_weight: float = 1.0
     min_child_samples: int = 1
+    min_samples_split: int = 2
     subsample: float = 1.0
     colsample: float = 1.0
+    max_features: str = "all"     # drawn per split: all, sqrt or log2
+    criterion: str = "gini"       # of growth "tree"; forests use gini
+    ccp_alpha: float = 0.0        # pruning of growth "tree"
     max_bins: int = 64
     seed: int = 42
     base_from_mean: bool = True
 
+    def rule(self, width: int) -> T.Rule:
+        """What these parameters mean for one tree over ``width`` inputs."""
+        per_split = {"all": 0, "sqrt": max(1, int(math.sqrt(width))), "log2": max(1, int(math.log2(width)))}[self.max_features]
+        limits = dict(max_depth=max(self.max_depth or 0, 0), min_split=self.min_samples_split, min_leaf=self.min_child_samples, split_features=per_split)
+        if self.growth in ("tree", "forest"):
+            return T.Rule(**limits, worth=self.criterion)
+        if self.growth == "residual":
+            return T.Rule(**limits, worth="residual")
+        leaves = self.num_leaves if self.growth == "leafwise" else 0
+        return T.Rule(**limits, max_leaves=leaves, min_hessian=self.min_child_weight, reg_lambda=self.reg_lambda, reg_alpha=self.reg_alpha, gamma=self.gamma)
+
+    def stages(self, data: T.Rows, keys, label, weight, learn) -> Iterator[tuple]:
+        """Tree, node values and scores of all rows after each round."""
+        rule = self.rule(data.bins.shape[1])
+        if self.growth == "tree":
+            tree, leaves = T.grow(data, -weight * label, weight, np.flatnonzero(learn), np.flatnonzero(~learn), rule)
+            values = np.array([rule.value(s) for s in tree.stats])
+            leaf = T.leaves_within(tree, alpha=self.ccp_alpha, entropy=self.criterion == "entropy")
+            scores = np.empty(len(label))
+            for node, rows in leaves.items():
+                scores[rows] = values[leaf[node]]
+            yield tree, values, scores
+        elif self.growth == "forest":
+            yield from T.forest(data, keys, label, weight, learn, rule, self.n_estimators, self.seed)
+        else:
+            yield from T.boosted(data, keys, label, weight, learn, rule, self.n_estimators, self.learning_rate,
+                                 self.subsample, self.colsample, self.seed, self.base_from_mean)
 
-@dataclass
-class Node:
-    """A tree node: internal when ``feature`` is set, else a leaf with ``value``."""
-
-    feature: int | None = None
-    threshold: float | None = None    # go left when x < threshold
-    bin: int | None = None            # go left when bin <= this
-    left: int | None = None
-    right: int | None = None
-    value: float = 0.0
-    gain: float = 0.0
-    depth: int = 0
-
-
-@dataclass
-class Tree:
-    nodes: list[Node] = field(default_factory=list)
 
+def quantile_edges(df: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
+    """Up to ``max_bins - 1`` distinct interior cut points per feature, from one
+    approximate-quantile pass (bin boundaries need not be exact)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    columns = [F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in features]
+    row = df.agg(*[F.percentile_approx(c, probs, 10_000).alias(f"e{i}") for i, c in enumerate(columns)]).first()
+    return [sorted(set(row[f"e{i}"] or [])) for i in range(len(features))]
 
-def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
-    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
 
+def sampled(rows: DataFrame, n: int, most: int) -> DataFrame:
+    """All ``n`` rows, or about ``most`` of them drawn by the hash of their ``key``."""
+    return rows if n <= most else rows.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int((1 << 30) * most / n))
 
-def _score(g, h, p: BoostParams):
-    t = _soft(np.asarray(g, dtype=float), p.reg_alpha)
-    return t * t / (np.asarray(h, dtype=float) + p.reg_lambda)
 
+def _fitter(edges: list[list[float]], p: BoostParams) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        if not held:
+            return
+        table = pa.Table.from_batches(held).sort_by("key")
+        keys, label, weight, *columns = (c.to_numpy() for c in table.columns)
+        data = T.binned(np.stack(columns, axis=1).astype(float), edges)
+        every = np.ones(len(keys), dtype=bool)
+        out = []
+        for tree, values, _ in p.stages(data, keys, label, weight, every):
+            leaf = T.leaves_within(tree, alpha=p.ccp_alpha, entropy=p.criterion == "entropy") if p.ccp_alpha else None
+            out.append(json.dumps(T.nodes_of(tree, values, edges, leaf)))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(out)), pa.int64()), pa.array(out)], ["turn", "tree"])
 
-def leaf_value(g: float, h: float, p: BoostParams) -> float:
-    return float(-_soft(np.array([g]), p.reg_alpha)[0] / (h + p.reg_lambda))
+    return fit
 
 
-def best_split(hist: np.ndarray, features: list[int], p: BoostParams):
-    """Best (gain, feature, bin) of one node from its histogram.
+def fit_booster(df: DataFrame, features: Sequence[str], label: str, weight: str | None, p: BoostParams,
+                key: str = "id", fit_rows: int = FIT_ROWS) -> dict:
+    """Fit on ``df`` and return the model as a plain dict.
 
-    ``hist[f, b] = (G, H, N)`` over bins b = 0..B (B is the missing bucket,
-    which always goes right). Every feature's histogram sums to the node's
-    totals, so they are read from the first one.
+    ``key`` identifies rows: samples are drawn by its hash, so they don't depend on
+    where a row is. Of a table with more than ``fit_rows`` rows, about that many teach
+    the model.
     """
-    G, H, N = hist[features[0]].sum(axis=0)
-    parent = _score(G, H, p)
-    best = (0.0, None, None)
-    for f in features:
-        cg = np.cumsum(hist[f, :-1, 0])
-        ch = np.cumsum(hist[f, :-1, 1])
-        cn = np.cumsum(hist[f, :-1, 2])
-        gl, hl, nl = cg[:-1], ch[:-1], cn[:-1]
-        gr, hr, nr = G - gl, H - hl, N - nl
-        ok = (hl >= p.min_child_weight) & (hr >= p.min_child_weight) & (nl >= p.min_child_samples) & (nr >= p.min_child_samples)
-        if not ok.any():
-            continue
-        gain = 0.5 * (_score(gl, hl, p) + _score(gr, hr, p) - parent) - p.gamma
-        gain = np.where(ok, gain, -np.inf)
-        b = int(np.argmax(gain))
-        if gain[b] > best[0] + 1e-12:
-            best = (float(gain[b]), f, b)
-    return best, (float(G), float(H), float(N))
-
-
-def tree_value(tree: Tree, xs: list[Column], use_bins: bool) -> Column:
-    """The tree's output for each row, from bins (training) or raw values."""
-
-    def walk(i: int) -> Column:
-        n = tree.nodes[i]
-        if n.feature is None:
-            return F.lit(n.value)
-        go_left = xs[n.feature] <= n.bin if use_bins else F.coalesce(xs[n.feature] < n.threshold, F.lit(False))
-        return F.when(go_left, walk(n.left)).otherwise(walk(n.right))
-
-    return walk(0)
-
-
-def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
-    """Up to ``max_bins - 1`` distinct interior cut points per feature, from one
-    approximate-quantile pass (bin boundaries need not be exact)."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10_000).alias(f"e{i}")
-                   for i, c in enumerate(features)]).collect()[0]
-    edges = []
-    for i in range(len(features)):
-        vals = row[f"e{i}"] or []
-        edges.append(sorted({float(v) for v in vals if v is not None and not math.isnan(v)}))
-    return edges
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser: a fixed, well-spread hash of 64-bit integers."""
-    x = x.astype(np.uint64)
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
-
-
-def _sampled(rid: np.ndarray, seed: int, t: int, rate: float) -> np.ndarray:
-    if rate >= 1.0:
-        return np.ones(len(rid), dtype=bool)
-    h = _mix(_mix(rid.astype(np.int64).view(np.uint64) ^ np.uint64(seed)) ^ np.uint64(t + 1))
-    return (h % np.uint64(1_000_000)).astype(np.float64) / 1e6 < rate
-
-
-def _leaf_of(nodes: list[dict], bins: np.ndarray) -> np.ndarray:
-    """Vectorised routing of rows (bins matrix, rows x features) to nodes."""
-    at = np.zeros(len(bins), dtype=np.int64)
-    internal = [i for i, n in enumerate(nodes) if n["feature"] is not None]
-    for _ in range(len(nodes)):
-        moved = False
-        for i in internal:
-            sel = at == i
-            if not sel.any():
-                continue
-            n = nodes[i]
-            left = bins[sel, n["feature"]] <= n["bin"]
-            at[np.flatnonzero(sel)] = np.where(left, n["left"], n["right"])
-            moved = True
-        if not moved:
-            break
-    return at
-
-
-def _histogram_fn(bin_cols, nodes, open_leaves, feats, n_bins, seed, t, rate):
-    """Per-partition partial histograms of (node, feature, bin) -> (g, h, n)."""
-    leaf_pos = {leaf: i for i, leaf in enumerate(open_leaves)}
-    n_f = len(feats)
-
-    def run(batches):
-        import pandas as pd
-
-        acc = np.zeros((len(open_leaves) * n_f * n_bins, 3))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keep = _sampled(pdf["_rid"].to_numpy(), seed, t, rate)
-            pdf = pdf[keep]
-            bins = pdf[bin_cols].to_numpy(dtype=np.int64)
-            m = pdf["_m"].to_numpy()
-            y = pdf["_y"].to_numpy()
-            w = pdf["_w"].to_numpy()
-            prob = 1.0 / (1.0 + np.exp(-m))
-            g = w * (prob - y)
-            h = w * prob * (1.0 - prob)
-            node = _leaf_of(nodes, bins)
-            pos = np.array([leaf_pos.get(int(v), -1) for v in range(len(nodes))])[node]
-            ok = pos >= 0
-            if not ok.any():
-                continue
-            base = pos[ok] * (n_f * n_bins)
-            for j, f in enumerate(feats):
-                idx = base + j * n_bins + bins[ok, f]
-                acc[:, 0] += np.bincount(idx, weights=g[ok], minlength=len(acc))
-                acc[:, 1] += np.bincount(idx, weights=h[ok], minlength=len(acc))
-                acc[:, 2] += np.bincount(idx, minlength=len(acc))
-        nz = np.flatnonzero(acc[:, 2] > 0)
-        leaf_i, rest = np.divmod(nz, n_f * n_bins)
-        j, b = np.divmod(rest, n_bins)
-        yield pd.DataFrame({
-            "node": np.asarray(open_leaves, dtype=np.int64)[leaf_i] if len(nz) else np.zeros(0, np.int64),
-            "f": np.asarray(feats, dtype=np.int64)[j] if len(nz) else np.zeros(0, np.int64),
-            "b": b.astype(np.int64), "g": acc[nz, 0], "h": acc[nz, 1], "n": acc[nz, 2],
-        })
-
-    return run
-
-
-def _margin_fn(bin_cols, nodes):
-    values = np.array([n["value"] for n in nodes])
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
-                continue
-            leaf = _leaf_of(nodes, pdf[bin_cols].to_numpy(dtype=np.int64))
-            pdf = pdf.copy()
-            pdf["_m"] = pdf["_m"].to_numpy() + values[leaf]
-            yield pdf
-
-    return run
-
-
-HIST_SCHEMA = "node long, f long, b long, g double, h double, n double"
-
-
-def fit_booster(df: DataFrame, features: list[str], label: str, weight: str | None, p: BoostParams,
-                key: str = "id", checkpoint: bool = True) -> dict:
-    """Train and return the model as a plain dict (edges, trees, base margin, gains).
-
-    ``key`` identifies rows; row subsampling hashes it with the seed and the
-    round, so a recomputed partition draws the same rows. Histograms are
-    accumulated per partition with NumPy over Arrow batches and summed by a
-    Spark aggregate; only the summed histograms reach the driver.
-    """
-    if checkpoint:
-        shared_dir(df.sparkSession)
     edges = quantile_edges(df, features, p.max_bins)
-    n_bins = max(len(e) for e in edges) + 2  # value bins 0..max edges, then the missing bin
-    bin_cols = [f"_b{i}" for i in range(len(features))]
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    base_df = df.select(
-        F.col(key).cast("long").alias("_rid"), F.col(label).cast("double").alias("_y"), w.alias("_w"),
-        *[F.col(c).cast("double").alias(c) for c in features],
-    )
-    bucket = Bucketizer(
-        splitsArray=[[-math.inf] + e + [math.inf] for e in edges],
-        inputCols=list(features), outputCols=bin_cols, handleInvalid="keep",
-    )
-    missing = F.lit(n_bins - 1)
-    binned = bucket.transform(base_df).select("_rid", "_y", "_w", *[
-        F.when(F.col(c).isNull() | (F.col(c) > len(edges[i])), missing).otherwise(F.col(c).cast("int")).alias(c)
-        for i, c in enumerate(bin_cols)
-    ])
-    stats = binned.agg(F.sum(F.col("_w") * F.col("_y")).alias("wy"), F.sum("_w").alias("w")).collect()[0]
-    mean = (stats["wy"] or 0.0) / stats["w"] if stats["w"] else 0.5
-    mean = min(max(mean, 1e-6), 1 - 1e-6)
-    base = math.log(mean / (1 - mean)) if p.base_from_mean else 0.0
-
-    work = binned.withColumn("_m", F.lit(base)).cache()
-    schema = work.schema
-    rng = np.random.default_rng(p.seed)
-    trees: list[Tree] = []
-    gains = np.zeros(len(features))
-    splits = np.zeros(len(features))
-    for t in range(p.n_estimators):
-        k = max(1, int(round(p.colsample * len(features))))
-        feats = sorted(rng.choice(len(features), size=k, replace=False).tolist()) if k < len(features) else list(range(len(features)))
-
-        def histograms(tree: Tree, open_leaves: list[int]):
-            nodes = [asdict(n) for n in tree.nodes]
-            fn = _histogram_fn(bin_cols, nodes, open_leaves, feats, n_bins, p.seed, t, p.subsample)
-            return (
-                work.mapInPandas(fn, HIST_SCHEMA)
-                .groupBy("node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n"))
-                .toPandas()
-            )
-
-        tree = grow_tree(histograms, feats, len(features), n_bins, p)
-        for n in tree.nodes:
-            if n.feature is not None:
-                e = edges[n.feature]
-                n.threshold = e[n.bin] if n.bin < len(e) else math.inf
-                gains[n.feature] += n.gain
-                splits[n.feature] += 1
-            else:
-                n.value *= p.learning_rate
-        trees.append(tree)
-        nxt = work.mapInPandas(_margin_fn(bin_cols, [asdict(n) for n in tree.nodes]), schema)
-        if checkpoint and (t + 1) % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.cache()
-            nxt.count()
-        work.unpersist()
-        work = nxt
-    work.unpersist()
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(label).cast("double").alias("label"), w.alias("weight"),
+                     *(F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)))
+    sums = rows.agg(F.count("*").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("wy"), F.sum("weight").alias("w")).first()
+    taught = sampled(rows, sums["n"], fit_rows).repartition(1)
+    found = taught.mapInArrow(_fitter(edges, p), "turn long, tree string").collect()
+    trees = [json.loads(r["tree"]) for r in sorted(found)]
+    mean = min(max((sums["wy"] or 0.0) / sums["w"], 1e-6), 1 - 1e-6) if sums["w"] else 0.5
+    boosted = p.growth not in ("tree", "forest")
+    base = math.log(mean / (1 - mean)) if boosted and p.base_from_mean else 0.0
+    gains, splits = np.zeros(len(features)), np.zeros(len(features))
+    for node in (n for nodes in trees for n in nodes if n["feature"] is not None):
+        gains[node["feature"]] += node["gain"]
+        splits[node["feature"]] += 1
     mean_gain = np.divide(gains, splits, out=np.zeros_like(gains), where=splits > 0)
-    return {
-        "features": list(features), "edges": edges, "base": base, "params": asdict(p),
-        "trees": [[asdict(n) for n in tr.nodes] for tr in trees],
-        "mean_gain": mean_gain.tolist(), "total_gain": gains.tolist(),
-    }
-
-
-def grow_tree(histograms, feats: list[int], n_features: int, n_bins: int, p: BoostParams) -> Tree:
-    """Grow one tree with one histogram pass over the leaves that may still
-    split; child totals come from the parent's histogram, so leaves that
-    cannot split cost no pass."""
-    tree = Tree([Node(depth=0)])
-    leafwise = p.growth == "leafwise"
-    max_depth = p.max_depth if p.max_depth and p.max_depth > 0 else 10 ** 6
-    cap = p.num_leaves if leafwise else 2 ** min(max_depth, 30)
-    totals: dict[int, tuple[float, float]] = {}
-    open_leaves = [0]
-    leaves = 1
-    while open_leaves and leaves < cap:
-        hist_rows = histograms(tree, open_leaves)
-        hist = {leaf: np.zeros((n_features, n_bins, 3)) for leaf in open_leaves}
-        for leaf, part in hist_rows.groupby("node"):
-            hist[int(leaf)][part["f"].to_numpy(), part["b"].to_numpy()] = part[["g", "h", "n"]].to_numpy()
-        candidates = []
-        for leaf in open_leaves:
-            (gain, f, b), (G, H, _) = best_split(hist[leaf], feats, p)
-            totals[leaf] = (G, H)
-            if f is not None and gain > 0:
-                left = hist[leaf][f, : b + 1].sum(axis=0)
-                candidates.append((gain, leaf, f, b, (float(left[0]), float(left[1])), (G, H)))
-        candidates.sort(key=lambda c: (-c[0], c[1]))
-        if leafwise:
-            candidates = candidates[: max(0, cap - leaves)]
-        new_open = []
-        for gain, leaf, f, b, (gl, hl), (G, H) in candidates:
-            n = tree.nodes[leaf]
-            li, ri = len(tree.nodes), len(tree.nodes) + 1
-            tree.nodes += [Node(depth=n.depth + 1), Node(depth=n.depth + 1)]
-            n.feature, n.bin, n.left, n.right, n.gain = f, b, li, ri, gain
-            totals[li], totals[ri] = (gl, hl), (G - gl, H - hl)
-            new_open += [i for i in (li, ri) if n.depth + 1 < max_depth]
-            leaves += 1
-        open_leaves = new_open
-    for i, n in enumerate(tree.nodes):
-        if n.feature is None:
-            G, H = totals.get(i, (0.0, 0.0))
-            n.value = leaf_value(G, H, p)
-    return tree
+    return {"features": list(features), "base": base, "params": asdict(p), "trees": trees, "link": "logistic" if boosted else "mean",
+            "mean_gain": mean_gain.tolist(), "total_gain": gains.tolist()}
+
+
+def tree_value(nodes: list[dict], xs: list[Column], at: int = 0) -> Column:
+    """The tree's output for each row as a column expression."""
+    n = nodes[at]
+    if n["feature"] is None:
+        return F.lit(n["value"])
+    go_left = F.coalesce(xs[n["feature"]] < n["threshold"], F.lit(False))
+    return F.when(go_left, tree_value(nodes, xs, n["left"])).otherwise(tree_value(nodes, xs, n["right"]))
+
+
+def tree_sums(trees: list[list[dict]]) -> Callable[[np.ndarray], np.ndarray]:
+    """Sum of all trees' outputs for a matrix of inputs; missing inputs go right."""
+    packed = []
+    for nodes in trees:
+        own = range(len(nodes))
+        packed.append((
+            np.array([-1 if n["feature"] is None else n["feature"] for n in nodes]), np.array([n.get("threshold", 0.0) for n in nodes]),
+            np.array([[n.get("left", i), n.get("right", i)] for i, n in zip(own, nodes, strict=True)]),
+            np.array([n["value"] for n in nodes]), max(n["depth"] for n in nodes),
+        ))
+
+    def total(x: np.ndarray) -> np.ndarray:
+        out, rows = np.zeros(len(x)), np.arange(len(x))
+        for feature, threshold, children, value, depth in packed:
+            at = np.zeros(len(x), dtype=np.int64)
+            for _ in range(depth):
+                at = children[at, (~(x[rows, feature[at]] < threshold[at])).astype(int)]
+            out += value[at]
+        return out
+
+    return total
 
 
 class _BoostParamsMixin(Params):
@@ -413,16 +219,26 @@ class HistBoostingModel(Model, _BoostParamsMixin, DefaultParamsReadable, Default
     def fitted(self) -> dict:
         return json.loads(self.getOrDefault(self.model))
 
-    def margin(self) -> Column:
+    def total(self) -> Column:
+        """Sum of the trees: log-odds without the base value, or probabilities."""
         m = self.fitted()
         xs = [F.col(c).cast("double") for c in m["features"]]
-        total = F.lit(m["base"])
-        for nodes in m["trees"]:
-            total = total + tree_value(Tree([Node(**n) for n in nodes]), xs, use_bins=False)
-        return total
+        if sum(n["feature"] is not None for nodes in m["trees"] for n in nodes) <= MOST_EXPRESSION_SPLITS:
+            total = F.lit(0.0)
+            for nodes in m["trees"]:
+                total = total + tree_value(nodes, xs)
+            return total
+        sums = tree_sums(m["trees"])
+
+        @F.pandas_udf("double")
+        def outputs(*columns: pd.Series) -> pd.Series:
+            return pd.Series(sums(np.stack([c.to_numpy(dtype=float) for c in columns], axis=1)))
+
+        return outputs(*xs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+        m = self.fitted()
+        p1 = self.total() / max(len(m["trees"]), 1) if m["link"] == "mean" else F.lit(1.0) / (F.lit(1.0) + F.exp(-(self.total() + m["base"])))
         return dataset.withColumn("p1", p1).withColumn("prediction", (F.col("p1") > 0.5).cast("int"))
 
     def importances(self, kind: str = "mean_gain") -> dict[str, float]:

@@ -5,15 +5,9 @@ default probability ``p1`` and the class ``prediction`` (1 when p1 > 0.5).
   with balanced weights: exactly by Newton's method for up to 20 inputs,
   otherwise with MLlib ``LogisticRegression`` (no internal standardisation,
   ``regParam = 1 / (C * sum of weights)``).
-* decision_tree, random_forest -- MLlib regressors on the 0/1 label: the mean
-  leaf label is the class-1 probability and, unlike the classifier, sibling
-  leaves of one class are never merged, so probability ranking keeps its
-  resolution. Gini impurity is twice the variance of a 0/1 label, so the
-  splits are the same. The entropy criterion uses the MLlib classifier.
-* gradient_boosting -- MLlib ``GBTClassifier`` (logistic loss).
-* regularized_boosting, leafwise_boosting -- the histogram booster of
-  :mod:`credora.models.boosting`, depth-wise with L1/L2/gamma and a positive
-  weight, or leaf-wise under a leaf cap with balanced weights.
+* decision_tree, random_forest, gradient_boosting, regularized_boosting,
+  leafwise_boosting -- ensembles of :mod:`credora.models.boosting`; they differ in what
+  a split is worth, how trees are limited and how rows are weighted (``ensemble_params``).
 * nearest_neighbours -- exact k-NN vote (:mod:`credora.models.neighbours`).
 """
 
@@ -21,27 +15,33 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credora.models import neighbours as NB
-from credora.models.boosting import HistBoostingClassifier, HistBoostingModel
+from credora.models.boosting import BoostParams, HistBoostingClassifier, HistBoostingModel
 from credora.models.linear import LogisticModel, NewtonLogisticRegression
 
 FAMILIES = [
     "logistic_regression", "decision_tree", "random_forest", "gradient_boosting",
     "regularized_boosting", "leafwise_boosting", "nearest_neighbours",
 ]
-MAX_TREE_DEPTH = 30  # deepest tree MLlib grows
+GROWTH = {"decision_tree": "tree", "random_forest": "forest", "gradient_boosting": "residual",
+          "regularized_boosting": "depthwise", "leafwise_boosting": "leafwise"}
+FAMILY_DEFAULTS = {
+    "decision_tree": {"n_estimators": 1, "max_depth": None}, "random_forest": {"n_estimators": 100, "max_depth": None, "max_features": "sqrt"},
+    "gradient_boosting": {"n_estimators": 100, "max_depth": 3}, "regularized_boosting": {"n_estimators": 100},
+    "leafwise_boosting": {"n_estimators": 100, "max_depth": -1, "reg_lambda": 0.0, "min_child_weight": 1e-3, "min_child_samples": 20},
+}
 # Up to this many inputs the logistic fit is solved exactly by Newton's method
 # (one aggregate of (d+1)(d+2)/2 sums per step); wider inputs use MLlib L-BFGS.
 NEWTON_MAX_FEATURES = 20
@@ -67,8 +67,14 @@ class PositiveProbability(Transformer, DefaultParamsReadable, DefaultParamsWrita
         return out.drop(*[c for c in ("_probability", "_raw", "_rawPrediction", "_features") if c in out.columns])
 
 
-def _depth(d) -> int:
-    return MAX_TREE_DEPTH if d is None or d <= 0 else min(int(d), MAX_TREE_DEPTH)
+def ensemble_params(family: str, params: dict) -> BoostParams:
+    """Parameters of a tree family; an unknown name is an error."""
+    own = {k: v for k, v in params.items() if not k.startswith("_") and k != "class_weight"}
+    if "min_samples_leaf" in own:
+        own["min_child_samples"] = own.pop("min_samples_leaf")
+    merged = FAMILY_DEFAULTS[family] | own
+    merged["max_depth"] = merged.get("max_depth", 6) or 0
+    return BoostParams(growth=GROWTH[family], **merged)
 
 
 def estimator(family: str, features: Sequence[str], label: str, params: dict, weight: str | None = None):
@@ -87,42 +93,8 @@ def estimator(family: str, features: Sequence[str], label: str, params: dict, we
             probabilityCol="_probability", rawPredictionCol="_rawPrediction", predictionCol="_prediction",
         )
         return Pipeline(stages=[assemble, lr, PositiveProbability(source="vector")])
-    if family == "decision_tree" and params.get("criterion", "gini") == "entropy":
-        tree = DecisionTreeClassifier(
-            **common, weightCol=weight, impurity="entropy", maxDepth=_depth(params.get("max_depth", 5)),
-            minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=params.get("max_bins", 64),
-            minInfoGain=float(params.get("min_info_gain", 0.0)), seed=params.get("seed", 42),
-            probabilityCol="_probability", rawPredictionCol="_rawPrediction", predictionCol="_prediction",
-        )
-        return Pipeline(stages=[assemble, tree, PositiveProbability(source="vector")])
-    if family == "decision_tree":
-        tree = DecisionTreeRegressor(
-            **common, weightCol=weight, maxDepth=_depth(params.get("max_depth", 5)),
-            minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=params.get("max_bins", 64),
-            minInfoGain=float(params.get("min_info_gain", 0.0)), seed=params.get("seed", 42), predictionCol="_raw",
-        )
-        return Pipeline(stages=[assemble, tree, PositiveProbability(source="value")])
-    if family == "random_forest":
-        forest = RandomForestRegressor(
-            **common, weightCol=weight, numTrees=int(params.get("n_estimators", 20)),
-            maxDepth=_depth(params.get("max_depth", 8)), minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-            featureSubsetStrategy=params.get("max_features", "sqrt"), maxBins=params.get("max_bins", 64),
-            seed=params.get("seed", 42), predictionCol="_raw",
-        )
-        return Pipeline(stages=[assemble, forest, PositiveProbability(source="value")])
-    if family == "gradient_boosting":
-        gbt = GBTClassifier(
-            **common, maxIter=int(params.get("n_estimators", 10)), stepSize=params.get("learning_rate", 0.1),
-            maxDepth=_depth(params.get("max_depth", 3)), subsamplingRate=params.get("subsample", 1.0),
-            minInstancesPerNode=int(params.get("min_samples_leaf", 1)), seed=params.get("seed", 42),
-            predictionCol="_prediction",
-        )
-        gbt.setProbabilityCol("_probability").setRawPredictionCol("_rawPrediction")
-        return Pipeline(stages=[assemble, gbt, PositiveProbability(source="vector")])
-    if family in ("regularized_boosting", "leafwise_boosting"):
-        cfg = {k: v for k, v in params.items() if not k.startswith("_")}
-        cfg.setdefault("growth", "depthwise" if family == "regularized_boosting" else "leafwise")
-        return HistBoostingClassifier.of(features, label, weight, **cfg)
+    if family in GROWTH:
+        return HistBoostingClassifier.of(features, label, weight, **asdict(ensemble_params(family, params)))
     if family == "nearest_neighbours":
         return NearestNeighbours(featuresCols=list(features), labelCol=label, config=json.dumps(params))
     raise ValueError(f"unknown family {family!r}")
@@ -198,7 +170,7 @@ def save_model(model, path: str) -> None:
 def load_model(family: str, path: str):
     if family == "nearest_neighbours":
         return NearestNeighboursModel.restore(path)
-    if family in ("regularized_boosting", "leafwise_boosting"):
+    if family in GROWTH:
         return HistBoostingModel.load(path)
     if family == "logistic_regression" and not _is_pipeline_dir(path):
         return LogisticModel.load(path)

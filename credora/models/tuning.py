@@ -1,9 +1,8 @@
 """Model selection: cross-validated scores, grid search, a sequential
 model-based (Bayesian) search and nested cross-validation.
 
-Every fit and every validation score is a Spark job over a persisted table;
-the driver only loops over candidates and folds and keeps the scores. The
-tuning metric is average precision (:func:`credora.operators.metrics.ranking_metrics`).
+Candidates are fitted and scored in Spark tasks (:mod:`credora.models.search`); the
+driver proposes them and keeps the scores. The tuning metric is average precision (:func:`credora.operators.metrics.ranking_metrics`).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credora.models import families as FA
+from credora.models import search as SE
 from credora.operators import metrics as M
 
 
@@ -37,33 +36,6 @@ def average_precision(model, rows: DataFrame, label: str = "label") -> float:
     return float(r[0]["average_precision"]) if r and r[0]["average_precision"] is not None else float("nan")
 
 
-def fit(family: str, rows: DataFrame, features: Sequence[str], label: str, params: Mapping, weight: str | None):
-    p = dict(params)
-    if family == "logistic_regression":
-        p["_weight_sum"] = rows.agg(F.sum(weight) if weight else F.count(F.lit(1))).collect()[0][0]
-    return FA.estimator(family, features, label, p, weight).fit(rows)
-
-
-def fold_scores(models_and_rows, label: str = "label") -> list[float]:
-    """Average precision of each (model, held-out rows) pair, computed in one
-    job: the held-out predictions are stacked with their fold as the group."""
-    stacked = None
-    for f, (model, held) in enumerate(models_and_rows):
-        p = predictions(model, held, 0, f"fold{f}", label=label)
-        stacked = p if stacked is None else stacked.unionByName(p)
-    got = {r["model"]: r["average_precision"] for r in M.ranking_metrics(stacked).collect()}
-    return [float(got.get(f"fold{f}") if got.get(f"fold{f}") is not None else float("nan"))
-            for f in range(len(models_and_rows))]
-
-
-def cv_score(family: str, rows: DataFrame, features: Sequence[str], label: str, params: Mapping,
-             weight: str | None, fold_col: str, k: int) -> float:
-    """Mean average precision over ``k`` folds of ``fold_col``."""
-    pairs = [(fit(family, rows.filter(F.col(fold_col) != f), features, label, params, weight),
-              rows.filter(F.col(fold_col) == f)) for f in range(k)]
-    return float(np.mean(fold_scores(pairs, label)))
-
-
 def expand_grid(grid: Mapping[str, Sequence]) -> list[dict]:
     keys = list(grid)
     return [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]
@@ -76,13 +48,16 @@ class Trial:
     score: float
 
 
-def grid_search(family: str, rows: DataFrame, features: Sequence[str], label: str, grid: Mapping[str, Sequence],
-                weight: str | None, fold_col: str, k: int = 3) -> tuple[list[Trial], dict]:
-    """Every candidate scored by mean fold AP; the first best wins a tie."""
-    trials = [Trial(i, p, cv_score(family, rows, features, label, p, weight, fold_col, k))
-              for i, p in enumerate(expand_grid(grid))]
-    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
-    return trials, best.params
+def best_of(trials: Sequence[Trial]) -> Trial:
+    """The highest score; the first of equal ones."""
+    return max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
+
+
+def grid_search(family: str, rows: DataFrame, features: Sequence[str], label: str, grid: Mapping[str, Sequence], splits) -> list[Trial]:
+    """Every candidate of the grid, scored by its mean average precision over the splits."""
+    candidates = expand_grid(grid)
+    scores = SE.cross_validated(rows, features, label, family, candidates, splits)
+    return [Trial(i, p, float(s)) for i, (p, s) in enumerate(zip(candidates, scores.mean(axis=1), strict=True))]
 
 
 @dataclass
@@ -138,27 +113,23 @@ def propose(space: Mapping[str, Dim], history: list[tuple[dict, float]], rng: np
     return {n: space[n].from_unit(u) for n, u in zip(names, best)}
 
 
-def bayes_search(family: str, rows: DataFrame, features: Sequence[str], label: str, space: Mapping[str, Dim],
-                 weight: str | None, fold_col: str, k: int = 3, n_iter: int = 30, seed: int = 42,
-                 fixed: Mapping | None = None) -> tuple[list[Trial], dict]:
-    """``n_iter`` sequential trials, each a ``k``-fold cross-validation."""
+def bayes_search(family: str, rows: DataFrame, features: Sequence[str], label: str, space: Mapping[str, Dim], splits,
+                 n_iter: int = 30, together: int = 5, seed: int = 42) -> list[Trial]:
+    """``n_iter`` trials, each proposed from the scores of those before it; ``together`` run at a time."""
     rng = np.random.default_rng(seed)
-    history: list[tuple[dict, float]] = []
-    trials = []
-    for i in range(n_iter):
-        p = propose(space, history, rng)
-        full = {**(fixed or {}), **p}
-        s = cv_score(family, rows, features, label, full, weight, fold_col, k)
-        history.append((p, s))
-        trials.append(Trial(i, full, s))
-    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
-    return trials, best.params
+    trials: list[Trial] = []
+    while len(trials) < n_iter:
+        history = [(t.params, t.score) for t in trials]
+        drawn = [propose(space, history, rng) for _ in range(min(together, n_iter - len(trials)))]
+        scores = SE.cross_validated(rows, features, label, family, drawn, splits).mean(axis=1)
+        trials += [Trial(len(trials) + i, p, float(s)) for i, (p, s) in enumerate(zip(drawn, scores, strict=True))]
+    return trials
 
 
 def trials_frame(spark, trials: list[Trial], extra: Mapping | None = None) -> DataFrame:
     rows = [(t.candidate, json.dumps(t.params, sort_keys=True), t.score) for t in trials]
     df = spark.createDataFrame(rows, "candidate int, params string, mean_average_precision double")
-    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate)).candidate
+    best = best_of(trials).candidate
     df = df.withColumn("is_best", F.col("candidate") == best)
     for k, v in (extra or {}).items():
         df = df.withColumn(k, F.lit(v))

@@ -1,16 +1,13 @@
 """Training jobs: the exact logistic fit and neighbour vote on the three-column
-inputs, per-family tuning and fitting on the processed bundles, nested
-cross-validation, held-out predictions, model round trips, importances and
+inputs, tuning and fitting of every family on the processed bundles, nested
+cross-validation, predictions of saved models, model round trips, importances and
 the whole training and comparison run.
-
-Search presets here are deliberately small so that a run finishes in minutes;
-``REFERENCE_GRIDS`` holds the full search spaces for long runs.
 """
 
 from __future__ import annotations
 
 import json
-import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,8 +18,9 @@ from pyspark.sql import functions as F
 from credora import schema as S
 from credora.models import families as FA
 from credora.models import neighbours as NB
+from credora.models import search as SE
 from credora.models import tuning as TU
-from credora.models.linear import LogisticModel, newton_logistic, newton_logistic_batch
+from credora.models.linear import newton_logistic
 from credora.operators import sampling as SM
 from credora.operators.rules import ScorecardModel
 from credora.plans.evaluation import compare_predictions
@@ -31,21 +29,8 @@ from credora.plans.rules import RULE_INPUTS, standardised_inputs
 from credora.session import run_dir, shared_dir
 from credora.sources.tables import labelled, load_accounts
 
-# Small search grids used by default.
-PRESETS = {
-    "logistic_regression": {"C": [0.1, 1.0]},
-    "decision_tree": {"max_depth": [3, 5], "min_samples_leaf": [20], "class_weight": ["balanced"]},
-    "random_forest": {"n_estimators": [20], "max_depth": [6], "min_samples_leaf": [5], "max_features": ["sqrt"]},
-    "gradient_boosting": {"n_estimators": [10], "learning_rate": [0.1], "max_depth": [3], "subsample": [1.0]},
-    "regularized_boosting": {"n_estimators": [5], "learning_rate": [0.3], "max_depth": [3], "reg_lambda": [1.0],
-                             "reg_alpha": [0.01], "gamma": [0.0], "subsample": [0.8], "colsample": [0.8]},
-    "leafwise_boosting": {"n_estimators": [5], "learning_rate": [0.3], "num_leaves": [7], "max_depth": [3],
-                          "min_child_samples": [20], "subsample": [1.0]},
-    "nearest_neighbours": {"k": [5, 15], "weights": ["uniform"], "metric": ["euclidean"]},
-}
-
-# Full search grids for long tuning runs.
-REFERENCE_GRIDS = {
+# Families tuned over a whole grid.
+GRIDS = {
     "logistic_regression": {"C": [0.001, 0.01, 0.1, 1, 10]},
     "decision_tree": {"criterion": ["gini", "entropy"], "max_depth": [3, 4, 5, 6, 8, 10, None],
                       "min_samples_split": [2, 10, 25, 50], "min_samples_leaf": [10, 20, 50, 100],
@@ -57,8 +42,8 @@ REFERENCE_GRIDS = {
     "nearest_neighbours": {"k": [5, 11, 15, 21, 25], "weights": ["uniform", "distance"],
                            "metric": ["manhattan", "euclidean"]},
 }
-# Full Bayesian search spaces (thirty trials each) for long tuning runs.
-REFERENCE_SPACES = {
+# Families tuned by thirty trials of a model-based search.
+SPACES = {
     "random_forest": {"n_estimators": TU.Dim("int", 100, 500), "max_depth": TU.Dim("int", 5, 50),
                       "min_samples_split": TU.Dim("int", 2, 20), "min_samples_leaf": TU.Dim("int", 1, 10),
                       "max_features": TU.Dim("cat", choices=("sqrt", "log2"))},
@@ -67,14 +52,8 @@ REFERENCE_SPACES = {
                              "colsample": TU.Dim("real", 0.6, 1.0), "gamma": TU.Dim("real", 0.0, 0.5),
                              "reg_alpha": TU.Dim("log", 0.01, 1.0), "reg_lambda": TU.Dim("log", 1.0, 10.0)},
 }
-
-# How each family weights the classes: balanced, positive-class weight, or none.
-WEIGHTING = {
-    "logistic_regression": "balanced", "decision_tree": "param", "random_forest": "balanced",
-    "gradient_boosting": None, "regularized_boosting": "positive", "leafwise_boosting": "balanced",
-    "nearest_neighbours": None,
-}
 LABEL = S.LABEL
+TRAINED = "model string, feature_set int, params string, average_precision double, model_path string"
 
 
 @dataclass
@@ -102,128 +81,75 @@ def class_weight_columns(rows: DataFrame, counts: dict[int, int] | None = None)
 def model_data(spark: SparkSession, folder: str, n: int, outer: int = 5, folds: bool = True) -> ModelData:
     """Processed rows of set ``n``: search rows (train + validation) with class
     weights and, when ``folds``, outer and 3-fold assignments; test rows apart."""
+    shared_dir(spark)  # names the checkpoint folder
     bundle = build_bundle(load_accounts(spark, folder), n)
     feats = bundle_columns(bundle.model)
-    rows = bundle.rows.cache()
+    rows = bundle.rows.checkpoint()
     search = SM.union_train_val(rows)
     counts = SM.class_counts(search, LABEL)
     if folds:
         search = SM.stratified_folds(search, outer, salt="outer", counts=counts).withColumnRenamed("fold", "outer_fold")
         search = SM.stratified_folds(search, 3, salt="final", counts=counts).withColumnRenamed("fold", "cv_fold")
-    search = class_weight_columns(search, counts).cache()
-    test = rows.filter(F.col("split") == "test").cache()
+    search = class_weight_columns(search, counts).checkpoint()
+    test = rows.filter(F.col("split") == "test")
     return ModelData(search, test, feats, n, bundle)
 
 
-def weight_for(family: str, params: dict) -> str | None:
-    mode = WEIGHTING[family]
-    if mode == "param":
-        return "w_bal" if params.get("class_weight") == "balanced" else None
-    return {"balanced": "w_bal", "positive": "w_pos", None: None}[mode]
+def weight_for(family: str, params: Mapping) -> str | None:
+    return {"balanced": "w_bal", "positive": "w_pos", None: None}[SE.weighting(family, params)]
 
 
-def fit_family(family: str, rows: DataFrame, feats, params: dict):
+def fit_family(family: str, rows: DataFrame, feats: Sequence[str], params: Mapping):
     """Fit one family with its class weighting on rows carrying w_bal / w_pos."""
-    p = {k: v for k, v in params.items() if k != "class_weight"}
-    return TU.fit(family, rows, feats, LABEL, p, weight_for(family, params))
-
-
-
-def _cv_newton(rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
-    """Cross-validated logistic grid: all (candidate, fold) fits in one batched
-    Newton run, all held-out scores in one evaluation job."""
-    cands = TU.expand_grid(grid)
-    fits = [(F.col(fold_col) != f, float(p.get("C", 1.0))) for p in cands for f in range(k)]
-    betas = newton_logistic_batch(rows, feats, LABEL, weight_for("logistic_regression", {}), fits)
-    pairs = [(LogisticModel(featuresCols=list(feats), coefficients=json.dumps([float(b) for b in betas[i * k + f]])),
-              rows.filter(F.col(fold_col) == f)) for i in range(len(cands)) for f in range(k)]
-    scores = TU.fold_scores(pairs, LABEL)
-    trials = [TU.Trial(i, p, float(np.mean(scores[i * k:(i + 1) * k]))) for i, p in enumerate(cands)]
-    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
-    return trials, best.params
-
-
-def _cv(family: str, rows: DataFrame, feats, grid: dict, fold_col: str, k: int):
-    if family == "logistic_regression" and len(feats) <= FA.NEWTON_MAX_FEATURES:
-        return _cv_newton(rows, feats, grid, fold_col, k)
-    trials = []
-    for i, p in enumerate(TU.expand_grid(grid)):
-        pairs = [(fit_family(family, rows.filter(F.col(fold_col) != f), feats, p), rows.filter(F.col(fold_col) == f))
-                 for f in range(k)]
-        trials.append(TU.Trial(i, p, float(np.mean(TU.fold_scores(pairs, LABEL)))))
-    best = max(trials, key=lambda t: (t.score if not math.isnan(t.score) else -math.inf, -t.candidate))
-    return trials, best.params
-
-
-def tune_andfit_family(data: ModelData, family: str, grid: dict | None = None):
-    """Grid search over 3 folds of all search rows, then refit the best."""
-    grid = grid or PRESETS[family]
-    trials, best = _cv(family, data.search, data.features, grid, "cv_fold", 3)
-    return trials, best, fit_family(family, data.search, data.features, best)
-
-
-def _nested_newton(data: ModelData, grid: dict, outer: int, inner: int) -> list[dict]:
-    """Nested logistic search in two batched Newton runs: every (outer fold,
-    candidate, inner fold) fit at once, then every outer fold's refit."""
-    feats, weight = data.features, weight_for("logistic_regression", {})
-    cands = TU.expand_grid(grid)
-    outer_df, inner_df = SM.nested_folds(data.search.drop("outer_fold", "cv_fold"), outer, inner)
-    # many fold views of these tables are stacked below: cut their lineage first
-    shared_dir(data.search.sparkSession)
-    outer_df = outer_df.checkpoint(eager=True)
-    inner_df = inner_df.checkpoint(eager=True)
-    keys = [(o, c, i) for o in range(outer) for c in range(len(cands)) for i in range(inner)]
-    fits = [((F.col("outer_fold") == o) & (F.col("inner_fold") != i), float(cands[c].get("C", 1.0))) for o, c, i in keys]
-    betas = newton_logistic_batch(inner_df, feats, LABEL, weight, fits)
-
-    def model(beta):
-        return LogisticModel(featuresCols=list(feats), coefficients=json.dumps([float(b) for b in beta]))
-
-    scores = TU.fold_scores([(model(b), inner_df.filter((F.col("outer_fold") == o) & (F.col("inner_fold") == i)))
-                             for b, (o, c, i) in zip(betas, keys)], LABEL)
-    best = {}
-    for o in range(outer):
-        means = [float(np.mean([scores[keys.index((o, c, i))] for i in range(inner)])) for c in range(len(cands))]
-        best[o] = max(range(len(cands)), key=lambda c: (means[c] if not math.isnan(means[c]) else -math.inf, -c))
-    refit = newton_logistic_batch(outer_df, feats, LABEL, weight,
-                                  [(F.col("outer_fold") != o, float(cands[best[o]].get("C", 1.0))) for o in range(outer)])
-    held = TU.fold_scores([(model(refit[o]), outer_df.filter(F.col("outer_fold") == o)) for o in range(outer)], LABEL)
-    return [{"outer_fold": o, "params": cands[best[o]], "average_precision": held[o]} for o in range(outer)]
-
-
-def nested(data: ModelData, family: str, grid: dict | None = None, outer: int = 5, inner: int = 3) -> list[dict]:
-    """Per outer fold: the grid search's winner on the outer training rows and
+    p, weight = {k: v for k, v in params.items() if k != "class_weight"}, weight_for(family, params)
+    if family == "logistic_regression":
+        p["_weight_sum"] = rows.agg(F.sum(weight)).first()[0]
+    return FA.estimator(family, feats, LABEL, p, weight).fit(rows)
+
+
+def fold_splits(column: str, folds: int) -> list:
+    """Teach on all folds but one and score that one, for each."""
+    return [(F.col(column) != f, F.col(column) == f) for f in range(folds)]
+
+
+def tune(data: ModelData, family: str, grid: Mapping | None = None) -> list[TU.Trial]:
+    """All trials of the family's search over three folds of the search rows."""
+    splits = fold_splits("cv_fold", 3)
+    if grid is None and family in SPACES:
+        return TU.bayes_search(family, data.search, data.features, LABEL, SPACES[family], splits)
+    return TU.grid_search(family, data.search, data.features, LABEL, grid or GRIDS[family], splits)
+
+
+def nested(data: ModelData, family: str, grid: Mapping | None = None, outer: int = 5, inner: int = 3) -> list[dict]:
+    """Per outer fold: the winner of the whole grid on the outer training rows, and
     its average precision on the held-out fold."""
-    grid = grid or PRESETS[family]
-    if family == "logistic_regression" and len(data.features) <= FA.NEWTON_MAX_FEATURES:
-        return _nested_newton(data, grid, outer, inner)
-    out = []
-    for o in range(outer):
-        train = data.search.filter(F.col("outer_fold") != o)
-        train = SM.stratified_folds(train.drop("cv_fold"), inner, salt=f"inner{o}").withColumnRenamed("fold", "inner_fold")
-        _, best = _cv(family, train, data.features, grid, "inner_fold", inner)
-        model = fit_family(family, train, data.features, best)
-        score = TU.average_precision(model, data.search.filter(F.col("outer_fold") == o), LABEL)
-        out.append({"outer_fold": o, "params": best, "average_precision": score})
-    return out
-
-
-def _trial_frame(spark, family, n, trials):
-    return TU.trials_frame(spark, trials, {"model": family, "feature_set": n})
-
-
-def family_search(spark: SparkSession, folder: str, family: str, n: int = 44) -> DataFrame:
-    """Trial table of one family's grid search on set ``n``, with the refit
-    model saved; the best row carries its path."""
+    grid = grid or GRIDS[family]
+    outer_df, inner_df = SM.nested_folds(data.search.drop("outer_fold", "cv_fold"), outer, inner)
+    own = inner_df.groupBy(S.ID).agg(F.map_from_entries(F.collect_list(F.struct("outer_fold", "inner_fold"))).alias("inner"))
+    rows = outer_df.join(own, S.ID).checkpoint()
+    fold = lambda o: F.col("inner")[o]
+    splits = [(fold(o) != i, fold(o) == i) for o in range(outer) for i in range(inner)]
+    candidates = TU.expand_grid(grid)
+    scores = SE.cross_validated(rows, data.features, LABEL, family, candidates, splits)
+    means = scores.reshape(len(candidates), outer, inner).mean(axis=2)
+    winners = [TU.best_of([TU.Trial(c, p, means[c, o]) for c, p in enumerate(candidates)]).params for o in range(outer)]
+    held = SE.cross_validated(rows, data.features, LABEL, family, winners, fold_splits("outer_fold", outer))
+    return [{"outer_fold": o, "params": p, "average_precision": float(held[o, o])} for o, p in enumerate(winners)]
+
+
+def family_search(spark: SparkSession, folder: str, family: str, n: int = 44, grid: Mapping | None = None) -> DataFrame:
+    """Every trial of one family's search on set ``n``; the best is fitted again on all
+    search rows and saved, and its row carries the path."""
     data = model_data(spark, folder, n)
-    trials, best, model = tune_andfit_family(data, family)
+    trials = tune(data, family, grid)
     path = run_dir(spark, f"model_{family}_{n}")
-    FA.save_model(model, path)
-    df = _trial_frame(spark, family, n, trials)
+    FA.save_model(fit_family(family, data.search, data.features, TU.best_of(trials).params), path)
+    df = TU.trials_frame(spark, trials, {"model": family, "feature_set": n})
     return df.withColumn("model_path", F.when(F.col("is_best"), F.lit(path)))
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """1,792 trees limited and pruned in different ways."""
     return family_search(spark, folder, "decision_tree")
 
 
@@ -246,33 +172,19 @@ def leafwise_boosting(spark: SparkSession, folder: str) -> DataFrame:
 def grid_search(spark: SparkSession, folder: str, family: str = "logistic_regression", n: int = 3) -> DataFrame:
     """Every candidate's mean average precision over 3 stratified folds; the
     best is refit on all search rows."""
-    return family_search(spark, folder, family, n)
-
-
-# A compact space over all four dimension kinds for the registered search.
-BAYES_SPACE = {
-    "max_depth": TU.Dim("int", 2, 8),
-    "min_samples_leaf": TU.Dim("int", 1, 60),
-    "max_bins": TU.Dim("cat", choices=(16, 32, 64)),
-    "min_info_gain": TU.Dim("log", 1e-6, 1e-2),
-}
+    return family_search(spark, folder, family, n, GRIDS[family])
 
 
-def bayes_search(spark: SparkSession, folder: str, family: str = "decision_tree", n: int = 3, n_iter: int = 30) -> DataFrame:
-    """Thirty sequential trials, each a 3-fold cross-validation."""
-    data = model_data(spark, folder, n)
-    space = BAYES_SPACE if family == "decision_tree" else REFERENCE_SPACES[family]
-    fixed = {"class_weight": "balanced"} if family == "decision_tree" else {}
-    trials, _ = TU.bayes_search(family, data.search, data.features, LABEL, space, weight_for(family, fixed),
-                                "cv_fold", 3, n_iter, fixed=fixed)
-    return _trial_frame(spark, family, n, trials)
+def bayes_search(spark: SparkSession, folder: str, family: str = "regularized_boosting", n: int = 3) -> DataFrame:
+    """Thirty trials over integer, real, log-uniform and categorical ranges, each a
+    3-fold cross-validation; the best is refit on all search rows."""
+    return family_search(spark, folder, family, n)
 
 
 def nested_cv(spark: SparkSession, folder: str, family: str = "logistic_regression", n: int = 3) -> DataFrame:
     """Five outer folds, each running the whole grid search inside; reports each
     fold's winner and held-out AP with the mean and population std."""
-    data = model_data(spark, folder, n)
-    res = nested(data, family)
+    res = nested(model_data(spark, folder, n), family)
     scores = [r["average_precision"] for r in res]
     rows = [(r["outer_fold"], json.dumps(r["params"], sort_keys=True), r["average_precision"]) for r in res]
     df = spark.createDataFrame(rows, "outer_fold int, params string, average_precision double")
@@ -293,11 +205,10 @@ def train_model_family(spark: SparkSession, folder: str, family: str = "logistic
         data = model_data(spark, folder, n)
         for r in nested(data, family):
             rows.append((n, f"outer_{r['outer_fold']}", json.dumps(r["params"], sort_keys=True), r["average_precision"], None))
-        trials, best, model = tune_andfit_family(data, family)
+        best = TU.best_of(tune(data, family))
         path = f"{base}/{family}_{n}"
-        FA.save_model(model, path)
-        score = max(t.score for t in trials)
-        rows.append((n, "final", json.dumps(best, sort_keys=True), score, path))
+        FA.save_model(fit_family(family, data.search, data.features, best.params), path)
+        rows.append((n, "final", json.dumps(best.params, sort_keys=True), best.score, path))
     df = spark.createDataFrame(rows, "feature_set int, stage string, params string, average_precision double, model_path string")
     return df.select(F.lit(family).alias("model"), "*")
 
@@ -314,77 +225,87 @@ def logistic_regression(spark: SparkSession, folder: str, c: float = 1.0) -> Dat
 def knn_classify(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Default estimates for unlabelled accounts from their k nearest labelled
     accounts on the standardised three inputs."""
-    z = standardised_inputs(load_accounts(spark, folder)).cache()
+    z = standardised_inputs(load_accounts(spark, folder))
     train = z.filter(F.col(LABEL).isNotNull())
     queries = z.filter(F.col(LABEL).isNull())
     out = NB.classify(train, queries, RULE_INPUTS, k=k, label=LABEL)
     return out.select("id", "probability", "prediction", "nearest_id", "nearest_distance")
 
 
-def _default_params(family: str) -> dict:
-    return {k: v[0] for k, v in PRESETS[family].items()}
+def train_models(spark: SparkSession, folder: str, sets: Sequence[int] = (3, 18, 44), families: Sequence[str] = tuple(FA.FAMILIES),
+                 params: Mapping[str, Mapping] | None = None, out: str | None = None) -> DataFrame:
+    """Tune, fit and save every family on every feature set.
 
-
-def predict_models(spark: SparkSession, folder: str, sets: tuple[int, ...] = (3, 18, 44),
-                   families: tuple[str, ...] = tuple(FA.FAMILIES)) -> DataFrame:
-    """Held-out predictions of every family on every feature set, fitted with
-    the first preset candidate on the search rows, plus the default scorecard
-    on set 3: the layout of the prediction table."""
-    parts = []
+    Families named in ``params`` are fitted with these parameters instead of a search.
+    Returns one row per saved model: ``model, feature_set, params, average_precision,
+    model_path``.
+    """
+    base, rows = out or run_dir(spark, "models"), []
     for n in sets:
         data = model_data(spark, folder, n)
         for family in families:
-            model = fit_family(family, data.search, data.features, _default_params(family))
-            parts.append(TU.predictions(model, data.test, n, family, label=LABEL))
+            fixed = (params or {}).get(family)
+            best = TU.Trial(0, dict(fixed), None) if fixed is not None else TU.best_of(tune(data, family))
+            path = f"{base}/{family}_{n}"
+            FA.save_model(fit_family(family, data.search, data.features, best.params), path)
+            rows.append((family, n, json.dumps(best.params, sort_keys=True), best.score, path))
+    return spark.createDataFrame(rows, TRAINED)
+
+
+def predict_models(spark: SparkSession, folder: str, models: DataFrame) -> DataFrame:
+    """Predictions of every saved model on the test rows, and of the default scorecard
+    on set 3: the layout of the prediction table.
+
+    ``models`` is what ``train_models`` returned; nothing is fitted here.
+    """
+    parts = []
+    saved = models.collect()
+    for n in sorted({m["feature_set"] for m in saved}):
+        test = model_data(spark, folder, n, folds=False).test
+        for m in (m for m in saved if m["feature_set"] == n):
+            parts.append(TU.predictions(FA.load_model(m["model"], m["model_path"]), test, n, m["model"], label=LABEL))
         if n == 3:
-            scored = ScorecardModel().transform(data.test)
-            parts.append(scored.select(
+            parts.append(ScorecardModel().transform(test).select(
                 F.lit(3).alias("feature_set"), F.lit("scorecard").alias("model"), F.col("id").alias("account_id"),
                 F.col(LABEL).cast("int").alias("label"), F.col("prediction").cast("int"),
                 F.lit(None).cast("double").alias("probability")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def model_roundtrip(spark: SparkSession, folder: str, n: int = 3, families: tuple[str, ...] = tuple(FA.FAMILIES)) -> DataFrame:
-    """Fit, save, reload and rescore each family; reports whether the reloaded
-    model scores the test rows exactly as before."""
-    data = model_data(spark, folder, n)
-    base = run_dir(spark, "roundtrip")
-    rows = []
-    for family in families:
-        model = fit_family(family, data.search, data.features, _default_params(family))
-        path = f"{base}/{family}_{n}"
-        FA.save_model(model, path)
-        again = FA.load_model(family, path)
-        a = TU.predictions(model, data.test, n, family, label=LABEL).select("account_id", F.col("probability").alias("a"), F.col("prediction").alias("pa"))
-        b = TU.predictions(again, data.test, n, family, label=LABEL).select("account_id", F.col("probability").alias("b"), F.col("prediction").alias("pb"))
-        cmp = a.join(b, "account_id", "full").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~(F.col("a").eqNullSafe(F.col("b")) & F.col("pa").eqNullSafe(F.col("pb")))).alias("differing"),
-        ).collect()[0]
-        rows.append((family, n, path, int(cmp["rows"]), int(cmp["differing"]), cmp["differing"] == 0))
-    return spark.createDataFrame(rows, "model string, feature_set int, model_path string, rows long, differing long, identical boolean")
+def model_roundtrip(spark: SparkSession, folder: str, sets: Sequence[int] = (3, 18, 44), families: Sequence[str] = tuple(FA.FAMILIES),
+                    params: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """Fit, save, reload and rescore each family on each feature set; reports whether the
+    reloaded model scores the test rows exactly as before."""
+    base, checks, paths = run_dir(spark, "roundtrip"), [], []
+    for n in sets:
+        data = model_data(spark, folder, n, folds=False)
+        for family in families:
+            model = fit_family(family, data.search, data.features, (params or {}).get(family, {}))
+            path = f"{base}/{family}_{n}"
+            FA.save_model(model, path)
+            paths.append((family, n, path))
+            score = lambda m, side: TU.predictions(m, data.test, n, family, label=LABEL).select(
+                "model", "feature_set", "account_id", F.struct("probability", "prediction").alias(side))
+            checks.append(score(model, "before").join(score(FA.load_model(family, path), "after"), ["model", "feature_set", "account_id"], "full"))
+    counted = reduce(DataFrame.unionByName, checks).groupBy("model", "feature_set").agg(
+        F.count("*").alias("rows"), F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("differing"))
+    saved = spark.createDataFrame(paths, "model string, feature_set int, model_path string")
+    return saved.join(counted, ["model", "feature_set"]).withColumn("identical", F.col("differing") == 0)
 
 
 def top_importances(spark: SparkSession, folder: str, n: int = 44, top: int = 10) -> DataFrame:
-    """Ten most important inputs of the tree, forest and depth-wise boosted
-    models: normalised impurity decrease, or mean split gain for the booster."""
-    data = model_data(spark, folder, n)
+    """Ten most important inputs of the tuned tree, forest and boosted models: their
+    share of all gains, or of the mean gains of a split for the booster."""
+    kinds = {"decision_tree": "total_gain", "random_forest": "total_gain", "regularized_boosting": "mean_gain"}
     rows = []
-    for family in ("decision_tree", "random_forest", "regularized_boosting"):
-        model = fit_family(family, data.search, data.features, _default_params(family))
-        if family == "regularized_boosting":
-            imp = model.importances("mean_gain")
-        else:
-            vec = model.stages[1].featureImportances.toArray()
-            imp = dict(zip(data.features, vec.tolist()))
-        ranked = sorted(imp.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
-        rows += [(family, n, i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
+    for m in train_models(spark, folder, (n,), tuple(kinds)).collect():
+        shares = FA.load_model(m["model"], m["model_path"]).importances(kinds[m["model"]])
+        ranked = sorted(shares.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
+        rows += [(m["model"], n, i, f, float(v)) for i, (f, v) in enumerate(ranked, 1)]
     return spark.createDataFrame(rows, "model string, feature_set int, rank int, feature string, importance double")
 
 
-def full_training_run(spark: SparkSession, folder: str, sets: tuple[int, ...] = (3, 18, 44)) -> DataFrame:
-    """Prepare each feature set, fit every family on it, predict the test split
-    and rank the models per set."""
-    preds = predict_models(spark, folder, sets)
-    return compare_predictions(preds.cache())
+def full_training_run(spark: SparkSession, folder: str, sets: Sequence[int] = (3, 18, 44)) -> DataFrame:
+    """Prepare each feature set, tune and save every family on it, predict the test split
+    with the saved models and rank them per set."""
+    return compare_predictions(predict_models(spark, folder, train_models(spark, folder, sets)).checkpoint())

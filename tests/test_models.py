@@ -3,6 +3,8 @@ limits, quality above the base rate and exact save/load round trips."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,8 @@ from credora import schema as S
 from credora.models import boosting as B
 from credora.models import families as FA
 from credora.models import neighbours as NB
+from credora.models import search as SE
+from credora.models import trees as T
 from credora.models import tuning as TU
 from credora.plans import training as TRN
 from credora.plans.profile import ACCOUNTS_SQL
@@ -115,22 +119,107 @@ def test_booster_limits_quality_and_roundtrip(spark, medium):
 
 @pytest.mark.parametrize("family", FA.FAMILIES)
 def test_family_roundtrip_scores_identically(spark, small, family):
-    out = TRN.model_roundtrip(spark, small, n=3, families=(family,)).collect()[0]
+    out = TRN.model_roundtrip(spark, small, sets=(3,), families=(family,)).collect()[0]
+    assert out.identical and out.rows > 0
+
+
+@pytest.mark.parametrize("family", FA.GROWTH)
+def test_wide_models_roundtrip(spark, small, family):
+    """Set 44, with models too large for a column expression among them."""
+    out = TRN.model_roundtrip(spark, small, sets=(44,), families=(family,)).collect()[0]
     assert out.identical and out.rows > 0
 
 
 def test_bayes_proposals_repeat():
-    space = TRN.BAYES_SPACE
-    hist = [({"max_depth": 3, "min_samples_leaf": 5, "max_bins": 32, "min_info_gain": 1e-4}, 0.3 + i / 100)
-            for i in range(12)]
-    a = TU.propose(space, hist, np.random.default_rng(1))
-    b = TU.propose(space, hist, np.random.default_rng(1))
+    space = TRN.SPACES["regularized_boosting"]
+    rng = np.random.default_rng(0)
+    hist = [({n: d.from_unit(rng.random()) for n, d in space.items()}, 0.3 + i / 100) for i in range(12)]
+    a, b = (TU.propose(space, hist, np.random.default_rng(1)) for _ in range(2))
     assert a == b and set(a) == set(space)
-    assert 2 <= a["max_depth"] <= 8 and a["max_bins"] in (16, 32, 64) and 1e-6 <= a["min_info_gain"] <= 1e-2
+    assert 3 <= a["max_depth"] <= 8 and 0.01 <= a["learning_rate"] <= 0.2 and 0.0 <= a["gamma"] <= 0.5
 
 
-def test_predictions_layout(spark, small):
-    preds = TRN.predict_models(spark, small, sets=(3,), families=("logistic_regression", "decision_tree"))
+def test_predictions_come_from_saved_models(spark, small):
+    models = TRN.train_models(spark, small, sets=(3,), families=("logistic_regression", "decision_tree"))
+    preds = TRN.predict_models(spark, small, models)
     assert preds.columns == ["feature_set", "model", "account_id", "label", "prediction", "probability"]
     per = {r.model: r["count"] for r in preds.groupBy("model").count().collect()}
     assert set(per) == {"logistic_regression", "decision_tree", "scorecard"} and len(set(per.values())) == 1
+
+
+def made_up_rows(n=600, seed=3):
+    """Invented inputs with few distinct values in one column, and a noisy label."""
+    rng = np.random.default_rng(seed)
+    x = np.column_stack([rng.normal(size=n), rng.integers(0, 4, n), rng.normal(size=n)])
+    return x, (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=n) > 1).astype(float)
+
+
+def test_largest_gain_splits_first():
+    x, y = made_up_rows()
+    data = T.binned(x, [np.unique(np.quantile(c, np.arange(1, 16) / 16)) for c in x.T])
+    every, none = np.arange(len(y)), np.zeros(0, dtype=int)
+    rule = T.Rule(worth="gini", min_leaf=5)
+    whole, _ = T.grow(data, -y, np.ones(len(y)), every, none, rule)
+    for leaves in (2, 5, 9):
+        tree, held = T.grow(data, -y, np.ones(len(y)), every, none, replace(rule, max_leaves=leaves))
+        open_nodes, expected = [0], []
+        for _ in range(leaves - 1):
+            best = max(open_nodes, key=lambda k: whole.gain[k])
+            open_nodes.remove(best)
+            open_nodes += [whole.left[best], whole.right[best]]
+            expected.append(whole.gain[best])
+        assert len(held) == leaves and sorted(g for g in tree.gain if g) == pytest.approx(sorted(expected))
+
+
+def test_pruning_matches_weakest_links():
+    """Each step removes the branch that lowers impurity least per leaf, as long as that is at most alpha."""
+    x, y = made_up_rows(300)
+    data = T.binned(x, [np.unique(np.quantile(c, np.arange(1, 32) / 32)) for c in x.T])
+    tree, _ = T.grow(data, -y, np.ones(len(y)), np.arange(len(y)), np.zeros(0, dtype=int), T.Rule(worth="gini", min_leaf=3))
+
+    def risk(k):
+        p = -tree.stats[k][0] / tree.stats[k][1]
+        return 2 * p * (1 - p) * tree.stats[k][1] / len(y)
+
+    for alpha in (0.0005, 0.002, 0.01, 0.2):
+        ends = {k for k, f in enumerate(tree.feature) if f < 0}
+
+        def leaves(k):
+            return [k] if k in ends else leaves(tree.left[k]) + leaves(tree.right[k])
+
+        while 0 not in ends:
+            inner, todo = [], [0]
+            while todo:
+                k = todo.pop()
+                if k not in ends:
+                    inner.append(k)
+                    todo += [tree.left[k], tree.right[k]]
+            links = {k: (risk(k) - sum(map(risk, leaves(k)))) / (len(leaves(k)) - 1) for k in inner}
+            weakest = min(links, key=links.get)
+            if links[weakest] > alpha + 1e-12:
+                break
+            ends.add(weakest)
+        leaf = T.leaves_within(tree, alpha=alpha)
+        assert set(leaves(0)) == set(leaf.tolist()) & {k for k in range(len(leaf)) if leaf[k] == k and (tree.feature[k] < 0 or leaf[tree.left[k]] == k)}
+
+
+def test_shared_fits_score_like_separate_ones(spark, small):
+    data = TRN.model_data(spark, small, 18)
+    splits = TRN.fold_splits("cv_fold", 3)
+    grids = {
+        "leafwise_boosting": {"n_estimators": [3, 8], "num_leaves": [4, 9], "subsample": [0.8]},
+        "regularized_boosting": {"n_estimators": [2, 5], "colsample": [0.7]}, "random_forest": {"n_estimators": [2, 6]},
+        "decision_tree": {"max_depth": [2, None], "min_samples_split": [2, 60], "min_samples_leaf": [5], "ccp_alpha": [0.0, 0.004], "criterion": ["gini", "entropy"]},
+        "nearest_neighbours": {"k": [3, 9], "weights": ["uniform", "distance"], "metric": ["manhattan"]},
+    }
+    for family, grid in grids.items():
+        candidates = TU.expand_grid(grid)
+        together = SE.cross_validated(data.search, data.features, TRN.LABEL, family, candidates, splits)
+        for i in (0, len(candidates) - 1):
+            alone = SE.cross_validated(data.search, data.features, TRN.LABEL, family, [candidates[i]], splits)
+            assert np.allclose(together[i], alone[0])
+
+
+def test_unknown_parameters_are_refused():
+    with pytest.raises(TypeError):
+        FA.ensemble_params("random_forest", {"min_sample_split": 3})

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credora.plans import scoring as SC
+from credora.session import run_dir
 from credora.sources.tables import read_requests
 from conftest import compare_sql
 
@@ -33,7 +34,14 @@ def feed(spark, small):
 
 @pytest.fixture(scope="module")
 def serving(spark, small):
-    return SC.train_serving_model(spark, small)
+    path = run_dir(spark, "test-serving")
+    grid = {"n_estimators": [5, 10], "learning_rate": [0.1], "num_leaves": [7], "max_depth": [4, -1], "subsample": [0.8]}
+    trials = SC.train_serving_model(spark, small, path, grid).collect()
+    chosen = [t for t in trials if t.selected]
+    assert len(trials) == 4 and len(chosen) == 1
+    assert chosen[0].cv_average_precision == max(t.cv_average_precision for t in trials)
+    assert [t.test_average_precision is None for t in trials] == [not t.selected for t in trials]
+    return path
 
 
 def test_stream_features_match_sql(spark, small, feed):
@@ -42,14 +50,13 @@ def test_stream_features_match_sql(spark, small, feed):
 
 
 def test_stream_equals_batch_across_restarts(spark, small, feed, serving):
-    model, pre = serving
-    batch = SC.score_request_batch(spark, small, model, pre)
+    batch = SC.score_request_batch(spark, small, serving)
     base = tempfile.mkdtemp(prefix="credora-stream-")
     out, ckpt = f"{base}/table", f"{base}/checkpoint"
     for i in range(4):
         os.makedirs(f"{base}/src", exist_ok=True)
         os.symlink(f"{feed}/part{i}", f"{base}/src/part{i}")
-        SC.score_request_stream(spark, small, model, pre, source=f"{base}/src/*", out=out, checkpoint=ckpt,
+        SC.score_request_stream(spark, small, serving, source=f"{base}/src/*", out=out, checkpoint=ckpt,
                                 files_per_batch=1)
     streamed = spark.read.parquet(out)
     assert streamed.count() == streamed.select("request_id").distinct().count() == batch.count()
@@ -57,8 +64,7 @@ def test_stream_equals_batch_across_restarts(spark, small, feed, serving):
 
 
 def test_batch_scores_are_well_formed(spark, small, serving):
-    model, pre = serving
-    out = SC.score_request_batch(spark, small, model, pre).toPandas()
+    out = SC.score_request_batch(spark, small, serving).toPandas()
     ok = out[out.error.isna()]
     assert ok.probability.between(0, 1).all()
     high = ok.probability >= ok.threshold_used
@@ -69,9 +75,13 @@ def test_batch_scores_are_well_formed(spark, small, serving):
 
 
 def test_scoring_plan_has_no_python_or_shuffle(spark, small, serving):
-    from credora.operators.scoring import ServingModel, score_requests
+    from credora.operators.scoring import score_requests
 
-    model, pre = serving
-    s = ServingModel.load(model, pre)
+    s = SC.load_serving_model(serving)
     plan = score_requests(read_requests(spark, small), s)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_scoring_needs_a_saved_model(spark, small):
+    with pytest.raises(FileNotFoundError, match="train_serving_model"):
+        SC.score_request_batch(spark, small, run_dir(spark, "nothing-saved"))
