@@ -24,7 +24,7 @@ REPEATED, UNSETTLED, FIRST_OF_BUCKET, LAST_OF_BUCKET = range(4)
 SORTED = f"bucket int, state int, {repeats.ROWS}"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, batch_rows: int | None = None) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that starts earlier.
 
     ``docs`` holds ``doc_id`` and ``text``; other columns are ignored. Earlier
@@ -33,16 +33,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     kept_sha256, kept``, one row per input row. Null texts count as empty, a
     null id comes before all others. Rows that repeat both id and text are one
     document and keep the same bytes; rows that share only the id are compared
-    in the order of ``tag``, a hash of their text.
+    in the order of ``tag``, a hash of their text. ``batch_rows`` bounds how many
+    documents a Python worker reads at once, where memory is short.
     """
-    return remove_earlier(docs, repeats.Units(window=length, pick=max(3, 2 * length // 5)))
+    return remove_earlier(docs, repeats.Units(window=length, pick=max(3, 2 * length // 5)), batch_rows)
 
 
-def remove_earlier(docs: DataFrame, units: repeats.Units) -> DataFrame:
+def remove_earlier(docs: DataFrame, units: repeats.Units, batch_rows: int | None = None) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    runs = stored(sorted_buckets(repeats.all_runs(docs, units), whole_runs=True), "suffix-runs")
+    runs = stored(sorted_buckets(repeats.all_runs(docs, units), whole_runs=True), "suffix-runs", batch_rows)
     unsettled = runs.filter(F.col("state") == UNSETTLED)
-    single = stored(sorted_buckets(repeats.single_windows(docs, unsettled, units)), "suffix-windows")
+    single = stored(sorted_buckets(repeats.single_windows(docs, unsettled, units)), "suffix-windows", batch_rows)
     found = runs.unionByName(single).filter(F.col("state") == REPEATED).select("id", "tag", "place")
     return repeats.without_repeats(docs, found.unionByName(across_borders(single)), units)
 
