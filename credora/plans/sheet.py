@@ -14,7 +14,7 @@ from credora.operators import profile as P
 from credora.plans.features import features_sql
 from credora.session import run_dir
 from credora.sources import sheet as SH
-from credora.sources.tables import read_sheet
+from credora.sources.tables import read_sheet, table_path
 
 
 def read_coded_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +48,20 @@ def prepare_feature_table(spark: SparkSession, folder: str, out: str | None = No
     return write_table(add_features(typed, TRAINING), out or run_dir(spark, "feature_table"))
 
 
+def refresh_account_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the account table up to date with newly exported sheets.
+
+    Writes the new table to ``<out>/accounts.parquet`` and the sheet rows that could not be
+    used, with the reason, to ``<out>/set_aside.parquet`` (default: a new folder under the
+    shared one). The stored table stays as it is. Returns the new one.
+    """
+    path = out or run_dir(spark, "account_refresh")
+    stored = spark.read.schema(S.ACCOUNTS_SCHEMA).parquet(table_path(folder, "accounts"))
+    sheet = read_sheet(spark, folder)
+    write_table(SH.unusable_rows(sheet), table_path(path, "set_aside"))
+    return write_table(SH.merge_exports(stored, sheet), table_path(path, "accounts"))
+
+
 def profile_account_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end profile of the exports as one long report table.
 
@@ -133,6 +147,15 @@ TYPED_SHEET_SQL = (
 
 LOAD_ACCOUNT_SHEET_SQL = TYPED_SHEET_SQL
 
+REFRESH_ACCOUNT_TABLE_SQL = f"""
+WITH e AS (
+    SELECT {', '.join(S.ACCOUNT_COLUMNS)} FROM ({TYPED_SHEET_SQL}) WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file COLLATE "binary" DESC, line_no DESC) = 1)
+SELECT * FROM e
+UNION ALL
+(SELECT DISTINCT ON (id) {', '.join(S.ACCOUNT_COLUMNS)} FROM accounts WHERE id NOT IN (SELECT id FROM e))
+"""
+
 PREPARE_FEATURE_TABLE_SQL = f"WITH t AS ({TYPED_SHEET_SQL}) SELECT *, {features_sql(TRAINING)} FROM t"
 
 DESCRIBE_SHEET_CELLS_SQL = f"WITH r AS ({READ_CODED_TABLE_SQL}), l AS (" + " UNION ALL ".join(

@@ -53,17 +53,48 @@ def parse_integer(c: Column | str) -> Column:
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("long"))
 
 
-def typed_accounts(sheet: DataFrame) -> DataFrame:
-    """Name rows dropped, codes renamed, numbers parsed, unlabelled rows dropped.
+def typed_cells() -> dict[str, Column]:
+    """Account columns read from the cells of a data row.
 
     Integer columns take the number truncated toward zero (``1.0`` gives 1).
-    Repeated exports of an account are kept: nothing is deduplicated.
     """
-    cols = [F.col("source_file"), F.col("line_no"), parse_integer("c0").alias(S.ID)]
+    cols = {S.ID: parse_integer("c0")}
     for code, name in CODE_TO_NAME.items():
         x = parse_number(code)
-        cols.append((x.try_cast("int") if name in S.INT_COLUMNS else x).alias(name))
-    return sheet.filter(~is_name_row()).select(*cols).filter(F.col(S.LABEL).isNotNull())
+        cols[name] = x.try_cast("int") if name in S.INT_COLUMNS else x
+    return cols
+
+
+def typed_accounts(sheet: DataFrame) -> DataFrame:
+    """Name rows dropped, codes renamed, numbers parsed, unlabelled rows dropped.
+
+    Repeated exports of an account are kept: nothing is deduplicated.
+    """
+    cols = [c.alias(name) for name, c in typed_cells().items()]
+    return sheet.filter(~is_name_row()).select("source_file", "line_no", *cols).filter(F.col(S.LABEL).isNotNull())
+
+
+def merge_exports(accounts: DataFrame, sheet: DataFrame) -> DataFrame:
+    """One row per account: its latest usable export, or the stored row if it has none.
+
+    The latest export has the greatest file name, then the greatest line number, and is
+    taken whole, gaps included. Exports without a readable id or label don't count. One
+    aggregate over both tables decides, so merging the same exports again changes nothing.
+    """
+    whole = F.struct(*S.ACCOUNT_COLUMNS).alias("account")
+    stored = accounts.select(S.ID, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no"), whole)
+    exported = typed_accounts(sheet).filter(F.col(S.ID).isNotNull()).select(S.ID, "source_file", "line_no", whole)
+    age = F.struct(F.col("source_file").isNotNull(), "source_file", "line_no")
+    latest = stored.unionByName(exported).groupBy(S.ID).agg(F.max_by("account", age).alias("account"))
+    return latest.select("account.*")
+
+
+def unusable_rows(sheet: DataFrame) -> DataFrame:
+    """Data rows that give no account, with their cells as stored and the reason."""
+    cells = typed_cells()
+    no_id, no_label = cells[S.ID].isNull(), cells[S.LABEL].isNull()
+    reason = (F.when(no_id & no_label, "no readable id or label").when(no_id, "no readable id").when(no_label, "no readable label"))
+    return sheet.filter(~is_name_row()).withColumn("reason", reason).filter("reason is not null")
 
 
 def code_dictionary(sheet: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ KEYS = {
     "load_account_sheet": ["source_file", "line_no"],
     "prepare_feature_table": ["source_file", "line_no"],
     "describe_sheet_cells": ["code"],
+    "refresh_account_table": ["id"],
 }
 
 
@@ -54,3 +55,33 @@ def test_name_rows_found_anywhere(spark):
 def test_profile_report_sections(spark, medium):
     secs = {r.section for r in SP.profile_account_sheet(spark, medium).select("section").distinct().collect()}
     assert secs == {"dictionary", "shape", "summary", "gaps", "class_balance", "target_correlation", "class_stats"}
+
+
+def export(file, line, account, limit, label):
+    """A made-up export row with a credit limit and a label."""
+    return (file, line, account, limit) + ("0",) * 22 + (label,)
+
+
+def test_latest_usable_export_wins(spark):
+    sheet = spark.createDataFrame([
+        export("b", 1, "1", "100", "0"), export("a", 9, "1", "200", "1"), export("b", 2, "1", "n/a", "1"),
+        export("b", 3, "1", "400", ""), export("B", 7, "2", "500", "0"), export("b", 4, "x", "600", "0"),
+        export("b", 5, None, "700", None), export("b", 6, "ID", "LIMIT_BAL", None),
+    ], S.SHEET_SCHEMA)
+    rest = (0,) * 4 + (0,) * 6 + (1.0,) * 12
+    stored = spark.createDataFrame([(1, 1.0, *rest, 0), (3, float("nan"), *rest, None), (3, float("nan"), *rest, None)], S.ACCOUNTS_SCHEMA)
+    merged = SH.merge_exports(stored, sheet)
+    rows = {r.id: (r.limit_bal, r.default_next_month) for r in merged.collect()}
+    assert rows[1] == (None, 1) and rows[2] == (500.0, 0) and str(rows[3]) == "(nan, None)" and len(rows) == 3
+    aside = {(r.line_no, r.x1, r.reason) for r in SH.unusable_rows(sheet).collect()}
+    assert aside == {(3, "400", "no readable label"), (4, "600", "no readable id"), (5, "700", "no readable id or label")}
+
+
+def test_refresh_is_repeatable_and_accounts_for_every_row(spark, odd, tmp_path):
+    first = SP.refresh_account_table(spark, odd, str(tmp_path / "out"))
+    sheet = spark.read.parquet(f"{odd}/account_sheet.parquet")
+    again = SH.merge_exports(first, sheet)
+    assert first.exceptAll(again).count() == 0 == again.exceptAll(first).count()
+    aside = spark.read.parquet(str(tmp_path / "out" / "set_aside.parquet")).count()
+    usable = SH.typed_accounts(sheet).filter("id is not null").count()
+    assert sheet.filter(SH.is_name_row()).count() + usable + aside == sheet.count()
