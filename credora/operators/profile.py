@@ -325,3 +325,18 @@ def class_density(accounts: DataFrame, column: str = "pay_amt1", points: int = D
         F.sum(kernel).alias("_k")
     )
     return dens.select(S.LABEL, F.col("point").cast("int"), "x", (F.col("_k") / (F.col("n") * F.col("h"))).alias("density"))
+
+
+def roll_rates(accounts: DataFrame) -> DataFrame:
+    """Moves between repayment statuses from one month to the next, staying included:
+    their number, their share of all moves from the same status in that month, and the
+    default rate of the labelled accounts that made them. Steps with a gap on either
+    side are left out."""
+    steps = F.explode(F.array(*[
+        F.struct(F.lit(ago).alias("months_ago"), F.col(before).alias("from_status"), F.col(after).alias("to_status"))
+        for ago, (after, before) in enumerate(zip(S.STATUS, S.STATUS[1:]))])).alias("m")
+    moves = accounts.select(S.LABEL, steps).filter("m.from_status is not null and m.to_status is not null")
+    counted = moves.groupBy("m.months_ago", "m.from_status", "m.to_status").agg(
+        F.count(F.lit(1)).alias("account_count"), F.avg(S.LABEL).alias("default_rate"))
+    every = F.sum("account_count").over(Window.partitionBy("months_ago", "from_status"))
+    return counted.select("months_ago", "from_status", "to_status", "account_count", (F.col("account_count") / every).alias("share"), "default_rate")

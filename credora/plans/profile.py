@@ -61,6 +61,11 @@ def class_density(spark: SparkSession, folder: str) -> DataFrame:
     return P.class_density(load_accounts(spark, folder))
 
 
+def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How do accounts move between repayment statuses, and who defaults in the end?"""
+    return P.roll_rates(load_accounts(spark, folder))
+
+
 def _clean(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c not in S.INT_COLUMNS and c != S.ID else c
 
@@ -182,3 +187,16 @@ SELECT g.y AS default_next_month, point::INT AS point, gx AS x,
        sum(exp(-0.5 * ((gx - v.x) / h) ^ 2) / sqrt(2 * pi())) / (n * h) AS density
 FROM g JOIN v ON g.y = v.y GROUP BY g.y, point, gx, n, h
 """
+
+DELINQUENCY_ROLL_RATES_SQL = _ACC + """,
+  m AS (
+    SELECT 0 AS months_ago, pay_2 AS from_status, pay_0 AS to_status, default_next_month AS y FROM acc
+    UNION ALL SELECT 1, pay_3, pay_2, default_next_month FROM acc
+    UNION ALL SELECT 2, pay_4, pay_3, default_next_month FROM acc
+    UNION ALL SELECT 3, pay_5, pay_4, default_next_month FROM acc
+    UNION ALL SELECT 4, pay_6, pay_5, default_next_month FROM acc),
+  c AS (
+    SELECT months_ago, from_status, to_status, count(*) AS account_count, avg(y) AS default_rate
+    FROM m WHERE from_status IS NOT NULL AND to_status IS NOT NULL GROUP BY ALL)
+SELECT *, account_count / sum(account_count) OVER (PARTITION BY months_ago, from_status) AS share FROM c
+"""

@@ -2,11 +2,11 @@
 
 Requests are read as a file stream with the declared request schema, repeated
 deliveries are dropped by ``request_id`` (state keyed by id; kept for the life
-of the query so that a delivery arriving days late still adds nothing --
-use the RocksDB state store provider for large id counts), the same narrow
+of the query so that a delivery arriving days late still adds nothing), the same narrow
 projections as the batch jobs are applied, and results are appended to a
 Parquet table whose commit log makes the sink exactly-once. The checkpoint
-lets a stopped query resume without loss or duplicates.
+lets a stopped query resume without loss or duplicates. The ids seen so far are held
+in RocksDB on the executors' disks, not in their heap, so they may outgrow memory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ SERVING_FEATURE_COLUMNS = (
     ["request_id", "account_id", "submitted_at"] + S.INPUTS + ["threshold_used"] + S.FEATURES
 )
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The request feed as a stream of deduplicated requests."""
@@ -45,14 +48,24 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 def run_to_table(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  name: str | None = None):
     """Append ``df`` to a Parquet table under ``out`` and wait until every
-    available input has been processed; returns the stopped query."""
+    available input has been processed; returns the stopped query.
+
+    New checkpoints keep their state in RocksDB. One that was begun with another state
+    store goes on with that.
+    """
     writer = (
         df.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", out)
     )
     if name:
         writer = writer.queryName(name)
-    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings it starts with
+        q = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
     return q
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -64,6 +65,8 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, date) and not isinstance(v, datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v

@@ -24,6 +24,7 @@ KEYS = {
     "class_stats": ["default_next_month"],
     "box_summary": ["column_name", "default_next_month"],
     "class_density": ["default_next_month", "point"],
+    "delinquency_roll_rates": ["months_ago", "from_status", "to_status"],
 }
 
 

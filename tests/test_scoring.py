@@ -3,12 +3,17 @@ boundaries, stops and restarts; features from the stream equal the batch SQL."""
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import tempfile
+from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from credora.models import explain as X
 from credora.plans import scoring as SC
 from credora.session import run_dir
 from credora.sources.tables import read_requests
@@ -58,6 +63,8 @@ def test_stream_equals_batch_across_restarts(spark, small, feed, serving):
         os.symlink(f"{feed}/part{i}", f"{base}/src/part{i}")
         SC.score_request_stream(spark, small, serving, source=f"{base}/src/*", out=out, checkpoint=ckpt,
                                 files_per_batch=1)
+    with open(f"{ckpt}/offsets/0") as first:
+        assert "RocksDBStateStoreProvider" in first.read()
     streamed = spark.read.parquet(out)
     assert streamed.count() == streamed.select("request_id").distinct().count() == batch.count()
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
@@ -85,3 +92,52 @@ def test_scoring_plan_has_no_python_or_shuffle(spark, small, serving):
 def test_scoring_needs_a_saved_model(spark, small):
     with pytest.raises(FileNotFoundError, match="train_serving_model"):
         SC.score_request_batch(spark, small, run_dir(spark, "nothing-saved"))
+
+
+def grown(draw, depth, rows=64.0):
+    """A made-up tree over four inputs that may ask for the same input twice."""
+    nodes = [{"feature": None, "value": draw.uniform(-1, 1), "rows": rows}]
+    if depth and rows > 2:
+        left = float(draw.randint(1, int(rows) - 1))
+        nodes[0] |= {"feature": draw.randrange(4), "threshold": draw.random()}
+        for side, part in (("left", left), ("right", rows - left)):
+            nodes[0][side] = len(nodes)
+            below = grown(draw, depth - 1, part)
+            nodes += [n | {k: n[k] + len(nodes) for k in ("left", "right") if k in n} for n in below]
+    return nodes
+
+
+def expected(nodes, x, known, at=0):
+    n = nodes[at]
+    if n["feature"] is None:
+        return n["value"]
+    left, right = (expected(nodes, x, known, n[side]) for side in ("left", "right"))
+    if n["feature"] in known:
+        return left if x[n["feature"]] < n["threshold"] else right
+    return (left * nodes[n["left"]]["rows"] + right * nodes[n["right"]]["rows"]) / n["rows"]
+
+
+def test_contributions_are_the_mean_over_all_orders():
+    draw = random.Random(3)
+    trees = [grown(draw, d) for d in (0, 1, 2, 4, 6)]
+    rows = np.array([[draw.random() for _ in range(4)] for _ in range(6)] + [[math.nan] * 4])
+    got = X.contributions(trees, 4)(rows)
+    for x, worth in zip(rows, got, strict=True):
+        plain = np.zeros(4)
+        for order in permutations(range(4)):
+            for i, feature in enumerate(order):
+                plain[feature] += sum(expected(t, x, order[:i + 1]) - expected(t, x, order[:i]) for t in trees) / 24
+        assert worth == pytest.approx(plain, abs=1e-12)
+    assert X.expected_total(trees) == pytest.approx(sum(expected(t, rows[0], ()) for t in trees))
+
+
+def test_reasons_add_up_to_the_score(spark, small, serving):
+    out = SC.explain_request_scores(spark, small, serving).toPandas()
+    batch = SC.score_request_batch(spark, small, serving).filter("error is null").toPandas().set_index("request_id")
+    by_request = out.groupby("request_id")
+    assert set(by_request.groups) == set(batch.index) and (by_request["feature"].nunique() == 45).all() and len(out) == 45 * len(batch)
+    p = batch["probability"]
+    assert (by_request["probability"].first() - p.sort_index()).abs().max() == 0
+    total = by_request["contribution"].sum() + out["base_value"].iloc[0]
+    assert (total - np.log(p / (1 - p)).sort_index()).abs().max() < 1e-6
+    assert out["base_value"].nunique() == 1 and out["contribution"].abs().max() > 0
