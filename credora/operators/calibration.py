@@ -11,16 +11,21 @@ different rates need ever larger pools.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credora.operators.metrics import GROUP
 from credora.session import shared_dir
 
+# Python workers need not have this package installed: the functions travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pool(positives: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For values in ascending order, the index of the first value of the pool
