@@ -223,3 +223,39 @@ def test_shared_fits_score_like_separate_ones(spark, small):
 def test_unknown_parameters_are_refused():
     with pytest.raises(TypeError):
         FA.ensemble_params("random_forest", {"min_sample_split": 3})
+
+
+def test_large_tables_are_counted_like_small_ones():
+    """Inputs counted jointly give the sums of each input on its own."""
+    x, y = made_up_rows(T.MANY_ROWS + 5000)
+    x[::7, 2] = np.nan
+    data = T.binned(x, [np.unique(np.nanquantile(c, np.arange(1, 64) / 64)) for c in x.T])
+    rows = np.flatnonzero(np.arange(len(y)) % 9)
+    assert len(rows) > T.MANY_ROWS and len(data.joint) < x.shape[1]
+    halves = [data.histogram(r, y - 0.3, y + 0.1) for r in np.array_split(rows, 2)]
+    assert np.allclose(data.histogram(rows, y - 0.3, y + 0.1), sum(halves))
+
+
+def test_forest_trees_follow_the_best_splits():
+    """Grown level by level, a tree that sees all inputs is the one grown leaf by leaf."""
+    x, y = made_up_rows(3000)
+    data = T.binned(x, [np.unique(np.quantile(c, np.arange(1, 32) / 32)) for c in x.T])
+    every, none, ones = np.arange(len(y)), np.zeros(0, dtype=int), np.ones(len(y))
+    for limits in ({"min_leaf": 4}, {"max_depth": 5}, {"min_split": 40}):
+        rule = T.Rule(worth="gini", **limits)
+        one, held = T.grow(data, -y, ones, every, none, rule)
+        two = T.grow_levels(data, -y, ones, every, rule, np.random.default_rng(1))
+        values, expected = rule.values(one.stats), np.empty(len(y))
+        for leaf, rows in held.items():
+            expected[rows] = values[leaf]
+        assert len(one.stats) == len(two.stats)
+        assert np.allclose(rule.values(two.stats)[two.leaf_of(data, every)], expected)
+
+
+def test_parts_of_a_forest_make_the_whole(spark, monkeypatch):
+    x, y = made_up_rows()
+    df = spark.createDataFrame([(i, *map(float, r), int(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, a double, b double, c double, label int")
+    p = FA.ensemble_params("random_forest", {"n_estimators": 7, "max_depth": 4})
+    whole = B.fit_booster(df, ["a", "b", "c"], "label", None, p)
+    monkeypatch.setattr(B, "FOREST_PART", 3)
+    assert len(whole["trees"]) == 7 and B.fit_booster(df, ["a", "b", "c"], "label", None, p) == whole
