@@ -257,5 +257,25 @@ def test_parts_of_a_forest_make_the_whole(spark, monkeypatch):
     df = spark.createDataFrame([(i, *map(float, r), int(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, a double, b double, c double, label int")
     p = FA.ensemble_params("random_forest", {"n_estimators": 7, "max_depth": 4})
     whole = B.fit_booster(df, ["a", "b", "c"], "label", None, p)
-    monkeypatch.setattr(B, "FOREST_PART", 3)
+    monkeypatch.setattr(B, "FOREST_PARTS", 1)
     assert len(whole["trees"]) == 7 and B.fit_booster(df, ["a", "b", "c"], "label", None, p) == whole
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_neighbours_on_many_inputs_match_brute_force(spark, monkeypatch, metric):
+    """Several blocks, copies and equal distances; the smaller id comes first."""
+    monkeypatch.setattr(NB, "BLOCK_ROWS", (40, 70))
+    monkeypatch.setattr(NB, "PART_ROWS", (16, 32))
+    rng = np.random.default_rng(5)
+    names = [f"x{i}" for i in range(6)]
+    x, q = rng.integers(0, 3, (300, 6)).astype(float), rng.integers(0, 3, (90, 6)) + 0.5 * rng.integers(0, 2, (90, 6))
+    x[:40] = x[0]
+    frame = lambda v, first: spark.createDataFrame(pd.DataFrame(v, columns=names).assign(id=range(first, first + len(v)), label=[i % 2 for i in range(len(v))]))
+    got = NB.nearest(frame(x, 0), frame(q, 1000), names, 7, metric).toPandas().sort_values(["query", "rank"])
+    assert len(got) == 7 * len(q)
+    for i, point in enumerate(q):
+        gap = np.abs(x - point).sum(1) if metric == "manhattan" else np.sqrt(((x - point) ** 2).sum(1))
+        order = np.lexsort((np.arange(300), gap))[:7]
+        mine = got[got["query"] == 1000 + i]
+        assert mine["neighbour"].tolist() == order.tolist() and mine["label"].tolist() == (order % 2).tolist()
+        assert mine["distance"].to_numpy() == pytest.approx(gap[order])
