@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from credora.models import boosting as B
 from credora.models import explain as X
 from credora.plans import scoring as SC
 from credora.session import run_dir
@@ -131,6 +132,19 @@ def test_contributions_are_the_mean_over_all_orders():
     assert X.expected_total(trees) == pytest.approx(sum(expected(t, rows[0], ()) for t in trees))
 
 
+def test_trees_answer_as_if_walked():
+    """Small trees by the leaves that remain possible, large ones split by split."""
+    draw = random.Random(5)
+    trees = [grown(draw, d, 4096.0) for d in (0, 1, 3, 6, 9)]
+    for n in (n for nodes in trees for n in nodes):
+        n["depth"] = 9
+    assert {sum(n["feature"] is None for n in nodes) > 64 for nodes in trees} == {True, False}
+    edge = next(n["threshold"] for n in trees[2] if n["feature"] is not None)
+    rows = np.array([[draw.random() for _ in range(4)] for _ in range(50)] + [[edge] * 4, [math.nan] * 4, [math.inf] * 4])
+    got = B.tree_sums(trees)(rows)
+    assert got == pytest.approx([sum(expected(t, x, range(4)) for t in trees) for x in rows], abs=1e-12)
+
+
 def test_reasons_add_up_to_the_score(spark, small, serving):
     out = SC.explain_request_scores(spark, small, serving).toPandas()
     batch = SC.score_request_batch(spark, small, serving).filter("error is null").toPandas().set_index("request_id")
