@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from credora.llm.tables import read
 
 LEXICON_WORDS = 32_768
+COUNTED_WORDS = 1 << 17
 SLICE = 1 << 20
 NO_PAIR = 1 << 30
 ENCODED = pa.schema([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -41,6 +42,25 @@ def _byte_letters() -> list[str]:
     return [chr(b) if p else chr(next(others)) for b, p in enumerate(plain)]
 
 
+def split_words(text: str, special: Iterable[str]) -> list[str]:
+    """Words between white space, in order; a special token stands alone
+    behind a capital, which lower-cased words never have."""
+    parts = [text]
+    if any(s in text for s in special):
+        parts = regex.split("(" + "|".join(map(regex.escape, special)) + ")", text)
+    out: list[str] = []
+    for part in parts:
+        if part in special:
+            out.append("S" + part)
+        else:
+            # letter by letter: the last sigma of a word is no exception
+            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            # str.split also cuts at these four, which are no white space here
+            odd = any(c in lowered for c in "\x1c\x1d\x1e\x1f")
+            out += regex.findall(r"\S+", lowered) if odd else lowered.split()
+    return out
+
+
 @dataclass
 class Vocabulary:
     """A tokenizer file in arrays: how bytes start, which pairs merge, and names."""
@@ -79,22 +99,7 @@ class Vocabulary:
         return self.pairs[order], order
 
     def split(self, text: str) -> list[str]:
-        """Words between white space, in order; a special token stands alone
-        behind a capital, which lower-cased words never have."""
-        parts = [text]
-        if any(s in text for s in self.special):
-            parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
-        out: list[str] = []
-        for part in parts:
-            if part in self.special:
-                out.append("S" + part)
-            else:
-                # letter by letter: the last sigma of a word is no exception
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                # str.split also cuts at these four, which are no white space here
-                odd = any(c in lowered for c in "\x1c\x1d\x1e\x1f")
-                out += regex.findall(r"\S+", lowered) if odd else lowered.split()
-        return out
+        return split_words(text, self.special)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs, order = self.sorted_pairs
@@ -224,16 +229,18 @@ def compile_words(words: list[str], vocabulary: Vocabulary) -> Transducer:
 
 
 def frequent_words(texts: DataFrame, content: str, most: int) -> list[str]:
-    """The ``most`` frequent words; words seen once in a partition don't count there."""
+    """The ``most`` frequent words; words seen once among some ``COUNTED_WORDS`` different
+    ones don't count there."""
+    special = [t["content"] for t in json.loads(content)["added_tokens"]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, seen = Vocabulary.load(content), Counter()
+        seen: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(vocabulary.split(text or ""))
-            if len(seen) > SLICE:
-                yield _counted(seen)
-                seen = Counter()
+                seen.update(split_words(text or "", special))
+                if len(seen) > COUNTED_WORDS:
+                    yield _counted(seen)
+                    seen = Counter()
         yield _counted(seen)
 
     counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -47,3 +48,10 @@ def test_transducer_shares_suffixes_and_knows_only_its_words():
     data = np.frombuffer("".join(asked).encode(), dtype=np.uint8)
     sizes = np.array([len(w) for w in asked])
     assert lexicon.find(data, np.cumsum(sizes) - sizes, sizes).tolist() == [sorted(words).index(w) if w in words else -1 for w in asked]
+
+
+def test_words_are_counted_without_the_vocabulary(spark):
+    """Counting needs only the special tokens, so its workers stay small."""
+    texts = spark.createDataFrame([("b a B a a <x>",), ("b <x> c",), (None,)], "text string").coalesce(1)
+    content = json.dumps({"added_tokens": [{"content": "<x>", "id": 0}]})
+    assert bpe.frequent_words(texts, content, 3) == ["a", "b", "S<x>"]
