@@ -12,7 +12,8 @@ compared exactly.
 Large groups of near copies need no comparison of all pairs: every document is
 first compared with its likeliest partner in each leaf, where leaves are mixed
 anew for every key. The tree then only looks for links between documents that no
-chain of links connects yet.
+chain of links connects yet. Most keys have so few documents that one leaf holds
+them all; these leaves meet no other and are searched as they stream by.
 """
 
 from __future__ import annotations
@@ -242,22 +243,30 @@ def _pack_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([dict(zip(LEAVES.names, r, strict=True)) for r in rows[low : low + LEAF]], LEAVES)
 
 
+def _bounds_within(table: pa.Table, starts: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each pair of rows ``a, b`` of one leaf, all leaves side by side, with the most shingles
+    that they can share, or -1 if those are too few."""
+    n, points = table["n"].to_numpy(), _points(table)
+    leaf = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
+    for apart in range(1, LEAF):
+        a = np.flatnonzero(leaf[apart:] == leaf[:-apart])
+        if not len(a):
+            break
+        b = a + apart
+        least = np.minimum(points[a], points[b])
+        bound = np.where(least.max(axis=1) == 255, np.inf, least.sum(axis=1, dtype=np.int64))
+        bound[bound < needed(n[a] + n[b], percent) - 1e-6] = -1
+        yield a, b, bound
+
+
 def _partner_finder(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The likeliest partner of each point in its own leaf, all leaves of a batch side by side."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _leaves(batches):
-            n, mark, points = table["n"].to_numpy(), table["mark"].to_numpy(), _points(table)
-            leaf = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
-            best, partner = np.full(len(n), -1.0), np.arange(len(n))
-            for apart in range(1, LEAF):
-                a = np.flatnonzero(leaf[apart:] == leaf[:-apart])
-                if not len(a):
-                    break
-                b = a + apart
-                least = np.minimum(points[a], points[b])
-                bound = np.where(least.max(axis=1) == 255, np.inf, least.sum(axis=1, dtype=np.int64))
-                bound[bound < needed(n[a] + n[b], percent) - 1e-6] = -1
+            mark = table["mark"].to_numpy()
+            best, partner = np.full(len(mark), -1.0), np.arange(len(mark))
+            for a, b, bound in _bounds_within(table, starts, percent):
                 for one, other in ((a, b), (b, a)):
                     better = bound > best[one]
                     best[one[better]], partner[one[better]] = bound[better], other[better]
@@ -268,6 +277,22 @@ def _partner_finder(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterat
     return find
 
 
+def _leaf_searcher(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of points of one leaf that may be similar and aren't connected yet."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _leaves(batches):
+            part, mark, out = table["part"].to_numpy(), table["mark"].to_numpy(), [np.zeros((2, 0), dtype=np.int64)]
+            for a, b, bound in _bounds_within(table, starts, percent):
+                fits = (bound >= 0) & (part[a] != part[b])
+                one, other = mark[a[fits]], mark[b[fits]]
+                out.append(np.stack([np.minimum(one, other), np.maximum(one, other)]))
+            pairs = np.unique(np.concatenate(out, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["a", "b"])
+
+    return search
+
+
 def _leaf_joiner(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of points of two leaves that may be similar and aren't connected yet."""
 
@@ -300,6 +325,13 @@ def leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     return sorted_points(points).mapInArrow(_partner_finder(percent), "a long, b long").distinct()
 
 
+def pairs_of_small_keys(points: DataFrame, percent: int) -> DataFrame:
+    """All candidates among ``points`` of different parts, if no key has more than ``LEAF``."""
+    order = ["key", "part", "n", "mark"]
+    whole = points.select(*order, "point").repartition("key").sortWithinPartitions(*order)
+    return whole.mapInArrow(_leaf_searcher(percent), "a long, b long").distinct()
+
+
 def tree_pairs(points: DataFrame, percent: int) -> DataFrame:
     """All candidates among ``points`` of different parts."""
     leaves = stored(sorted_points(points).mapInArrow(_pack_leaves, LEAF_COLUMNS), "leaves", POINT_ROWS)
@@ -347,9 +379,11 @@ def groups_by_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     part = F.coalesce("component", "mark").alias("part")
     parts = members.join(components(links), F.col("mark") == F.col("node"), "left").select("key", "mark", part)
-    open_keys = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("key")
-    searched = parts.join(open_keys, "key").join(texts.select("mark", "n", "point"), "mark")
-    more = stored(tree_pairs(searched, percent), "pairs", LEAF_ROWS).join(first, ["a", "b"], "left_anti")
+    keys = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"))
+    searched = lambda which: parts.join(keys.filter("low != high").filter(which).select("key"), "key").join(texts.select("mark", "n", "point"), "mark")
+    few = stored(pairs_of_small_keys(searched(F.col("size") <= LEAF), percent), "pairs", POINT_ROWS)
+    many = stored(tree_pairs(searched(F.col("size") > LEAF), percent), "pairs", LEAF_ROWS)
+    more = few.unionByName(many).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionByName(stored(similar(more, texts, words, percent), "similar", TEXT_ROWS))
 
     rows = known.join(components(links), F.col("mark") == F.col("node"), "left")

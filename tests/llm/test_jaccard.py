@@ -69,6 +69,24 @@ def test_tree_finds_every_similar_pair_between_parts(spark):
     assert wanted <= found and len(found) < len(near) ** 2 / 4
 
 
+def test_keys_of_few_documents_are_searched_without_a_tree(spark, monkeypatch):
+    # Invented texts in pairs that differ in one word.
+    texts = [" ".join(f"w{k}x{j}" if j != 30 * copy else "other" for j in range(1, 60)) for k in range(20) for copy in (0, 1)]
+    leaves, stored = [], jaccard.stored
+
+    def watched(df, job, *rest):
+        result = stored(df, job, *rest)
+        leaves.extend(result.collect() if job == "leaves" else [])
+        return result
+
+    monkeypatch.setattr(jaccard, "stored", watched)
+    # Without first partners the search below each key has to find every link.
+    monkeypatch.setattr(jaccard, "leaf_pairs", lambda points, percent: points.sparkSession.createDataFrame([], "a long, b long"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.group_similar(docs).collect()}
+    assert found == {k: k - k % 2 for k in range(40)} and not leaves
+
+
 def test_empty_table_and_long_chain(spark):
     assert jaccard.group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     chain = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(500, 400), (400, 400)], "a long, b long")
