@@ -4,6 +4,8 @@ limits, quality above the base rate and exact save/load round trips."""
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -130,6 +132,18 @@ def test_wide_models_roundtrip(spark, small, family):
     assert out.identical and out.rows > 0
 
 
+@pytest.mark.parametrize("job", [TRN.model_roundtrip, partial(TRN.train_models, params={"decision_tree": {}, "gradient_boosting": {}})])
+def test_models_are_fitted_side_by_side(spark, small, monkeypatch, job):
+    families, fit, met = ("decision_tree", "gradient_boosting"), TRN.fit_family, Barrier(2, timeout=60)
+
+    def waiting(*args):
+        met.wait()  # fails unless both fits are under way
+        return fit(*args)
+
+    monkeypatch.setattr(TRN, "fit_family", waiting)
+    assert [(r.model, r.feature_set) for r in job(spark, small, sets=(3,), families=families).collect()] == [(f, 3) for f in families]
+
+
 def test_bayes_proposals_repeat():
     space = TRN.SPACES["regularized_boosting"]
     rng = np.random.default_rng(0)
