@@ -18,8 +18,9 @@ from credora.sources.tables import read_requests
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """One row per request: the delivery that was received first."""
-    whole = F.struct(*requests.columns)
-    return requests.groupBy("request_id").agg(F.min_by(whole, "received_at").alias("r")).select("r.*")
+    # Column by column, as rows are sorted to compare structs; all columns come from the same delivery.
+    others = [c for c in requests.columns if c != "request_id"]
+    return requests.groupBy("request_id").agg(*[F.min_by(c, "received_at").alias(c) for c in others])
 
 
 def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,8 @@ def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     accounts = select_feature_set(spark, folder).filter(F.col(S.LABEL).isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int"))
-    received = R.serving_features(first_deliveries(read_requests(spark, folder)))
+    columns = ["request_id", "account_id", "submitted_at", "received_at", "threshold", *S.INPUTS]
+    received = R.serving_features(first_deliveries(read_requests(spark, folder).select(*columns)))
     moved = distribution_drift(accounts, received.withColumn("month", F.trunc(day, "month")), "month", S.feature_set_columns(44))
     return moved.withColumnsRenamed({"received_rows": "request_count", "known_mean": "account_mean", "received_mean": "request_mean"})
 

@@ -32,3 +32,20 @@ def test_largest_gap_between_two_samples(spark):
         assert got[month, "a"].drift == pytest.approx(max(gaps))
         assert (got[month, "b"].drift, got[month, "b"].known_mean, got[month, "b"].received_rows) == (None, None, len(xs))
     assert got["same", "a"].drift == 0 and got["apart", "a"].drift == 1
+
+
+def test_largest_gap_inside_a_bucket(spark):
+    """All values lie close together, so no bucket border separates them."""
+    draw = random.Random(3)
+    known, received = ([1 + draw.random() ** power / 100 for _ in range(200)] for power in (1, 2))
+    rows = spark.createDataFrame([("m", x) for x in received], "month string, a double")
+    found = distribution_drift(spark.createDataFrame([(x,) for x in known], "a double"), rows, "month", ["a"]).first()
+    gaps = [abs(sum(k <= v for k in known) - sum(x <= v for x in received)) / 200 for v in known + received]
+    assert found.drift == pytest.approx(max(gaps))
+
+
+def test_first_deliveries_are_found_without_sorting(spark):
+    sent = spark.createDataFrame([(1, 20, 2.0), (1, 10, None), (2, 5, 3.0)], "request_id long, received_at long, age double")
+    first = N.first_deliveries(sent)
+    assert sorted((r.request_id, r.received_at, r.age) for r in first.collect()) == [(1, 10, None), (2, 5, 3.0)]
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
