@@ -11,6 +11,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from credora.models import boosting as B
@@ -18,6 +19,7 @@ from credora.models import explain as X
 from credora.plans import scoring as SC
 from credora.session import run_dir
 from credora.sources.tables import read_requests
+from credora.streaming.requests import stream_job
 from conftest import compare_sql
 
 
@@ -71,6 +73,16 @@ def test_stream_equals_batch_across_restarts(spark, small, feed, serving):
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
 
 
+def test_stream_runs_wide_steps_in_short_methods(spark, feed):
+    """Methods above this size would be interpreted, not compiled."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    base, before = run_dir(spark, "short-methods"), spark.conf.get(name)
+    limit = F.udf(lambda _: TaskContext.get().getLocalProperty(name))
+    out = stream_job(spark, f"{feed}/*", f"{base}/table", f"{base}/checkpoint", lambda df: df.select(limit("request_id").alias("limit")))
+    assert [r.limit for r in out.distinct().collect()] == ["8000"]
+    assert spark.conf.get(name) == before != "8000"
+
+
 def test_batch_scores_are_well_formed(spark, small, serving):
     out = SC.score_request_batch(spark, small, serving).toPandas()
     ok = out[out.error.isna()]
