@@ -144,6 +144,21 @@ def test_contributions_are_the_mean_over_all_orders():
     assert X.expected_total(trees) == pytest.approx(sum(expected(t, rows[0], ()) for t in trees))
 
 
+def test_leaves_with_shared_tables_add_up_as_single_ones(monkeypatch):
+    """However many leaves share a table, and also where a leaf's own would be too large."""
+    draw = random.Random(7)
+    trees = [grown(draw, d, 4096.0) for d in (0, 2, 6, 8)]
+    rows = np.array([[draw.random() for _ in range(4)] for _ in range(200)] + [[math.nan] * 4])
+    edges, found, groups = B.model_bins(trees), [], []
+    for most in (1, 16, 4096):
+        monkeypatch.setattr(X, "MOST_CASES", most)
+        found.append(X.contributions(trees, 4)(rows))
+        groups.append(sum(1 for nodes in trees for _ in X.leaf_groups(nodes, edges)))
+    assert found[1] == pytest.approx(found[0], abs=1e-12) and found[2] == pytest.approx(found[0], abs=1e-12)
+    leaves = sum(n["feature"] is None for nodes in trees[1:] for n in nodes)
+    assert leaves >= groups[0] > groups[1] > groups[2]
+
+
 def test_trees_answer_as_if_walked():
     """Small trees by the leaves that remain possible, large ones split by split."""
     draw = random.Random(5)
