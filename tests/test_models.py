@@ -185,6 +185,17 @@ def test_largest_gain_splits_first():
         assert len(held) == leaves and sorted(g for g in tree.gain if g) == pytest.approx(sorted(expected))
 
 
+def test_leaves_that_may_not_split_are_not_counted(monkeypatch):
+    counted, histogram = [], T.Rows.histogram
+    monkeypatch.setattr(T.Rows, "histogram", lambda self, rows, g, h: counted.append(len(rows)) or histogram(self, rows, g, h))
+    x = np.random.default_rng(4).random((4000, 3))
+    y = (x.sum(axis=1) > 1.5).astype(float)
+    data = T.binned(x, [np.arange(1, 16) / 16] * 3)
+    tree, held = T.grow(data, -y, np.ones(len(y)), np.arange(len(y)), np.arange(0), T.Rule(worth="gini", max_depth=2))
+    # The root and the smaller of its two children; the four leaves are at the depth limit.
+    assert len(held) == 4 and counted == [4000, min(tree.stats[1][2], tree.stats[2][2])]
+
+
 def test_pruning_matches_weakest_links():
     """Each step removes the branch that lowers impurity least per leaf, as long as that is at most alpha."""
     x, y = made_up_rows(300)
